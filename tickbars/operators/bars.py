@@ -60,25 +60,41 @@ def calendar_window(partition: str, date_col: str, days_back: int, days_forward:
     return Window.partitionBy(partition).orderBy(F.unix_date(date_col)).rangeBetween(days_back, days_forward)
 
 
-def mean_close_over(window: Window) -> Column:
-    """Exact mean of the non-NULL closes in the frame; NULL when the frame has none."""
-    return round_ratio(F.sum("close_price").over(window), F.count("close_price").over(window))
+def with_mean_close(df: DataFrame, window: Window, name: str) -> DataFrame:
+    """Add ``name``: exact mean of the non-NULL closes in the frame; NULL when the frame has none.
+
+    The frame sum and count are computed once, then divided exactly.
+    """
+    framed = df.select(
+        "*",
+        F.sum("close_price").over(window).alias("_frame_sum"),
+        F.count("close_price").over(window).alias("_frame_closes"),
+    )
+    return framed.withColumn(name, round_ratio(F.col("_frame_sum"), F.col("_frame_closes"))).drop(
+        "_frame_sum", "_frame_closes"
+    )
 
 
 def rolling_avg_close(bars: DataFrame, days: int = 7) -> DataFrame:
     """Mean close over the ``days`` calendar days ending on each bar's date, and the bars in that frame."""
     w = calendar_window("symbol", "trade_date", -(days - 1))
-    return bars.select(
+    framed = bars.select(
         "symbol", "trade_date",
-        mean_close_over(w).alias("close_price_7d_avg"),
+        F.sum("close_price").over(w).alias("_frame_sum"),
+        F.count("close_price").over(w).alias("_frame_closes"),
         F.count(F.lit(1)).over(w).alias("days_in_frame"),
     )
+    return framed.select(
+        "symbol", "trade_date",
+        round_ratio(F.col("_frame_sum"), F.col("_frame_closes")).alias("close_price_7d_avg"),
+        "days_in_frame",
+    )
 
 
 def daily_prices(bars: DataFrame, days: int = 7) -> DataFrame:
     """The daily price fact: the bars plus the trailing seven-calendar-day mean close."""
     w = calendar_window("symbol", "trade_date", -(days - 1))
-    return bars.withColumn("close_price_7d_avg", mean_close_over(w)).select(*FACT_COLUMNS)
+    return with_mean_close(bars, w, "close_price_7d_avg").select(*FACT_COLUMNS)
 
 
 def resample_bars(ticks: DataFrame, minutes: int = 15) -> DataFrame:

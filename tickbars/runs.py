@@ -84,3 +84,137 @@ def weekly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.monthly_ohlc(_bars(spark, tables_dir))
+
+
+# --- quality ---------------------------------------------------------------------
+
+def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.daily_prices(_bars(spark, tables_dir))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    ticks = _ticks(spark, tables_dir)
+    return Q.check_not_null(ticks, B.daily_prices(B.daily_ohlc(ticks)))
+
+
+def check_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    return Q.check_range(_ticks(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    return Q.check_unique(_raw(spark, tables_dir))
+
+
+def check_expression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    return Q.check_expression(_fact(spark, tables_dir))
+
+
+def check_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    return Q.check_freshness(_raw(spark, tables_dir))
+
+
+def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven-check report over the tables (the report itself; see plans for enforcement)."""
+    from tickbars.operators import quality as Q
+    ticks = _ticks(spark, tables_dir)
+    return Q.quality_gate(ticks, B.daily_prices(B.daily_ohlc(ticks)))
+
+
+def quality_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import quality as Q
+    ticks = _ticks(spark, tables_dir)
+    return Q.quality_report_by_day(ticks, B.daily_prices(B.daily_ohlc(ticks)))
+
+
+# --- audits ------------------------------------------------------------------------
+
+def rejected_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.rejected_raw_rows(_raw(spark, tables_dir))
+
+
+def superseded_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.superseded_ticks(_raw(spark, tables_dir))
+
+
+def find_nonfinite_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.find_nonfinite_prices(_raw(spark, tables_dir))
+
+
+def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.symbol_variants(_raw(spark, tables_dir))
+
+
+def raw_duplicate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.raw_duplicate_profile(_raw(spark, tables_dir))
+
+
+def tick_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.tick_corrections(_raw(spark, tables_dir))
+
+
+def late_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.late_ticks(_ticks(spark, tables_dir), 36)
+
+
+def load_volume_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.load_volume_by_file(_raw(spark, tables_dir))
+
+
+def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.symbol_coverage(_bars(spark, tables_dir))
+
+
+# --- analytics ------------------------------------------------------------------------
+
+def close_to_close_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.close_to_close_return(_bars(spark, tables_dir))
+
+
+def daily_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.daily_vwap(_ticks(spark, tables_dir))
+
+
+def rolling_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.rolling_volatility(_bars(spark, tables_dir), 30)
+
+
+def top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.top_movers(_bars(spark, tables_dir), 10)
+
+
+def market_breadth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.market_breadth(_bars(spark, tables_dir))
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.volume_spikes(_bars(spark, tables_dir), 20, 3.0)
+
+
+def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.trading_gaps(_bars(spark, tables_dir), 3)
+
+
+def intraday_halts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.intraday_halts(_ticks(spark, tables_dir), 30)
