@@ -218,3 +218,69 @@ def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intraday_halts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.operators import analytics as N
     return N.intraday_halts(_ticks(spark, tables_dir), 30)
+
+
+# --- ingestion: responses and landing -------------------------------------------------
+
+def unnest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import responses as S
+    from tickbars.sources.tables import read_fetch_responses
+    session.configure(spark)
+    return S.unnest_responses(read_fetch_responses(spark, tables_dir))
+
+
+def require_complete_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import responses as S
+    from tickbars.sources.tables import read_fetch_responses
+    session.configure(spark)
+    return S.require_complete_fetch(read_fetch_responses(spark, tables_dir))
+
+
+def require_non_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import responses as S
+    from tickbars.sources.tables import read_fetch_responses
+    session.configure(spark)
+    return S.require_non_empty(read_fetch_responses(spark, tables_dir))
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import responses as S
+    from tickbars.sources.tables import read_fetch_responses
+    session.configure(spark)
+    return S.ingest_counts(read_fetch_responses(spark, tables_dir))
+
+
+def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources.tables import read_landed_lines
+    session.configure(spark)
+    return read_landed_lines(spark, tables_dir)
+
+
+def latest_loadable_date(landed: DataFrame) -> str | None:
+    """The newest landing date whose lines are all valid (one scalar)."""
+    from pyspark.sql import functions as F
+
+    from tickbars.sources.landing import date_status
+    return date_status(landed).where("loadable").agg(F.max("dt")).first()[0]
+
+
+def read_landed(spark: SparkSession, tables_dir: str, dt: str | None = None) -> DataFrame:
+    """One landed date as typed rows; by default the newest date that loads."""
+    from tickbars.sources import landing as L
+    landed = _landed(spark, tables_dir)
+    return L.read_landed(landed, dt or latest_loadable_date(landed))
+
+
+def detect_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import landing as L
+    return L.detect_unknown_fields(_landed(spark, tables_dir))
+
+
+def quarantine_bad_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import landing as L
+    return L.quarantine_bad_landed_lines(_landed(spark, tables_dir))
+
+
+def landing_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.sources import landing as L
+    return L.landing_date_mismatch(_landed(spark, tables_dir))
