@@ -216,3 +216,31 @@ def load_landed_to_raw(spark: SparkSession, landed: DataFrame, raw_path: str) ->
     appended = _append_dates(spark, landed, raw_path, status.where("loadable").select("dt"))
     return appended, status.where(~F.col("loadable"))
 
+
+
+def incremental_fact_merge(spark: SparkSession, raw: DataFrame, store_path: str, cutoff=None) -> DataFrame:
+    """Build the fact as of ``cutoff``, then upsert only what rows loaded after it touch.
+
+    The stored fact is partitioned by trade date; the merge overwrites only the
+    date partitions that hold rewritten keys, so other dates are never
+    rewritten. Returns the merged fact with ``rewritten`` marking the rows the
+    merge inserted or replaced.
+    """
+    from tickbars.operators import history as H
+    from tickbars.schemas import FACT_COLUMNS
+
+    session.configure(spark)
+    cut = cutoff or H.median_load_time(raw)
+    H.fact_from_raw(H.loaded_by(raw, cut)).write.partitionBy("trade_date").parquet(store_path)
+    stored = spark.read.parquet(store_path).select(*FACT_COLUMNS)
+    rewritten = stage(H.rewritten_rows(raw, stored, cut), "merge-rows")
+    dates = rewritten.select("trade_date").distinct()
+    merged_parts = stage(H.merge_fact(stored.join(dates, "trade_date", "left_semi"), rewritten), "merge-parts")
+    (
+        merged_parts.drop("rewritten").select(*FACT_COLUMNS)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trade_date").parquet(store_path)
+    )
+    after = spark.read.parquet(store_path).select(*FACT_COLUMNS)
+    untouched = after.join(dates, "trade_date", "left_anti").withColumn("rewritten", F.lit(False))
+    return untouched.unionByName(merged_parts).select(*FACT_COLUMNS, "rewritten")

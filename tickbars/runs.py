@@ -284,3 +284,29 @@ def quarantine_bad_landed_lines(spark: SparkSession, tables_dir: str) -> DataFra
 def landing_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.sources import landing as L
     return L.landing_date_mismatch(_landed(spark, tables_dir))
+
+
+# --- load-time history --------------------------------------------------------------
+
+AS_OF_DEFAULT = "2025-07-01 00:00:00"
+DIFF_DEFAULT = ("2025-07-01 00:00:00", "2025-10-01 00:00:00")
+
+
+def _instant(text: str):
+    from datetime import datetime
+    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+
+
+def daily_prices_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
+    from tickbars.operators import history as H
+    return H.daily_prices_as_of(_raw(spark, tables_dir), _instant(as_of))
+
+
+def fact_diff_between_loads(spark: SparkSession, tables_dir: str, t1: str = DIFF_DEFAULT[0], t2: str = DIFF_DEFAULT[1]) -> DataFrame:
+    from tickbars.operators import history as H
+    return H.fact_diff_between_loads(_raw(spark, tables_dir), _instant(t1), _instant(t2))
+
+
+def late_tick_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import history as H
+    return H.late_tick_impact(_raw(spark, tables_dir))
