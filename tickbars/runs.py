@@ -310,3 +310,53 @@ def fact_diff_between_loads(spark: SparkSession, tables_dir: str, t1: str = DIFF
 def late_tick_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.operators import history as H
     return H.late_tick_impact(_raw(spark, tables_dir))
+
+
+# --- sketches -------------------------------------------------------------------------------
+
+def approx_distinct_symbols_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import sketches as K
+    return K.approx_distinct_symbols_per_day(_ticks(spark, tables_dir))
+
+
+def approx_return_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import sketches as K
+    return K.approx_return_quantiles(_bars(spark, tables_dir))
+
+
+def approx_volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import sketches as K
+    return K.approx_volume_quantiles(_ticks(spark, tables_dir))
+
+
+def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import sketches as K
+    return K.heavy_hitter_symbols(_ticks(spark, tables_dir), 0.01)
+
+
+# --- models and alerts ------------------------------------------------------------------------
+
+def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import models as M
+    return M.forecast_next_close(_bars(spark, tables_dir), 30)
+
+
+def anomalous_tick_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import models as M
+    return M.anomalous_tick_detection(_ticks(spark, tables_dir), 6.0)
+
+
+def return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import models as M
+    return M.return_correlation(_bars(spark, tables_dir), 20)
+
+
+def price_move_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import models as M
+    return M.price_move_alerts(_ticks(spark, tables_dir), "0.05")
+
+
+def stream_volume_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sliding one-hour volume per symbol every fifteen minutes, over all clean ticks."""
+    from tickbars.streaming.windows import sliding_volume
+    return sliding_volume(_ticks(spark, tables_dir))
