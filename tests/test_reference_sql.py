@@ -17,3 +17,18 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     tables_dir = str(data_root / folder)
     df = getattr(runs, name)(spark, tables_dir)
     assert_same_rows(df, read_sql(name), tables_dir)
+
+
+def test_return_correlation_with_pairs(spark, data_root):
+    """sf0.1 is the smallest folder where symbol pairs share twenty trading days."""
+    tables_dir = str(data_root / "sf0.1")
+    df = runs.return_correlation(spark, tables_dir)
+    got = {(r.symbol_a, r.symbol_b): (r.n_days, r.correlation) for r in df.collect()}
+    from tests.oracle import duck_rows
+    want = {(a, b): (n, c) for a, b, n, c in duck_rows(read_sql("return_correlation"), tables_dir)}
+    assert got.keys() == want.keys() and len(got) > 0
+    for key, (n, c) in want.items():
+        assert got[key][0] == n
+        assert (c is None) == (got[key][1] is None)
+        if c is not None:
+            assert abs(got[key][1] - c) < 1e-9

@@ -10,15 +10,20 @@ materialized.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickbars.functions.decimals import round_ratio
 from tickbars.operators.bars import price_change
 
+# The pair statistics run in Python workers; ship this module's code with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Robust z-score: MAD times this constant estimates the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
 
