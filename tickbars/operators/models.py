@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Robust z-score: MAD times this constant estimates the standard deviation of normal data.
 MAD_TO_SIGMA = 1.4826
+# Mean absolute deviation times this constant estimates the standard deviation of normal data.
+MEAN_DEV_TO_SIGMA = 1.2533
 
 
 def forecast_next_close(bars: DataFrame, window_bars: int = 30) -> DataFrame:
@@ -105,15 +107,19 @@ def anomalous_tick_detection(ticks: DataFrame, threshold: float = 6.0) -> DataFr
     mad = centered.groupBy("symbol").agg(
         F.percentile_approx("jump_dev", 0.5, 10_000).alias("jump_mad"),
         F.percentile_approx("vol_dev", 0.5, 10_000).alias("vol_mad"),
+        F.avg("jump_dev").alias("jump_mean_dev"),
+        F.avg("vol_dev").alias("vol_mean_dev"),
     )
     scored = centered.join(mad, "symbol")
 
-    def robust(dev: str, scale: str):
-        s = F.col(scale) * MAD_TO_SIGMA
+    def robust(dev: str, mad_col: str, mean_dev_col: str):
+        # When more than half the deviations are zero the MAD is zero; the mean absolute
+        # deviation (scaled to a standard deviation for normal data) takes over.
+        s = F.when(F.col(mad_col) > 0, F.col(mad_col) * MAD_TO_SIGMA).otherwise(F.col(mean_dev_col) * MEAN_DEV_TO_SIGMA)
         return F.when(s > 0, F.col(dev) / s).when(F.col(dev) > 0, F.lit(float("inf"))).otherwise(F.lit(0.0))
 
-    jump_score = robust("jump_dev", "jump_mad")
-    vol_score = robust("vol_dev", "vol_mad")
+    jump_score = robust("jump_dev", "jump_mad", "jump_mean_dev")
+    vol_score = robust("vol_dev", "vol_mad", "vol_mean_dev")
     score = F.greatest(F.coalesce(jump_score, F.lit(0.0)), F.coalesce(vol_score, F.lit(0.0)))
     return scored.select(
         "symbol", "tick_at", "close_price", "prev_close", "volume",
