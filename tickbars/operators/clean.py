@@ -77,11 +77,35 @@ def cast_prices(raw: DataFrame) -> DataFrame:
     )
 
 
+def fail_on_non_finite(df: DataFrame) -> DataFrame:
+    """Fail the query when any price of a row is NaN or infinite; otherwise pass rows through.
+
+    The check is a filter predicate, so it runs however the result is used.
+    """
+    bad = F.lit(False)
+    for c in PRICE_FIELDS:
+        bad = bad | F.coalesce(F.isnan(c) | (F.abs(F.col(c)) == F.lit(float("inf"))), F.lit(False))
+    guard = F.when(bad, F.raise_error(F.lit("non-finite price in a keyed raw row"))).otherwise(F.lit(True))
+    return df.where(guard.cast("boolean"))
+
+
 def clean_ticks(raw: DataFrame) -> DataFrame:
-    """Typed, normalized ticks with one row per (symbol, tick_at), latest load winning."""
-    typed = cast_prices(raw)
-    order = ["_ingested_at", "_source_file", "open_price", "high_price", "low_price", "close_price", "volume"]
-    return latest_wins(typed, ["symbol", "tick_at"], order, []).select(*CLEAN_COLUMNS)
+    """Typed, normalized ticks with one row per (symbol, tick_at), latest load winning.
+
+    Every keyed row is checked for non-finite prices, the winners are picked on
+    the raw doubles (compact 8-byte sort and aggregation buffers), and only the
+    winners are converted to exact decimals.
+    """
+    keyed = fail_on_non_finite(normalize_symbols(drop_null_keys(raw)))
+    winners = latest_wins(keyed, ["symbol", "timestamp"], ["_ingested_at", "_source_file"] + VALUE_FIELDS, [])
+    return winners.select(
+        "symbol",
+        F.col("timestamp").cast("timestamp").alias("tick_at"),
+        *[price_from_double(c).alias(f"{c}_price") for c in PRICE_FIELDS],
+        F.col("volume").cast("long").alias("volume"),
+        "_ingested_at",
+        "_source_file",
+    )
 
 
 def rank_column(*cols: str) -> Column:
