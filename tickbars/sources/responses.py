@@ -18,23 +18,28 @@ ATTEMPT_KEYS = ["run_date", "attempt"]
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add request-level columns: ok, failed, records (NULL on failure) and data (array of record text)."""
+    """Add request-level columns: ok, failed, records (NULL on failure) and data (array of record text).
+
+    The body is parsed once into the envelope; only bodies whose ``data`` comes
+    back NULL are parsed a second time, to tell a missing key from ``"data": null``.
+    """
     body = F.col("body")
-    obj = json_object(body)
-    envelope = F.from_json(protect_non_finite(body), "struct<data: array<string>>")
-    has_key = F.map_contains_key(obj, "data")
+    envelope = F.from_json(
+        protect_non_finite(body), "struct<data: array<string>, _corrupt_record: string>",
+        {"columnNameOfCorruptRecord": "_corrupt_record"},
+    )
     data = envelope["data"]
+    is_object = envelope.isNotNull() & envelope["_corrupt_record"].isNull()
+    has_key = F.when(data.isNotNull(), F.lit(True)).when(is_object, F.map_contains_key(json_object(body), "data"))
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    is_object = obj.isNotNull()
-    data_ok = ~has_key | data.isNotNull()
-    ok = status_ok & is_object & F.coalesce(data_ok, F.lit(False))
-    records = F.when(ok & has_key, F.size(data)).when(ok, F.lit(0))
+    ok = status_ok & F.coalesce(is_object & (data.isNotNull() | ~has_key), F.lit(False))
+    records = F.when(ok & data.isNotNull(), F.size(data)).when(ok, F.lit(0))
     return responses.select(
         "*",
         ok.alias("ok"),
         (~ok).alias("failed"),
         records.cast("long").alias("records"),
-        F.when(ok & has_key, data).alias("data"),
+        F.when(ok, data).alias("data"),
     )
 
 
