@@ -100,7 +100,7 @@ def check_expression(fact: DataFrame, expression: str = "high_price >= low_price
 def check_freshness(raw: DataFrame, as_of: datetime | None = None, default_lag_hours: int = 30) -> DataFrame:
     """Grade the newest load against ``as_of``: pass, warn past 26 h, error past 48 h.
 
-    Without ``as_of`` the reference time is the newest load plus ``default_lag_hours``.
+    Without ``as_of`` the grading time is the newest load plus ``default_lag_hours``.
     """
     newest = raw.agg(F.max("_ingested_at").alias("newest_load"))
     if as_of is None:
@@ -133,16 +133,15 @@ def quality_gate(ticks: DataFrame, fact: DataFrame) -> DataFrame:
         F.count_if(F.col("trade_date").isNull()).alias("c1"),
         F.count_if(F.col("close_price").isNull()).alias("c2"),
         F.count_if(F.col("high_price").isNull()).alias("c3"),
+        F.count_if(~(F.col("high_price") >= F.col("low_price"))).alias("c4"),
     )
     dup_bars = check_unique_keys(fact, ["symbol", "trade_date"]).agg(F.count(F.lit(1)).alias("c0"))
-    inverted = fact.agg(F.count_if(~(F.col("high_price") >= F.col("low_price"))).alias("c0"))
     names = ["check_id", "model"]
     parts = [
         _counts_as_rows(t, [(1, "clean_ticks"), (2, "clean_ticks"), (3, "clean_ticks"), (4, "clean_ticks")], names),
         _counts_as_rows(dup_ticks, [(5, "clean_ticks")], names),
-        _counts_as_rows(f, [(6, "fact"), (7, "fact"), (8, "fact"), (9, "fact")], names),
+        _counts_as_rows(f, [(6, "fact"), (7, "fact"), (8, "fact"), (9, "fact"), (11, "fact")], names),
         _counts_as_rows(dup_bars, [(10, "fact")], names),
-        _counts_as_rows(inverted, [(11, "fact")], names),
     ]
     report = parts[0]
     for p in parts[1:]:

@@ -73,14 +73,20 @@ def build_and_publish_fact(
     session.configure(spark)
     store = FactStore(spark, store_root)
     ticks = stage(C.clean_ticks(raw), "clean-ticks")
+    bars = B.daily_ohlc(ticks)
+    ticks.createOrReplaceTempView("clean_ticks")
+    bars.createOrReplaceTempView("daily_bars")
     version = store.new_version()
-    candidate = store.write_version(B.daily_prices(B.daily_ohlc(ticks)), version)
+    candidate = store.write_version(B.daily_prices(bars), version)
     report = store.write_report(Q.quality_gate(ticks, candidate), version)
     rows = report.collect()
     failures = [r.asDict() for r in rows if r["failures"] != 0]
     if not failures:
         store.publish(version)
-    elif raise_on_failure:
+    published = store.current()
+    if published is not None:
+        published.createOrReplaceTempView("daily_prices")
+    if failures and raise_on_failure:
         detail = ", ".join(f"check {f['check_id']}: {f['failures']}" for f in failures)
         raise Q.QualityGateError(f"quality gate failed, fact not published ({detail})")
     return BuildResult(candidate, report, not failures, version, failures)
