@@ -44,15 +44,23 @@ def _differs(a: str, b: str) -> Column:
 
 
 def fact_diff_between_loads(raw: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
-    """Bars whose values differ between the fact as of ``t1`` and as of ``t2``."""
-    f1 = daily_prices_as_of(raw, t1).select(*FACT_KEY, *[F.col(c).alias(f"o_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in1"))
-    f2 = daily_prices_as_of(raw, t2).select(*FACT_KEY, *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in2"))
-    both = f1.join(f2, FACT_KEY, "full_outer")
-    any_diff = F.lit(False)
+    """Bars whose values differ between the fact as of ``t1`` and as of ``t2``.
+
+    The fact as of ``t2`` equals the fact as of ``t1`` except for the keys that
+    rows loaded in (t1, t2] touch, so only those keys are rebuilt and compared;
+    the later fact is never built in full. In an append-only table no key can
+    disappear, so 'removed' cannot occur.
+    """
+    f1 = daily_prices_as_of(raw, t1)
+    later = rewritten_rows(loaded_by(raw, t2), f1, t1)
+    old = f1.select(*FACT_KEY, *[F.col(c).alias(f"o_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in1"))
+    new = later.select(*FACT_KEY, *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
+    both = new.join(old, FACT_KEY, "left")
+    any_diff = F.col("in1").isNull()
     for c in VALUE_COLUMNS:
         any_diff = any_diff | _differs(f"o_{c}", f"n_{c}")
-    change = F.when(F.col("in1").isNull(), "added").when(F.col("in2").isNull(), "removed").otherwise("changed")
-    return both.where(F.col("in1").isNull() | F.col("in2").isNull() | any_diff).select(
+    change = F.when(F.col("in1").isNull(), "added").otherwise("changed")
+    return both.where(any_diff).select(
         *FACT_KEY, change.alias("change"),
         F.col("o_close_price").alias("old_close"), F.col("n_close_price").alias("new_close"),
         F.col("o_close_price_7d_avg").alias("old_avg"), F.col("n_close_price_7d_avg").alias("new_avg"),
