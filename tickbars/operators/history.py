@@ -115,6 +115,22 @@ def touched_bars(raw: DataFrame, cutoff: datetime) -> DataFrame:
     return late.select(F.col("_sym").alias("symbol"), F.col("_date").alias("trade_date")).distinct()
 
 
+def splice_bars(base_fact: DataFrame, rebuilt: DataFrame, touched: DataFrame, days: int = 7) -> DataFrame:
+    """Fact rows after replacing the ``touched`` bars of ``base_fact`` by ``rebuilt`` ones.
+
+    Returns the rows of the touched bars and of the ``days - 1`` days after each,
+    with the means recomputed over the spliced bars of the touched symbols only.
+    """
+    kept = base_fact.select(*BAR_COLUMNS).join(touched, FACT_KEY, "left_anti")
+    symbols = touched.select("symbol").distinct()
+    bars = kept.join(symbols, "symbol", "left_semi").unionByName(rebuilt.select(*BAR_COLUMNS))
+    refreshed = daily_prices(bars, days)
+    affected = touched.select(
+        "symbol", F.explode(F.sequence(F.col("trade_date"), F.date_add("trade_date", days - 1))).alias("trade_date")
+    ).distinct()
+    return refreshed.join(affected, FACT_KEY, "left_semi")
+
+
 def rewritten_rows(raw: DataFrame, base_fact: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
     """The fact rows an incremental merge must insert or replace after ``cutoff``.
 
@@ -127,14 +143,7 @@ def rewritten_rows(raw: DataFrame, base_fact: DataFrame, cutoff: datetime, days:
     keyed = _keyed_with_date(raw)
     touched_keys = touched.select(F.col("symbol").alias("_sym"), F.col("trade_date").alias("_date"))
     rebuilt = daily_ohlc(clean_ticks(keyed.join(touched_keys, ["_sym", "_date"], "left_semi").drop("_sym", "_date")))
-    kept = base_fact.select(*BAR_COLUMNS).join(touched, FACT_KEY, "left_anti")
-    symbols = touched.select("symbol").distinct()
-    bars = kept.join(symbols, "symbol", "left_semi").unionByName(rebuilt)
-    refreshed = daily_prices(bars, days)
-    affected = touched.select(
-        "symbol", F.explode(F.sequence(F.col("trade_date"), F.date_add("trade_date", days - 1))).alias("trade_date")
-    ).distinct()
-    return refreshed.join(affected, FACT_KEY, "left_semi")
+    return splice_bars(base_fact, rebuilt, touched, days)
 
 
 def merge_fact(base_fact: DataFrame, rewritten: DataFrame) -> DataFrame:
