@@ -107,3 +107,29 @@ def test_anomaly_flags_injected_spike(spark):
     flagged = {r.tick_at.strftime("%H:%M") for r in scored.where("is_anomaly").collect()}
     assert "12:30" in flagged
     assert len(flagged) <= 3
+
+
+def test_blocked_correlation_matches_brute_force(spark):
+    import pandas as pd
+    rng = np.random.default_rng(3)
+    rows = []
+    for s in range(30):
+        for d in range(60):
+            if rng.random() < 0.8:
+                value = 0.5 if s == 5 else float(rng.normal())
+                rows.append((f"S{s:02d}", date(2025, 1, 1) + timedelta(days=d), value))
+    bars_df = spark.createDataFrame(rows, "symbol string, trade_date date, intraday_return_pct double")
+    got = {(r.symbol_a, r.symbol_b): (r.n_days, r.correlation) for r in M.return_correlation(bars_df, 20, block_symbols=7).collect()}
+    wide = pd.DataFrame(rows, columns=["symbol", "trade_date", "r"]).pivot(index="trade_date", columns="symbol", values="r")
+    want = {}
+    for a in wide.columns:
+        for b in wide.columns:
+            both = wide[[a, b]].dropna()
+            if a < b and len(both) >= 20:
+                flat = both[a].std() == 0 or both[b].std() == 0
+                want[(a, b)] = (len(both), None if flat else both[a].corr(both[b]))
+    assert got.keys() == want.keys()
+    for key, (n, c) in want.items():
+        assert got[key][0] == n and (c is None) == (got[key][1] is None)
+        if c is not None:
+            assert abs(got[key][1] - c) < 1e-9

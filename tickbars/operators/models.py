@@ -157,7 +157,7 @@ BLOCK_SYMBOLS = 200
 def _pair_stats(min_days: int):
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         wide = pdf.pivot_table(index="trade_date", columns="symbol", values="r", aggfunc="first")
-        names = list(wide.columns)
+        names = np.array(wide.columns, dtype=object)
         x = wide.to_numpy(dtype=float)
         m = (~np.isnan(x)).astype(float)
         x0 = np.nan_to_num(x)
@@ -165,23 +165,27 @@ def _pair_stats(min_days: int):
         sx = x0.T @ m
         sxx = (x0 * x0).T @ m
         sxy = x0.T @ x0
-        blocks = pdf[["symbol", "blk"]].drop_duplicates().set_index("symbol")["blk"].to_dict()
-        out = []
-        for i, a in enumerate(names):
-            for j, b in enumerate(names):
-                if not a < b or blocks[a] == blocks[b] and pdf["pair_lo"].iat[0] != pdf["pair_hi"].iat[0]:
-                    continue
-                nij = n[i, j]
-                if nij < min_days:
-                    continue
-                cov = sxy[i, j] - sx[i, j] * sx[j, i] / nij
-                va = sxx[i, j] - sx[i, j] ** 2 / nij
-                vb = sxx[j, i] - sx[j, i] ** 2 / nij
-                tol_a = 1e-12 * max(sxx[i, j], 1e-300)
-                tol_b = 1e-12 * max(sxx[j, i], 1e-300)
-                corr = None if va <= tol_a or vb <= tol_b else float(max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
-                out.append((a, b, int(nij), corr))
-        return pd.DataFrame(out, columns=["symbol_a", "symbol_b", "n_days", "correlation"])
+        block_of = pdf.drop_duplicates("symbol").set_index("symbol")["blk"]
+        blk = block_of.reindex(names).to_numpy()
+        ordered = names[:, None] < names[None, :]
+        if pdf["pair_lo"].iat[0] != pdf["pair_hi"].iat[0]:
+            # Pairs inside one block belong to that block's own group.
+            ordered &= blk[:, None] != blk[None, :]
+        i, j = np.nonzero(ordered & (n >= min_days))
+        nij = n[i, j]
+        sa, sb = sx[i, j], sx[j, i]
+        cov = sxy[i, j] - sa * sb / nij
+        va = sxx[i, j] - sa * sa / nij
+        vb = sxx[j, i] - sb * sb / nij
+        flat = (va <= 1e-12 * np.maximum(sxx[i, j], 1e-300)) | (vb <= 1e-12 * np.maximum(sxx[j, i], 1e-300))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            corr = np.clip(cov / np.sqrt(va * vb), -1.0, 1.0)
+        out = pd.DataFrame({
+            "symbol_a": names[i], "symbol_b": names[j], "n_days": nij.astype("int64"),
+            "correlation": np.where(flat, np.nan, corr),
+        })
+        out["correlation"] = out["correlation"].astype(object).where(~flat, None)
+        return out
 
     return compute
 
