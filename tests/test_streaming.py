@@ -68,3 +68,18 @@ def test_watermarked_bars_drop_late_rows(spark, tmp_path, arrivals):
     assert _rows(T.read_watermarked(spark, state, out)) == _rows(T.watermarked_daily_bars(whole, 12))
     aaa = T.read_watermarked(spark, state, out).where("symbol = 'AAA'").first()
     assert aaa.late_rows == 1 and aaa.close_price == 3
+
+
+def test_stream_sliding_volume_equals_batch(spark, tmp_path, arrivals):
+    from tickbars.streaming.windows import sliding_volume, stream_sliding_volume
+    folder, whole = arrivals
+    ticks = C.clean_ticks(whole)
+    src = str(tmp_path / "ticks")
+    ticks.write.parquet(src)
+    stream = spark.readStream.schema(ticks.schema).parquet(src)
+    query = (
+        stream_sliding_volume(stream).writeStream.format("memory").queryName("sliding_volume_test")
+        .outputMode("complete").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert _rows(spark.table("sliding_volume_test")) == _rows(sliding_volume(ticks))
