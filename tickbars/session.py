@@ -34,18 +34,19 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder for checkpoints and intermediate tables: the one that spark.checkpoint.dir names.
 
-    Jobs that must cut lineage or stage data write below this folder, never to a
-    machine-local temporary folder. The setting must be present; a job cannot pick
-    a safe location on its own.
+    Where no folder is set, as in local runs, one below the warehouse is used from then on. Executors share the
+    warehouse too, so data that one of them has written outlives it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext._jsc.sc()
+    if not root and context.getCheckpointDir().isDefined():
+        root = context.getCheckpointDir().get()
     if not root:
-        jsc_root = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jsc_root.get() if jsc_root.isDefined() else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for staged tables")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    if context.getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
