@@ -29,7 +29,7 @@ def test_one_empty_symbol_still_lands(spark):
     assert S.records_to_land(df).count() == 1
 
 
-@pytest.mark.parametrize("status, body", [(500, '{"error": "x"}'), (None, None), (200, "<html>"), (200, '{"data": null}'), (200, '{"data": [')])
+@pytest.mark.parametrize("status, body", [(500, '{"error": "x"}'), (None, None), (200, "<html>"), (200, '{"data": null}'), (200, '{"data": ['), (200, "{'data': []}"), (200, '{"data": []} junk')])
 def test_any_failed_request_blocks_the_attempt(spark, status, body):
     df = responses(spark, [(1, date(2025, 1, 3), 1, "AAA", 200, GOOD), (2, date(2025, 1, 3), 1, "BBB", status, body)])
     row = S.attempt_status(df).first()
@@ -61,6 +61,11 @@ def test_records_keep_unknown_fields_and_non_finite_values(spark):
     assert rec["high"] == float("inf") and rec["vwap"] == 1.5 and rec["note"] == "NaN"
 
 
+def test_null_elements_are_records(spark):
+    df = responses(spark, [(1, date(2025, 1, 3), 1, "A", 200, '{"data": [null, {"symbol": "A"}]}')])
+    assert [r.record for r in S.unnest_responses(df).orderBy("position").collect()] == ["null", '{"symbol":"A"}']
+
+
 def test_unnest_matches_python_json(spark, sf_small):
     df = read_fetch_responses(spark, sf_small)
     got = sorted((r.response_id, r.position, json.dumps(json.loads(r.record), sort_keys=True)) for r in S.unnest_responses(df).collect())
@@ -104,6 +109,14 @@ LINES = [
     ('[1, 2]', "unparsable"),
     ('{"timestamp": "not a time"}', "bad_type"),
     ("{}", None),
+    ("{'symbol':'A'}", "unparsable"),
+    ('{"symbol":"A"} junk', "unparsable"),
+    ('{"symbol":"A"}{"symbol":"B"}', "unparsable"),
+    ('{"symbol":123,"open":NaN}', "bad_type"),
+    ('{"symbol":"A","open":"NaN","high":NaN}', "bad_type"),
+    ('{"symbol":"A","open":-Infinity,"close":NaN}', None),
+    ('{"timestamp":"14:30:00"}', "bad_type"),
+    ('{"timestamp":"2025-01-02 10:00:00 Europe/Paris"}', "bad_type"),
 ]
 
 

@@ -80,17 +80,24 @@ def test_forecast_matches_polyfit(spark):
     bars_df = spark.createDataFrame(rows, "symbol string, trade_date date, close_price double").withColumn(
         "close_price", __import__("pyspark.sql.functions", fromlist=["col"]).col("close_price").cast("decimal(38,9)")
     )
-    out = M.forecast_next_close(bars_df, 30).first()
-    last = days[-30:]
-    x = np.array([(d - days[-1]).days for d in last], dtype=float)
-    y = np.array([r[2] for r in rows[-30:]])
-    slope, intercept = np.polyfit(x, y, 1)
-    assert out.n_bars == 30 and abs(out.slope_per_day - slope) < 1e-9
+    out = M.forecast_next_close(bars_df, half_life_days=20).first()
+    x = np.array([(d - days[-1]).days for d in days], dtype=float)
+    y = np.array([r[2] for r in rows])
+    slope, intercept = np.polyfit(x, y, 1, w=np.sqrt(2 ** (x / 20)))
+    assert out.n_bars == len(days) and abs(out.slope_per_day - slope) < 1e-9
     h = (out.next_date - days[-1]).days
     assert out.next_date.weekday() < 5
     assert abs(out.forecast_close - (intercept + slope * h)) < 1e-6
 
 
+def test_impossible_closes_are_anomalies(spark):
+    from tickbars.operators.clean import clean_ticks
+    closes = {"10:00": 5.0, "10:01": -10.0, "10:02": 0.0, "10:03": 5.0}
+    rows = [("BAD", f"2025-01-02 {at}", c, c, c, c, 100, "2025-01-03 06:00", "f") for at, c in closes.items()]
+    scored = M.anomalous_tick_detection(clean_ticks(raw_frame(spark, rows))).where("is_anomaly").collect()
+    assert {r.tick_at.strftime("%H:%M") for r in scored} >= {"10:01", "10:02"}
+
+
 def test_anomaly_flags_injected_spike(spark):
     rng = np.random.default_rng(7)
     closes = 100 * np.exp(np.cumsum(rng.normal(0, 1e-3, 300)))

@@ -7,10 +7,10 @@ away from zero to nine places,
 
     round(n / d, 9) * 1e9 = sign(n) * sign(d) * floor((2 |n| * 1e9 + |d|) / (2 |d|))
 
-where ``div`` on decimals is an exact integral division. Operands are narrowed
-to decimal(26,9) so that every intermediate value is exact; a larger operand or
-a ratio beyond about 9.2e9 overflows, and ANSI mode raises instead of returning
-a wrong value.
+The floor is taken by subtracting the remainder first, so the division is exact
+and its result is not limited to a 64-bit integer. Operands are narrowed to
+decimal(26,9) so that every intermediate value is exact; ANSI mode raises for a
+larger operand.
 """
 
 from __future__ import annotations
@@ -45,9 +45,10 @@ def round_ratio(numerator: Column, denominator: Column) -> Column:
     """
     n = numerator.cast(OPERAND_TYPE)
     d = denominator.cast(OPERAND_TYPE)
-    twice_scaled_n = F.abs(n) * F.lit(Decimal(2_000_000_000))
-    magnitude = F.call_function("div", twice_scaled_n + F.abs(d), F.abs(d) * F.lit(Decimal(2)))
+    twice_scaled_n = F.abs(n) * F.lit(Decimal(2_000_000_000)) + F.abs(d)
+    twice_d = F.nullif(F.abs(d) * F.lit(Decimal(2)), F.lit(Decimal(0)))
+    magnitude = ((twice_scaled_n - twice_scaled_n % twice_d) / twice_d).cast("decimal(38,0)")
     negative = (n < 0) != (d < 0)
     signed = F.when(negative, -magnitude).otherwise(magnitude)
-    value = (signed.cast("decimal(20,0)") * F.lit(ONE_BILLIONTH)).cast(PRICE_TYPE)
+    value = (signed.cast("decimal(28,0)") * F.lit(ONE_BILLIONTH)).cast(PRICE_TYPE)
     return F.when(d == 0, F.lit(None).cast(PRICE_TYPE)).otherwise(value)

@@ -30,8 +30,19 @@ def restore_non_finite(record: Column) -> Column:
 
 
 def json_object(text: Column) -> Column:
-    """The top-level JSON object as map<string,string> (values as JSON text); NULL if not an object."""
-    return F.from_json(text, "map<string,string>")
+    """The top-level JSON object as map<string,string> (values as JSON text); NULL if the text isn't just one object.
+
+    The parser ignores what follows a value, so the text is parsed as a field with another one after it: that one is
+    only found if the text ends where its object does.
+    """
+    framed = F.concat(F.lit('{"object":'), text, F.lit(',"text_ends_here":1}'))
+    parsed = F.from_json(framed, "object map<string,string>, text_ends_here int", {"allowSingleQuotes": "false"})
+    return F.when(parsed["text_ends_here"] == 1, parsed["object"])
+
+
+def finite_numbers(text: Column) -> Column:
+    """The text with bare NaN and Infinity values as zeros, for parsers that accept only standard JSON."""
+    return F.regexp_replace(text, r"([:\[,]\s*)" + NON_FINITE + r"(?=\s*[,}\]])", "$10")
 
 
 def object_keys(text: Column) -> Column:

@@ -66,7 +66,7 @@ def cast_prices(raw: DataFrame) -> DataFrame:
     Symbols are normalized, ``timestamp`` becomes ``tick_at`` and each price
     becomes NUMERIC(38,9); a NaN or infinite price fails the query.
     """
-    keyed = drop_null_keys(raw)
+    keyed = fail_on_non_finite(drop_null_keys(raw))
     return keyed.select(
         normalize_symbol("symbol").alias("symbol"),
         F.col("timestamp").cast("timestamp").alias("tick_at"),

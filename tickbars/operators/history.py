@@ -8,7 +8,7 @@ the seven-day means of that date and the six following days.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tickbars.operators.bars import daily_ohlc, daily_prices
 from tickbars.operators.clean import clean_ticks, drop_null_keys
 from tickbars.schemas import BAR_COLUMNS, FACT_COLUMNS
 
-EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 FACT_KEY = ["symbol", "trade_date"]
 VALUE_COLUMNS = [c for c in FACT_COLUMNS if c not in FACT_KEY]
 BAR_VALUES = [c for c in BAR_COLUMNS if c not in FACT_KEY]

@@ -30,32 +30,31 @@ MAD_TO_SIGMA = 1.4826
 MEAN_DEV_TO_SIGMA = 1.2533
 
 
-def forecast_next_close(bars: DataFrame, window_bars: int = 30) -> DataFrame:
-    """Least-squares linear trend of each symbol's last ``window_bars`` closes, extrapolated one day.
+def forecast_next_close(bars: DataFrame, half_life_days: float = 15) -> DataFrame:
+    """Weighted least-squares trend of all closes of each symbol, extrapolated to its next trading day.
 
-    x is the calendar-day offset from the last bar, so gaps are respected. The
-    next trading day skips Saturday and Sunday for symbols that had no weekend
-    bar inside the window.
+    x is the calendar-day offset from the last bar, so gaps are respected. A
+    close counts half as much for every ``half_life_days`` of its age. The next
+    trading day skips Saturday and Sunday for symbols without a weekend bar.
     """
     known = bars.where(F.col("close_price").isNotNull())
-    w = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    recent = known.select(
-        "symbol", "trade_date", F.col("close_price").cast("double").alias("y"),
-        F.row_number().over(w).alias("k"),
-        F.max("trade_date").over(Window.partitionBy("symbol")).alias("last_date"),
-    ).where(F.col("k") <= window_bars)
+    last = known.groupBy("symbol").agg(F.max("trade_date").alias("last_date"))
+    closes = known.select("symbol", "trade_date", F.col("close_price").cast("double").alias("y")).join(last, "symbol")
     x = F.datediff("trade_date", "last_date").cast("double")
+    weight = F.pow(F.lit(2.0), x / half_life_days)
     weekend = F.dayofweek("trade_date").isin(1, 7)
-    sums = recent.groupBy("symbol", "last_date").agg(
-        F.count(F.lit(1)).alias("n_bars"),
-        F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-        F.sum("y").alias("sy"), F.sum(x * F.col("y")).alias("sxy"), F.sum(F.col("y") * F.col("y")).alias("syy"),
+    weighted = lambda value: F.sum(weight * value)
+    sums = closes.groupBy("symbol", "last_date").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.sum(weight).alias("sw"),
+        weighted(x).alias("sx"), weighted(x * x).alias("sxx"),
+        weighted(F.col("y")).alias("sy"), weighted(x * F.col("y")).alias("sxy"),
+        weighted(F.col("y") * F.col("y")).alias("syy"),
         F.max_by("y", "trade_date").alias("last_close"),
         F.max(weekend.cast("int")).alias("trades_weekends"),
     )
-    n = F.col("n_bars")
+    n = F.col("sw")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    slope = F.when(F.col("n_bars") > 1, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     fitted = sums.withColumn("slope_per_day", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope_per_day") * F.col("sx")) / n
     )
@@ -94,7 +93,8 @@ def anomalous_tick_detection(ticks: DataFrame, threshold: float = 6.0) -> DataFr
 
     Location and scale per symbol are the median and the median absolute
     deviation, from quantile sketches. A tick is flagged when either score
-    exceeds ``threshold``.
+    exceeds ``threshold``. No price is ever zero or negative, so such a close is
+    an anomaly whatever the history.
     """
     feats = tick_features(ticks)
     med = feats.groupBy("symbol").agg(
@@ -121,6 +121,7 @@ def anomalous_tick_detection(ticks: DataFrame, threshold: float = 6.0) -> DataFr
     jump_score = robust("jump_dev", "jump_mad", "jump_mean_dev")
     vol_score = robust("vol_dev", "vol_mad", "vol_mean_dev")
     score = F.greatest(F.coalesce(jump_score, F.lit(0.0)), F.coalesce(vol_score, F.lit(0.0)))
+    score = F.when(F.col("close_price") <= 0, F.lit(float("inf"))).otherwise(score)
     return scored.select(
         "symbol", "tick_at", "close_price", "prev_close", "volume",
         jump_score.alias("jump_score"), vol_score.alias("volume_score"), score.alias("score"),

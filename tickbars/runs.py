@@ -293,8 +293,9 @@ DIFF_DEFAULT = ("2025-07-01 00:00:00", "2025-10-01 00:00:00")
 
 
 def _instant(text: str):
-    from datetime import datetime
-    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    """The UTC instant, with its zone: one without would be taken as local time of the driver."""
+    from datetime import datetime, timezone
+    return datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
 
 
 def daily_prices_as_of(spark: SparkSession, tables_dir: str, as_of: str = AS_OF_DEFAULT) -> DataFrame:
@@ -338,7 +339,7 @@ def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_next_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.operators import models as M
-    return M.forecast_next_close(_bars(spark, tables_dir), 30)
+    return M.forecast_next_close(_bars(spark, tables_dir))
 
 
 def anomalous_tick_detection(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ all or nothing, so one invalid line makes its whole date fail.
 Validation is plain Spark expressions: a map parse lists the keys, a typed
 parse with a corrupt-record column rejects type errors Spark's parser sees
 (quoted or malformed numbers, fractional volumes, truncation), and a variant
-parse, where the line has no bare NaN/Infinity, catches what the typed parse
-lets through (numbers given as symbols, quoted NaN prices).
+parse, with zeros for bare NaN and Infinity, catches what the typed parse lets
+through (numbers given as symbols, quoted NaN prices).
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.json_text import KNOWN_KEYS, object_keys
+from tickbars.functions.json_text import KNOWN_KEYS, finite_numbers, json_object, object_keys
 from tickbars.schemas import PRICE_FIELDS, RECORD_FIELDS
 
 TYPED_SCHEMA = (
     "symbol string, timestamp string, open double, high double, low double, close double, "
     "volume bigint, _corrupt_record string"
 )
+# A full date and time; the offset is optional and means UTC if missing.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
 
@@ -50,7 +52,7 @@ def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     typed = F.from_json(text, TYPED_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     ts_text = typed["timestamp"]
     ts = F.try_to_timestamp(ts_text)
-    variant = F.try_parse_json(text)
+    variant = F.try_parse_json(finite_numbers(text))
     sym_t = _variant_type(variant, "symbol")
     ts_t = _variant_type(variant, "timestamp")
     vol_t = _variant_type(variant, "volume")
@@ -63,7 +65,7 @@ def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
         variant_ok = variant_ok & (t.isNull() | (t == "VOID") | _is_number_type(t))
     types_ok = (
         typed["_corrupt_record"].isNull()
-        & (ts_text.isNull() | ts.isNotNull())
+        & (ts_text.isNull() | (ts.isNotNull() & ts_text.rlike(ISO_INSTANT)))
         & (variant.isNull() | variant_ok)
     )
     reason = (
@@ -117,8 +119,8 @@ def date_status(landed: DataFrame) -> DataFrame:
 
 def landing_date_mismatch(landed: DataFrame) -> DataFrame:
     """How landing dates relate to the trade dates of the ticks inside them."""
-    obj = F.from_json(F.col("line"), "map<string,string>")
-    ts = F.try_to_timestamp(obj["timestamp"])
+    text = json_object(F.col("line"))["timestamp"]
+    ts = F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(text))
     dated = landed.select("dt", F.to_date(ts).alias("trade_date")).where(F.col("trade_date").isNotNull())
     per_pair = dated.groupBy("dt", "trade_date").agg(F.count(F.lit(1)).alias("lines"))
     return per_pair.select(

@@ -9,7 +9,7 @@ at least one record; a run date lands its highest such attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.json_text import json_object, protect_non_finite, restore_non_finite
@@ -20,8 +20,8 @@ ATTEMPT_KEYS = ["run_date", "attempt"]
 def classify_responses(responses: DataFrame) -> DataFrame:
     """Add request-level columns: ok, failed, records (NULL on failure) and data (array of record text).
 
-    The body is parsed once into the envelope; only bodies whose ``data`` comes
-    back NULL are parsed a second time, to tell a missing key from ``"data": null``.
+    The second parse, into a map, accepts only a body that is one whole object,
+    and tells a missing key from ``"data": null``.
     """
     body = F.col("body")
     envelope = F.from_json(
@@ -29,8 +29,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         {"columnNameOfCorruptRecord": "_corrupt_record"},
     )
     data = envelope["data"]
-    is_object = envelope.isNotNull() & envelope["_corrupt_record"].isNull()
-    has_key = F.when(data.isNotNull(), F.lit(True)).when(is_object, F.map_contains_key(json_object(body), "data"))
+    whole = json_object(body)
+    is_object = envelope["_corrupt_record"].isNull() & whole.isNotNull()
+    has_key = F.map_contains_key(whole, "data")
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
     ok = status_ok & F.coalesce(is_object & (data.isNotNull() | ~has_key), F.lit(False))
     records = F.when(ok & data.isNotNull(), F.size(data)).when(ok, F.lit(0))
@@ -43,12 +44,17 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _record(element: Column) -> Column:
+    """An element of the data array as JSON text; the parser gives a JSON null as NULL."""
+    return F.coalesce(restore_non_finite(element), F.lit("null"))
+
+
 def unnest_responses(responses: DataFrame) -> DataFrame:
     """One row per element of the data array of each successful response, every field kept."""
     good = classify_responses(responses).where(F.col("ok") & F.col("data").isNotNull())
     exploded = good.select("response_id", F.posexplode("data").alias("position", "element"))
     return exploded.select(
-        "response_id", F.col("position").cast("int"), restore_non_finite(F.col("element")).alias("record")
+        "response_id", F.col("position").cast("int"), _record(F.col("element")).alias("record")
     )
 
 
@@ -96,4 +102,4 @@ def records_to_land(responses: DataFrame) -> DataFrame:
     # ``chosen`` has one row per run date, a few thousand rows for decades of runs.
     picked = classified.join(F.broadcast(chosen), ATTEMPT_KEYS, "left_semi")
     exploded = picked.select(F.col("run_date").alias("dt"), F.explode("data").alias("element"))
-    return exploded.select("dt", restore_non_finite(F.col("element")).alias("record"))
+    return exploded.select("dt", _record(F.col("element")).alias("record"))
