@@ -16,12 +16,14 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-#: Comments, elements whose content is no markup, and tags; a quoted attribute may hold ">".
+#: Comments, elements whose content is no markup, and tags; a quoted attribute may hold ">". A tag that
+#: the end of the page cuts off is none.
 MARKUP = re.compile(
     r"""<!--.*?(?:--\s*>|\Z)
     |<(script|style|textarea|noscript|template|iframe|title|svg|math|select|canvas|object)\b[^>]*>.*?(?:</\1\s*>|\Z)
     |<(/?)([a-z][a-z0-9:-]*)((?:\s+|/|"[^"]*"|'[^']*'|[^\s"'/>]+)*+)>
-    |<[/!?][^>]*>""",
+    |<[/!?][^>]*>
+    |<[a-z/!?][^<>]*\Z""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 INLINE = frozenset(

@@ -98,8 +98,11 @@ def cycled_weights(docs: DataFrame, cycle: tuple[float, ...] = (3, 1, 2)) -> Dat
 
 
 def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixture itself: each document as often as planned, with the columns of docs."""
-    copies = plan.select(F.col("doc_id").alias("planned"), "copies")
-    joined = docs.join(copies.where("copies > 0"), F.col("doc_id") == F.col("planned"))
-    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    """The mixture itself: each document as often as planned, with the columns of docs.
+
+    Rows that share a doc_id are all repeated as often as the one with most copies.
+    """
+    copies = plan.groupBy(F.col("doc_id").alias("planned")).agg(F.max("copies").alias("copies"))
+    joined = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("planned")))
+    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies["copies"])))
     return repeated.select(*(docs[name] for name in docs.columns))

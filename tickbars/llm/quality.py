@@ -18,9 +18,9 @@ WINDOW = 5
 #: What is compared with its group: name to expression, and the least spread that a group is taken to have, so that
 #: groups of nearly equal texts don't reject harmless ones.
 MEASURES = {
-    "symbol_share": (F.try_divide("n_symbols", "word_chars"), 0.02),
-    "dup_line_share": (F.try_divide("n_dup_lines", "n_lines"), 0.15),
-    "mean_word_length": (F.try_divide("word_chars", "n_words"), 1.0),
+    "symbol_share": ("try_divide(n_symbols, word_chars)", 0.02),
+    "dup_line_share": ("try_divide(n_dup_lines, n_lines)", 0.15),
+    "mean_word_length": ("try_divide(word_chars, n_words)", 1.0),
 }
 #: How many spreads a text may lie outside the middle half of its group.
 FENCE = 3.0
@@ -76,7 +76,7 @@ def _repeated_words(windows: str) -> Column:
 
 def group_limits(counted: DataFrame) -> DataFrame:
     """Return lang, source and, for each measure, the array of its least and greatest allowed value."""
-    measured = counted.select("lang", "source", *(value.alias(name) for name, (value, _) in MEASURES.items()))
+    measured = counted.select("lang", "source", *(F.expr(value).alias(name) for name, (value, _) in MEASURES.items()))
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("texts"), *(F.kll_sketch_agg_double(name).alias(name) for name in MEASURES)
     )
@@ -114,7 +114,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     kept = ~F.col("base_failed")
     for name, (value, _) in MEASURES.items():
         allowed = F.col(f"{name}_limits")
-        kept &= F.coalesce(value.between(allowed[0], allowed[1]), F.lit(True))
+        kept &= F.coalesce(F.expr(value).between(allowed[0], allowed[1]), F.lit(True))
     return judged.select(*counted.drop("lang", "source").columns, kept.alias("kept"))
 
 
