@@ -131,12 +131,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     located = docs.withColumn("entities", entity_spans(F.coalesce("text", F.lit(""))))
     told = revealing_terms(located.select("doc_id", "text", "entities"))
-    joined = located.join(told, "doc_id", "left")
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
+    # Only texts with an entity can have such terms; all others stay out of the join.
+    joined = located.where(F.size("entities") > 0).join(told, "doc_id", "left")
     listed = F.concat("removed", "generalised")
     terms = F.filter(_matches(F.col("text"), TERM, "term"), lambda span: F.array_contains(listed, F.lower(span["match"])))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
-    return joined.select(
-        *docs.columns, "entities", F.coalesce(F.when(F.size(listed) > 0, terms), none).alias("terms"), "removed"
+    terms = F.coalesce(F.when(F.size(listed) > 0, terms), none).alias("terms")
+    others = docs.where(F.size(entity_spans(F.coalesce("text", F.lit("")))) == 0)
+    return joined.select(*docs.columns, "entities", terms, "removed").union(
+        others.select("*", none, none, F.lit(None).cast("array<string>"))
     )
 
 
