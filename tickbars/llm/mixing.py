@@ -57,7 +57,7 @@ def plan_mixture(
     alone overshoot it. The same rows and seed give the same copies; of equal rows, any may get the extra copy.
     """
     sized = docs.select("doc_id", "source", n_words().alias("size"))
-    sized = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size"))
+    sized = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size")).checkpoint()  # the texts are read once
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = sizes.join(
         weights.select(F.col("source").alias("weighed"), "weight"), F.col("source").eqNullSafe(F.col("weighed")), "left"
