@@ -54,6 +54,15 @@ def test_latest_complete_attempt_lands(spark):
     assert [r["close"] for r in records] == [3.3]
 
 
+def test_landed_attempt_survives_later_failures(spark):
+    a, b = date(2025, 1, 3), date(2025, 1, 4)
+    df = responses(spark, [
+        (1, a, 1, "AAA", 500, "x"), (2, a, 2, "AAA", 200, GOOD), (3, a, 2, "BBB", 200, "{}"), (4, a, 3, "AAA", None, None),
+        (5, b, 1, "AAA", 200, '{"data": []}'), (6, b, 2, "AAA", 502, "x"),
+    ])
+    assert sorted(map(tuple, S.landed_attempts(df).collect())) == [(a, 3, 2, 2, 1), (b, 2, 2, None, 0)]
+
+
 def test_records_keep_unknown_fields_and_non_finite_values(spark):
     body = '{"data": [{"symbol": "A", "high": Infinity, "vwap": 1.5, "note": "NaN"}], "meta": {"count": 1}}'
     df = responses(spark, [(1, date(2025, 1, 3), 1, "A", 200, body)])

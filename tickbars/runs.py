@@ -250,6 +250,14 @@ def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ingest_counts(read_fetch_responses(spark, tables_dir))
 
 
+def landed_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which attempt each run date of the newer deployment lands."""
+    from tickbars.sources import responses as S
+    from tickbars.sources.tables import read_table
+    session.configure(spark)
+    return S.landed_attempts(read_table(spark, tables_dir, "pilot_responses"))
+
+
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.sources.tables import read_landed_lines
     session.configure(spark)

@@ -95,6 +95,21 @@ def landing_attempts(responses: DataFrame) -> DataFrame:
     return status.groupBy("run_date").agg(F.max("attempt").alias("attempt"))
 
 
+def landed_attempts(responses: DataFrame) -> DataFrame:
+    """Per run date: attempts, how many failed, the one that lands (NULL if all failed) and its records.
+
+    An attempt that fails, or returns nothing at all, never replaces what an earlier one has landed.
+    """
+    good = F.col("complete") & F.col("non_empty")
+    landed = F.max(F.when(good, F.struct("attempt", "records")))
+    return attempt_status(responses).groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(~good).alias("failed_attempts"),
+        landed["attempt"].alias("landed_attempt"),
+        F.coalesce(landed["records"], F.lit(0)).cast("long").alias("records"),
+    )
+
+
 def records_to_land(responses: DataFrame) -> DataFrame:
     """(dt, record): every record of the attempt each run date lands, unchanged and not deduplicated."""
     chosen = landing_attempts(responses)
