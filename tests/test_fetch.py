@@ -5,6 +5,13 @@ Provider answers below are made up for the tests.
 
 from __future__ import annotations
 
+import uuid
+from datetime import date
+from pathlib import Path
+
+import pytest
+
+from tickbars.plans import jobs as J
 from tickbars.sources import fetch as Fe
 from tickbars.sources import responses as S
 
@@ -28,18 +35,50 @@ def test_request_shape():
     assert headers == {"Authorization": "Bearer k"} and params == {"interval": "1min"}
 
 
-def test_one_request_per_symbol(spark):
-    got = Fe.fetch_ticks(spark, "AAA, BBB", "https://example.invalid/v1", fake_transport, concurrency=2).collect()
-    assert sorted(r.requested_symbol for r in got) == ["AAA", "BBB"]
-    assert all(r.http_status == 200 for r in got)
+RUN = date(2025, 1, 3)
+URL = "https://example.invalid/v1"
+
+
+def counting_transport(folder: str):
+    """Leaves one file per request, as the requests run in other processes."""
+    Path(folder).mkdir()
+
+    def send(url, headers, params, timeout):
+        Path(folder, uuid.uuid4().hex).write_text(url)
+        symbol = url.rsplit("/stocks/", 1)[1].split("/ticks")[0]
+        record = '{"symbol": "%s", "timestamp": "2025-01-02T14:30:00Z", "open": 1, "high": 2, "low": 1, "close": 2, "volume": 5}'
+        return 200, '{"data": [%s]}' % (record % symbol)
+
+    return send
+
+
+def test_one_request_per_symbol_from_list_to_published_fact(spark, tmp_path):
+    transport = counting_transport(str(tmp_path / "requests"))
+    store = str(tmp_path / "responses")
+    got = Fe.fetch_ticks(spark, "AAA, BBB,CCC", URL, store, RUN, api_key="k", transport=transport)
+    result = J.run_daily(spark, got, *(str(tmp_path / name) for name in ("raw", "zone", "store")))
+    assert result.published
+    assert sorted(r.symbol for r in result.candidate.collect()) == ["AAA", "BBB", "CCC"]
+    assert len(list((tmp_path / "requests").iterdir())) == 3
+    assert Fe.read_responses(spark, store).select("response_id").distinct().count() == 3
+
+
+def test_nothing_is_requested_without_a_key_or_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(Fe.KEY_VARIABLE, raising=False)
+    transport = counting_transport(str(tmp_path / "requests"))
+    store = str(tmp_path / "responses")
+    with pytest.raises(Fe.MissingApiKey):
+        Fe.fetch_ticks(spark, "AAA", URL, store, RUN, transport=transport)
+    assert not list((tmp_path / "requests").iterdir())
+    Fe.fetch_ticks(spark, "AAA", URL, store, RUN, api_key="k", transport=transport)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        Fe.fetch_ticks(spark, "AAA", URL, store, RUN, api_key="k", transport=transport)
+    assert len(list((tmp_path / "requests").iterdir())) == 1
 
 
-def test_failures_are_kept_and_block_landing(spark):
-    got = Fe.fetch_ticks(spark, "AAA,BAD,SLOW", "https://example.invalid/v1", fake_transport, concurrency=3)
+def test_failures_are_kept_and_block_landing(spark, tmp_path):
+    got = Fe.fetch_ticks(spark, "AAA,BAD,SLOW", URL, str(tmp_path / "r"), RUN, api_key="k", transport=fake_transport)
     by_symbol = {r.requested_symbol: r for r in got.collect()}
     assert by_symbol["BAD"].http_status == 500
     assert by_symbol["SLOW"].http_status is None and by_symbol["SLOW"].body is None
-    attempt = got.withColumn("run_date", got.requested_at.cast("date")).selectExpr(
-        "0L as response_id", "run_date", "1 as attempt", "requested_symbol", "http_status", "body"
-    )
-    assert not S.attempt_status(attempt).first().complete
+    assert not S.attempt_status(got).first().complete

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from tests.oracle import normalized
 from tickbars.operators import history as H
-from tickbars.plans import jobs as J
+from tickbars.plans.merged_fact import MergedFact
 from tickbars.sources.tables import read_raw_ticks
 
 
@@ -33,7 +33,9 @@ def test_diff_matches_changed_keys(spark, sf_small):
 
 def test_incremental_merge_equals_full_rebuild(spark, sf_small, tmp_path):
     raw = read_raw_ticks(spark, sf_small)
-    merged = J.incremental_fact_merge(spark, raw, str(tmp_path / "fact"))
+    fact, cutoff = MergedFact(spark, str(tmp_path / "fact")), H.median_load_time(raw)
+    fact.add(H.daily_prices_as_of(raw, cutoff), cutoff)
+    merged = fact.merge(raw)
     assert merged.columns[-1] == "rewritten"
     assert _rows(merged.drop("rewritten")) == _rows(H.fact_from_raw(raw))
     assert merged.where("rewritten").count() > 0

@@ -67,22 +67,26 @@ def test_rebuild_is_repeatable(spark, tmp_path):
     assert _rows(a.candidate) == _rows(b.candidate) and a.version != b.version
 
 
-def test_replay_twice_equals_once(spark, raw_path, landed):
-    once = _rows(J.replay_day(spark, landed, raw_path, "2025-01-04"))
-    twice = _rows(J.replay_day(spark, landed, raw_path, "2025-01-04"))
-    assert once == twice
+def test_replay_twice_equals_once(spark, raw_path, landed, tmp_path):
+    store = str(tmp_path / "store")
+    once = J.replay_day(spark, landed, raw_path, store, "2025-01-04")
+    twice = J.replay_day(spark, landed, raw_path, store, "2025-01-04")
+    assert _rows(once.candidate) == _rows(twice.candidate)
+    assert FactStore(spark, store).current_version() == twice.version
     assert R.read_raw(spark, raw_path).count() == 1 + 2 * 2
 
 
-def test_replay_of_invalid_date_leaves_raw_unchanged(spark, raw_path, landed):
+def test_replay_of_invalid_date_leaves_raw_unchanged(spark, raw_path, landed, tmp_path):
     with pytest.raises(J.InvalidLandedDate):
-        J.replay_day(spark, landed, raw_path, "2025-01-05")
+        J.replay_day(spark, landed, raw_path, str(tmp_path / "store"), "2025-01-05")
     assert R.read_raw(spark, raw_path).count() == 1
 
 
-def test_backfill_stops_at_first_invalid_date(spark, raw_path, landed):
+def test_backfill_stops_at_first_invalid_date_and_stores_the_fact(spark, raw_path, landed, tmp_path):
+    store = str(tmp_path / "store")
     with pytest.raises(J.BackfillStopped) as stopped:
-        J.backfill_landed_range(spark, landed, raw_path)
+        J.backfill_landed_range(spark, landed, raw_path, store)
+    assert {r.symbol for r in FactStore(spark, store).current().collect()} == {"AAA", "BBB"}
     assert stopped.value.dt == "2025-01-05"
     raw = R.read_raw(spark, raw_path)
     assert raw.count() == 1 + 2

@@ -36,7 +36,22 @@ def test_landing_stream_restarts_without_duplicates(spark, tmp_path):
     T.stream_landed_to_raw(spark, zone, raw, rej, ckpt).awaitTermination()
     loaded = T.read_stream_loaded(spark, raw)
     assert loaded.count() == 2
-    assert [r.dt for r in spark.read.parquet(rej).collect()] == ["2025-01-04"]
+    assert [r.dt for r in T.read_rejected_dates(spark, rej).collect()] == ["2025-01-04"]
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 50])
+def test_a_date_is_judged_by_all_its_files(spark, tmp_path, files_per_trigger):
+    zone, raw, rej, ckpt = (str(tmp_path / n) for n in ("zone", "raw", "rejected", "ckpt"))
+    good = line("AAA", "2025-01-01T10:00:00Z", 2)
+    files = [("2025-01-02", good), ("2025-01-02", '{"symbol": 1}'), ("2025-01-03", good), ("2025-01-03", good)]
+    for i, (dt, text) in enumerate(files):
+        folder = tmp_path / "zone" / f"dt={dt}"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / f"{i}.jsonl").write_text(text + "\n")
+    T.stream_landed_to_raw(spark, zone, raw, rej, ckpt, files_per_trigger).awaitTermination()
+    loaded = [r._source_file[-20:] for r in T.read_stream_loaded(spark, raw).collect()]
+    assert sorted(loaded) == ["/dt=2025-01-03/2.jsonl"[-20:], "/dt=2025-01-03/3.jsonl"[-20:]]
+    assert [tuple(r) for r in T.read_rejected_dates(spark, rej).collect()] == [("2025-01-02", 1)]
 
 
 @pytest.fixture()
@@ -55,17 +70,30 @@ def arrivals(spark, tmp_path):
 def test_stream_clean_and_bars_equal_batch(spark, tmp_path, arrivals):
     folder, whole = arrivals
     clean, bars = str(tmp_path / "clean"), str(tmp_path / "bars")
-    T.stream_clean_ticks(spark, f"{folder}/*", clean, str(tmp_path / "ck"), bars).awaitTermination()
+    T.stream_clean_ticks(spark, f"{folder}/*", clean, str(tmp_path / "ck"), bars, files_per_trigger=1).awaitTermination()
     assert _rows(T.read_clean(spark, clean)) == _rows(C.clean_ticks(whole))
     assert _rows(T.read_bars(spark, bars)) == _rows(B.daily_ohlc(C.clean_ticks(whole)))
 
 
+def test_clean_ticks_after_a_restart_count_every_row_once(spark, tmp_path, arrivals):
+    folder, whole = arrivals
+    clean, counts, checkpoint, raw = (str(tmp_path / n) for n in ("clean", "counts", "ck", "raw"))
+    stops = []
+    for part in ("p0", "p1"):
+        stops.append(T.last_batch(spark, counts))
+        spark.read.parquet(f"{folder}/{part}").write.mode("append").parquet(raw)
+        T.stream_clean_ticks(spark, raw, clean, checkpoint, counts_root=counts).awaitTermination()
+    got = T.clean_with_counts(spark, clean, counts, stops[1])
+    assert _rows(got.drop("rows_before", "rows_after")) == _rows(C.clean_ticks(whole))
+    found = {(r.symbol, r.tick_at.minute): (r.rows_before, r.rows_after) for r in got.collect()}
+    assert found == {("AAA", 30): (1, 0), ("AAA", 31): (1, 1), ("BBB", 0): (0, 1)}
+
+
 def test_watermarked_bars_drop_late_rows(spark, tmp_path, arrivals):
     folder, whole = arrivals
     state, out = str(tmp_path / "state"), str(tmp_path / "out")
     T.stream_watermarked_daily_bars(spark, f"{folder}/*", state, out, str(tmp_path / "ck"), 12).awaitTermination()
-    T.emit_closed_days(spark, state, out, 12, final=True)
-    assert _rows(T.read_watermarked(spark, state, out)) == _rows(T.watermarked_daily_bars(whole, 12))
+    assert _rows(T.read_watermarked(spark, state, out, with_open_days=True)) == _rows(T.watermarked_daily_bars(whole, 12))
     aaa = T.read_watermarked(spark, state, out).where("symbol = 'AAA'").first()
     assert aaa.late_rows == 1 and aaa.close_price == 3
 

@@ -119,16 +119,19 @@ def splice_bars(base_fact: DataFrame, rebuilt: DataFrame, touched: DataFrame, da
     """Fact rows after replacing the ``touched`` bars of ``base_fact`` by ``rebuilt`` ones.
 
     Returns the rows of the touched bars and of the ``days - 1`` days after each,
-    with the means recomputed over the spliced bars of the touched symbols only.
+    with the means recomputed. Only bars that a recomputed mean covers are read
+    from ``base_fact``: those of the days around each touched bar.
     """
     kept = base_fact.select(*BAR_COLUMNS).join(touched, FACT_KEY, "left_anti")
-    symbols = touched.select("symbol").distinct()
-    bars = kept.join(symbols, "symbol", "left_semi").unionByName(rebuilt.select(*BAR_COLUMNS))
-    refreshed = daily_prices(bars, days)
-    affected = touched.select(
-        "symbol", F.explode(F.sequence(F.col("trade_date"), F.date_add("trade_date", days - 1))).alias("trade_date")
-    ).distinct()
-    return refreshed.join(affected, FACT_KEY, "left_semi")
+    around = kept.join(_days_around(touched, 1 - days, days - 1), FACT_KEY, "left_semi")
+    refreshed = daily_prices(around.unionByName(rebuilt.select(*BAR_COLUMNS)), days)
+    return refreshed.join(_days_around(touched, 0, days - 1), FACT_KEY, "left_semi")
+
+
+def _days_around(touched: DataFrame, first: int, last: int) -> DataFrame:
+    """The keys from ``first`` to ``last`` days after each touched bar."""
+    days = F.sequence(F.date_add("trade_date", first), F.date_add("trade_date", last))
+    return touched.select("symbol", F.explode(days).alias("trade_date")).distinct()
 
 
 def rewritten_rows(raw: DataFrame, base_fact: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
@@ -144,9 +147,3 @@ def rewritten_rows(raw: DataFrame, base_fact: DataFrame, cutoff: datetime, days:
     touched_keys = touched.select(F.col("symbol").alias("_sym"), F.col("trade_date").alias("_date"))
     rebuilt = daily_ohlc(clean_ticks(keyed.join(touched_keys, ["_sym", "_date"], "left_semi").drop("_sym", "_date")))
     return splice_bars(base_fact, rebuilt, touched, days)
-
-
-def merge_fact(base_fact: DataFrame, rewritten: DataFrame) -> DataFrame:
-    """``base_fact`` with the rows of ``rewritten`` inserted or replaced by key; nothing is deleted."""
-    untouched = base_fact.join(rewritten.select(*FACT_KEY), FACT_KEY, "left_anti").withColumn("rewritten", F.lit(False))
-    return untouched.unionByName(rewritten.withColumn("rewritten", F.lit(True)))

@@ -14,7 +14,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tickbars import session
 from tickbars.operators import bars as B
@@ -24,6 +23,7 @@ from tickbars.plans.publish import FactStore
 from tickbars.sources import landing as L
 from tickbars.sources import raw_table as R
 from tickbars.sources import responses as S
+from tickbars.sources.tables import read_if_written
 
 
 class NothingToLand(RuntimeError):
@@ -144,19 +144,18 @@ def run_daily(
     return build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure)
 
 
-def replay_day(spark: SparkSession, landed: DataFrame, raw_path: str, dt: str) -> DataFrame:
-    """Reload one landed date without calling the provider, then rebuild the fact in full."""
+def replay_day(
+    spark: SparkSession, landed: DataFrame, raw_path: str, store_root: str, dt: str, raise_on_failure: bool = True
+) -> BuildResult:
+    """Reload one landed date without calling the provider, then rebuild, check and publish the fact."""
     session.configure(spark)
     load_one_date(spark, landed, raw_path, existing_raw(spark, raw_path), dt)
-    return B.daily_prices(B.daily_ohlc(C.clean_ticks(R.read_raw(spark, raw_path))))
+    return build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure)
 
 
 def existing_raw(spark: SparkSession, raw_path: str) -> DataFrame | None:
     """The raw table at ``raw_path``, or None when it does not exist yet."""
-    try:
-        return R.read_raw(spark, raw_path)
-    except AnalysisException:
-        return None
+    return read_if_written(spark, raw_path)
 
 
 def _append_dates(spark: SparkSession, lines: DataFrame, raw_path: str, dates: DataFrame) -> DataFrame:
@@ -172,15 +171,17 @@ def backfill_landed_range(
     spark: SparkSession,
     landed: DataFrame,
     raw_path: str,
+    store_root: str,
     first: str | None = None,
     last: str | None = None,
-    raise_on_stop: bool = True,
+    raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load every landed date in [first, last] oldest first, stopping at the first invalid date.
 
     The dates before the first invalid one are validated and appended in a
-    single distributed job, each with its own load time; the fact is rebuilt
-    once afterwards. Returns the appended rows.
+    single distributed job, each with its own load time. The fact is then rebuilt
+    and stored once, and published if it passes its checks. An invalid date or a
+    failed check raises once all this is done. Returns the appended rows.
     """
     session.configure(spark)
     lines = landed
@@ -194,8 +195,9 @@ def backfill_landed_range(
     if first_bad is not None:
         todo = todo.where(F.col("dt") < F.lit(first_bad))
     appended = _append_dates(spark, lines, raw_path, todo.select("dt"))
-    B.daily_prices(B.daily_ohlc(C.clean_ticks(R.read_raw(spark, raw_path)))).write.format("noop").mode("overwrite").save()
-    if first_bad is not None and raise_on_stop:
+    stopped = first_bad is not None
+    build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure and not stopped)
+    if stopped and raise_on_failure:
         raise BackfillStopped(first_bad, appended)
     return appended
 
@@ -221,32 +223,3 @@ def load_landed_to_raw(spark: SparkSession, landed: DataFrame, raw_path: str) ->
     status = stage(L.date_status(landed), "load-status")
     appended = _append_dates(spark, landed, raw_path, status.where("loadable").select("dt"))
     return appended, status.where(~F.col("loadable"))
-
-
-
-def incremental_fact_merge(spark: SparkSession, raw: DataFrame, store_path: str, cutoff=None) -> DataFrame:
-    """Build the fact as of ``cutoff``, then upsert only what rows loaded after it touch.
-
-    The stored fact is partitioned by trade date; the merge overwrites only the
-    date partitions that hold rewritten keys, so other dates are never
-    rewritten. Returns the merged fact with ``rewritten`` marking the rows the
-    merge inserted or replaced.
-    """
-    from tickbars.operators import history as H
-    from tickbars.schemas import FACT_COLUMNS
-
-    session.configure(spark)
-    cut = cutoff or H.median_load_time(raw)
-    H.fact_from_raw(H.loaded_by(raw, cut)).write.partitionBy("trade_date").parquet(store_path)
-    stored = spark.read.parquet(store_path).select(*FACT_COLUMNS)
-    rewritten = stage(H.rewritten_rows(raw, stored, cut), "merge-rows")
-    dates = rewritten.select("trade_date").distinct()
-    merged_parts = stage(H.merge_fact(stored.join(dates, "trade_date", "left_semi"), rewritten), "merge-parts")
-    (
-        merged_parts.drop("rewritten").select(*FACT_COLUMNS)
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date").parquet(store_path)
-    )
-    after = spark.read.parquet(store_path).select(*FACT_COLUMNS)
-    untouched = after.join(dates, "trade_date", "left_anti").withColumn("rewritten", F.lit(False))
-    return untouched.unionByName(merged_parts).select(*FACT_COLUMNS, "rewritten")

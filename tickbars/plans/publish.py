@@ -15,7 +15,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from tickbars.sources.tables import read_if_written
 
 
 class FactStore:
@@ -57,9 +58,8 @@ class FactStore:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def current_version(self) -> str | None:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except AnalysisException:
+        log = read_if_written(self.spark, self.log_path)
+        if log is None:
             return None
         row = log.orderBy(F.desc("published_at"), F.desc("version")).select("version").first()
         return row["version"] if row else None

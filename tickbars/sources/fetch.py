@@ -2,14 +2,14 @@
 
 The symbol list is split and stripped, then spread over ``concurrency``
 partitions; each task requests its symbols one after another, so at most
-``concurrency`` requests are in flight. Responses are kept exactly as received
-(status and body); deciding whether a run may land is left to the response
-checks, which see every attempt.
+``concurrency`` requests are in flight. Responses are stored exactly as received
+(status and body) before anything reads them, so however often they are used,
+the provider is asked once. Deciding whether a run may land is left to the
+response checks, which see every attempt.
 
 The transport is a parameter: ``transport(url, headers, params, timeout)``
 returns ``(http_status, body)`` and may raise on a timeout. The default one
-uses the standard library. The API key is read on the executor from the
-environment variable named by ``key_env``, never shipped in the plan.
+uses the standard library. Without an API key nothing is requested.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -31,22 +31,28 @@ from pyspark.sql import functions as F
 # instead of requiring the package to be installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RESPONSE_SCHEMA = "requested_symbol string, requested_at timestamp, http_status int, body string"
+ANSWER_SCHEMA = "response_id bigint, requested_symbol string, requested_at timestamp, http_status int, body string"
+RESPONSE_COLUMNS = ["response_id", "run_date", "attempt", "requested_symbol", "requested_at", "http_status", "body"]
+KEY_VARIABLE = "STOCK_API_KEY"
 TIMEOUT_SECONDS = 30
 INTERVAL = "1min"
 
 Transport = Callable[[str, dict, dict, float], tuple]
 
 
+class MissingApiKey(RuntimeError):
+    """No API key was given or found in the environment."""
+
+
 def split_symbols(symbol_list: str) -> list[str]:
     """The configured comma-separated list, each entry stripped; order and repeats kept."""
     return [s.strip() for s in symbol_list.split(",")]
 
 
-def build_request(base_url: str, symbol: str, api_key: str | None) -> tuple[str, dict, dict]:
+def build_request(base_url: str, symbol: str, api_key: str) -> tuple[str, dict, dict]:
     """URL, headers and query parameters of one symbol's tick request."""
-    url = f"{base_url.rstrip('/')}/stocks/{urllib.parse.quote(symbol)}/ticks"
-    headers = {"Authorization": f"Bearer {api_key}"} if api_key else {}
+    url = f"{base_url.rstrip('/')}/stocks/{urllib.parse.quote(symbol, safe='')}/ticks"
+    headers = {"Authorization": f"Bearer {api_key}"}
     return url, headers, {"interval": INTERVAL}
 
 
@@ -61,20 +67,19 @@ def http_transport(url: str, headers: dict, params: dict, timeout: float) -> tup
         return err.code, err.read().decode("utf-8", errors="replace")
 
 
-def _fetcher(base_url: str, key_env: str, transport: Transport, timeout: float):
+def _fetcher(base_url: str, api_key: str, transport: Transport, timeout: float):
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        api_key = os.environ.get(key_env)
         for batch in batches:
             out = []
-            for symbol in batch["requested_symbol"]:
+            for response_id, symbol in zip(batch["response_id"], batch["requested_symbol"]):
                 url, headers, params = build_request(base_url, symbol, api_key)
                 sent = datetime.now(timezone.utc).replace(tzinfo=None)
                 try:
                     status, body = transport(url, headers, params, timeout)
                 except (TimeoutError, OSError):
                     status, body = None, None
-                out.append((symbol, sent, status, body))
-            yield pd.DataFrame(out, columns=["requested_symbol", "requested_at", "http_status", "body"])
+                out.append((response_id, symbol, sent, status, body))
+            yield pd.DataFrame(out, columns=["response_id", "requested_symbol", "requested_at", "http_status", "body"])
 
     return fetch
 
@@ -83,13 +88,33 @@ def fetch_ticks(
     spark: SparkSession,
     symbols: DataFrame | str,
     base_url: str,
+    store: str,
+    run_date: date,
+    attempt: int = 1,
+    api_key: str | None = None,
     transport: Transport = http_transport,
     concurrency: int = 8,
-    key_env: str = "STOCK_API_KEY",
     timeout: float = TIMEOUT_SECONDS,
 ) -> DataFrame:
-    """One response row per requested symbol: (requested_symbol, requested_at, http_status, body)."""
+    """Request every symbol and store the responses below ``store``; returns the stored rows of this attempt.
+
+    An attempt that is stored already fails before any request. Without ``api_key``, the environment variable
+    STOCK_API_KEY must hold the key.
+    """
+    key = api_key or os.environ.get(KEY_VARIABLE)
+    if not key:
+        raise MissingApiKey(f"no API key given, and {KEY_VARIABLE} is not set")
     if isinstance(symbols, str):
         symbols = spark.createDataFrame([(s,) for s in split_symbols(symbols)], "requested_symbol string")
     spread = symbols.select(F.trim(F.col("requested_symbol")).alias("requested_symbol")).repartition(concurrency)
-    return spread.mapInPandas(_fetcher(base_url, key_env, transport, timeout), RESPONSE_SCHEMA)
+    place = F.monotonically_increasing_id()
+    numbered = spread.select(F.xxhash64(F.lit(run_date), F.lit(attempt), place).alias("response_id"), "requested_symbol")
+    answers = numbered.mapInPandas(_fetcher(base_url, key, transport, timeout), ANSWER_SCHEMA)
+    path = f"{store.rstrip('/')}/run_date={run_date.isoformat()}/attempt={attempt}"
+    answers.write.mode("errorifexists").parquet(path)
+    return read_responses(spark, store).where((F.col("run_date") == F.lit(run_date)) & (F.col("attempt") == attempt))
+
+
+def read_responses(spark: SparkSession, store: str) -> DataFrame:
+    """All stored responses, one row per request."""
+    return spark.read.parquet(store).select(*RESPONSE_COLUMNS)

@@ -134,11 +134,12 @@ def write_landing(records: DataFrame, zone_root: str, text_col: str = "record")
     Dynamic partition overwrite rewrites exactly the dates present in
     ``records``; every other date of the zone is left untouched. An empty
     input therefore changes nothing, so callers that must land something check
-    for emptiness first.
+    for emptiness first. Small dates get one file, large ones are split over
+    several tasks and files.
     """
     out = records.select(F.col(text_col).alias("value"), F.date_format(F.col("dt").cast("date"), "yyyy-MM-dd").alias("dt"))
     (
-        out.repartition("dt")
+        out.hint("rebalance", F.col("dt"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
