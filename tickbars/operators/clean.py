@@ -23,6 +23,7 @@ from tickbars.functions.symbols import normalize_symbol
 from tickbars.schemas import CLEAN_COLUMNS, PRICE_FIELDS, RAW_COLUMNS
 
 VALUE_FIELDS = PRICE_FIELDS + ["volume"]
+NON_FINITE = "non-finite price in a keyed raw row"
 
 
 def drop_null_keys(raw: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def fail_on_non_finite(df: DataFrame) -> DataFrame:
     bad = F.lit(False)
     for c in PRICE_FIELDS:
         bad = bad | F.coalesce(F.isnan(c) | (F.abs(F.col(c)) == F.lit(float("inf"))), F.lit(False))
-    guard = F.when(bad, F.raise_error(F.lit("non-finite price in a keyed raw row"))).otherwise(F.lit(True))
+    guard = F.when(bad, F.raise_error(F.lit(NON_FINITE))).otherwise(F.lit(True))
     return df.where(guard.cast("boolean"))
 
 

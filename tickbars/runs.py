@@ -220,6 +220,11 @@ def intraday_halts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.intraday_halts(_ticks(spark, tables_dir), 30)
 
 
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.max_drawdown(_bars(spark, tables_dir))
+
+
 # --- ingestion: responses and landing -------------------------------------------------
 
 def unnest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,6 +263,14 @@ def landed_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.landed_attempts(read_table(spark, tables_dir, "pilot_responses"))
 
 
+def trace_provider_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every record that the provider sent to the newer deployment."""
+    from tickbars.sources.tables import read_table
+    from tickbars.sources.trace import trace_records
+    session.configure(spark)
+    return trace_records(read_table(spark, tables_dir, "pilot_responses"))
+
+
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.sources.tables import read_landed_lines
     session.configure(spark)
@@ -321,6 +334,11 @@ def late_tick_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.late_tick_impact(_raw(spark, tables_dir))
 
 
+def bar_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators.versions import bar_version_history
+    return bar_version_history(_raw(spark, tables_dir))
+
+
 # --- sketches -------------------------------------------------------------------------------
 
 def approx_distinct_symbols_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:

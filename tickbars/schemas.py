@@ -24,6 +24,11 @@ BAR_COLUMNS = [
     "total_volume", "tick_count", "intraday_return_pct",
 ]
 FACT_COLUMNS = BAR_COLUMNS + ["close_price_7d_avg"]
+FACT_DDL = (
+    "symbol string, trade_date date, open_price decimal(38,9), high_price decimal(38,9), low_price decimal(38,9), "
+    "close_price decimal(38,9), total_volume bigint, tick_count bigint, intraday_return_pct decimal(38,9), "
+    "close_price_7d_avg decimal(38,9)"
+)
 
 # Exact prices: NUMERIC with nine decimal places.
 PRICE_TYPE = "decimal(38,9)"

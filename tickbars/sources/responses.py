@@ -49,12 +49,15 @@ def _record(element: Column) -> Column:
     return F.coalesce(restore_non_finite(element), F.lit("null"))
 
 
-def unnest_responses(responses: DataFrame) -> DataFrame:
-    """One row per element of the data array of each successful response, every field kept."""
+def unnest_responses(responses: DataFrame, *also: str) -> DataFrame:
+    """One row per element of the data array of each successful response, every field kept.
+
+    ``also`` names further columns of the responses to carry along.
+    """
     good = classify_responses(responses).where(F.col("ok") & F.col("data").isNotNull())
-    exploded = good.select("response_id", F.posexplode("data").alias("position", "element"))
+    exploded = good.select("response_id", *also, F.posexplode("data").alias("position", "element"))
     return exploded.select(
-        "response_id", F.col("position").cast("int"), _record(F.col("element")).alias("record")
+        "response_id", *also, F.col("position").cast("int"), _record(F.col("element")).alias("record")
     )
 
 
