@@ -151,3 +151,10 @@ def test_terms_that_reveal_an_entity(spark):
     clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert all("zorblax" not in clean[300 + i] and "[EMAIL]" in clean[300 + i] and "write" in clean[300 + i] for i in range(8))
     assert all(clean[i] == text for i, text in rows if i < 300 or i >= 400)
+
+
+def test_ties_are_counted_without_lists_of_documents(spark):
+    rows = [(i, "a@b.c", "name", i % 3) for i in range(9)]
+    ties = privacy.count_ties(spark.createDataFrame(rows, "doc_id long, entity string, term string, context long"))
+    assert [tuple(row) for row in ties.collect()] == [("a@b.c", "name", 3, 9)]
+    assert "collect_" not in ties._jdf.queryExecution().toString()

@@ -86,6 +86,12 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.flatten(F.array_compact(F.array(*kinds))))
 
 
+def count_ties(near: DataFrame) -> DataFrame:
+    """entity, term, contexts and both: in how many surroundings and how often they meet."""
+    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("met"))
+    return contexts.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("met").alias("both"))
+
+
 def revealing_terms(located: DataFrame) -> DataFrame:
     """Return doc_id, removed and generalised: the terms of each document that reveal one of its entities.
 
@@ -103,9 +109,7 @@ def revealing_terms(located: DataFrame) -> DataFrame:
     near = near.select("doc_id", "entity", context.alias("context"), F.explode(together).alias("term"))
     near = near.distinct().checkpoint()
 
-    contexts = near.groupBy("entity", "term", "context").agg(F.collect_set("doc_id").alias("docs"))
-    ties = contexts.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum(F.size("docs")).alias("both"))
-    ties = ties.where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
+    ties = count_ties(near).where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
     if ties.isEmpty():
         return near.limit(0).select("doc_id", F.array("term").alias("removed"), F.array("term").alias("generalised"))
     candidates = ties.select("term").distinct()
