@@ -154,7 +154,17 @@ def test_terms_that_reveal_an_entity(spark):
 
 
 def test_ties_are_counted_without_lists_of_documents(spark):
-    rows = [(i, "a@b.c", "name", i % 3) for i in range(9)]
-    ties = privacy.count_ties(spark.createDataFrame(rows, "doc_id long, entity string, term string, context long"))
+    rows = [(i, "a@b.c", "name", [i % 3] * privacy.SKETCH) for i in range(9)]
+    ties = privacy.count_ties(spark.createDataFrame(rows, "doc_id long, entity string, term string, context array<long>"))
     assert [tuple(row) for row in ties.collect()] == [("a@b.c", "name", 3, 9)]
     assert "collect_" not in ties._jdf.queryExecution().toString()
+
+
+def test_terms_are_removed_wherever_they_stand(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(7)
+    rows = [(i, words(rng, 30)) for i in range(300)] + [(300, f"ask zorblax {words(rng, 9)}")]
+    rows += [(400 + i, f"zorblax {words(rng, 60)} zed@mail.example") for i in range(12)]
+    clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorblax" in text for text in clean.values())
+    assert all(clean[i] == text for i, text in rows if i < 300)

@@ -1,7 +1,7 @@
 """Removal of personal data, and of terms that give it away.
 
 Patterns find addresses and numbers that name a person or a machine: the protected entities. Other words can reveal
-them as well: if a term hardly ever occurs without a certain entity nearby, reading the term is nearly as good as
+them as well: if a term hardly ever occurs in a text without a certain entity, reading the term is nearly as good as
 reading the entity. The corpus shows how strong that tie is: the pointwise mutual information of term and entity, as a
 share of the information that the entity itself carries. Terms above a first threshold are generalised to their kind,
 terms above a second one are removed.
@@ -27,10 +27,12 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]",
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = [*PATTERNS, "term"]
 TERM = r"[\p{L}\p{N}]{4,}+"
-#: Characters on either side of an entity whose terms are taken to be near it.
-NEAR = 80
-#: An entity and a term count as tied only if they meet in so many different surroundings.
+#: Hashes in the sketch of a text, by which near copies are told from different texts.
+SKETCH = 4
+#: An entity and a term count as tied only if they meet in so many different texts.
 MIN_CONTEXTS = 5
+#: Up to so many rows are sent to every executor.
+BROADCAST_ROWS = 500_000
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.85, 0.95
 
@@ -86,43 +88,55 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.flatten(F.array_compact(F.array(*kinds))))
 
 
+def _few(rows: DataFrame) -> DataFrame:
+    """The stored rows, sent to every executor if that is cheaper than dealing out what they are joined with."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _entity_names(entities: str) -> Column:
+    """The entities however they are written."""
+    plain = lambda span: F.when(span["kind"] < KINDS.index("card"), F.lower(span["match"])).otherwise(_digits(span["match"]))
+    return F.array_distinct(F.transform(entities, plain))
+
+
 def count_ties(near: DataFrame) -> DataFrame:
-    """entity, term, contexts and both: in how many surroundings and how often they meet."""
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("met"))
-    return contexts.groupBy("entity", "term").agg(F.count("*").alias("contexts"), F.sum("met").alias("both"))
+    """entity, term, contexts and both: in how many different texts, and in how many texts at all, they meet.
+
+    context: the sketch of the text. Texts that share a part of it count as one to that part.
+    """
+    different = sum((F.countDistinct(F.get("context", F.lit(i))) for i in range(SKETCH)), F.lit(0))
+    return near.groupBy("entity", "term").agg((different / SKETCH).alias("contexts"), F.count("*").alias("both"))
 
 
 def revealing_terms(located: DataFrame) -> DataFrame:
-    """Return doc_id, removed and generalised: the terms of each document that reveal one of its entities.
+    """Return doc_id, removed and generalised: the terms of each document that reveal an entity of any document.
 
-    located: doc_id, text and entities. A term is near an entity if it stands within 80 characters of it. What is near
-    in copies of a passage counts once, by the words next to the entity.
+    located: doc_id, text and entities. An entity and a term meet in every text that holds both, however far apart.
     """
-    entity = F.lower(F.regexp_replace("entity.match", r"[\x20().-]", ""))
-    around = located.where(F.size("entities") > 0).select("doc_id", "text", F.explode("entities").alias("entity"))
-    before = F.substring("text", F.greatest(F.col("entity.start") - NEAR, F.lit(0)) + 1, F.least("entity.start", F.lit(NEAR)))
-    after = F.substring("text", F.col("entity.end") + 1, F.lit(NEAR))
-    terms = lambda side: F.regexp_extract_all(F.lower(side), F.lit(TERM), F.lit(0))
-    near = around.select("doc_id", entity.alias("entity"), terms(before).alias("left"), terms(after).alias("right"))
-    context = F.xxhash64(F.try_element_at("left", F.lit(-1)), F.try_element_at("right", F.lit(1)))
-    together = F.array_distinct(F.concat("left", "right"))
-    near = near.select("doc_id", "entity", context.alias("context"), F.explode(together).alias("term"))
-    near = near.distinct().checkpoint()
-
-    ties = count_ties(near).where(F.col("contexts") >= MIN_CONTEXTS).checkpoint()
+    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    marked = located.where(F.size("entities") > 0).select("doc_id", _entity_names("entities").alias("names"), terms.alias("terms"))
+    sketch = [F.array_min(F.transform("terms", lambda term, i=i: F.xxhash64(F.lit(i), term))) for i in range(SKETCH)]
+    marked = marked.withColumn("context", F.array(*sketch)).checkpoint()
+    texts = located.agg(F.count("text")).first()[0]
+    information = F.log2(F.lit(texts) / F.col("with_entity"))
+    # More texts than this can't hold a term that reveals the entity.
+    most = F.col("with_entity") * F.pow(F.lit(2.0), (1 - GENERALISE) * information)
+
+    entities = marked.select("doc_id", "context", F.explode("names").alias("entity"))
+    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1").checkpoint()
+    words = marked.select("doc_id", F.explode("terms").alias("term"))
+    seen = words.groupBy("term").agg(F.count("*").alias("seen")).where("seen > 1")
+    near = entities.join(_few(with_entity), "entity").join(words.join(seen, "term"), "doc_id").where(F.col("seen") <= most)
+    ties = count_ties(near).where(F.col("contexts") >= MIN_CONTEXTS).join(with_entity, "entity").checkpoint()
     if ties.isEmpty():
-        return near.limit(0).select("doc_id", F.array("term").alias("removed"), F.array("term").alias("generalised"))
-    candidates = ties.select("term").distinct()
-    words = located.select(F.explode(F.array_distinct(terms("text"))).alias("term"))
-    with_term = words.groupBy("term").agg(F.count("*").alias("with_term")).join(candidates, "term")
-    with_entity = near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity"))
-    texts = located.agg(F.count("text").alias("texts"))
-    told = ties.join(with_term, "term").join(with_entity, "entity").join(F.broadcast(texts))
-    shared = F.log2(F.col("both") * F.col("texts") / (F.col("with_term") * F.col("with_entity")))
-    told = told.withColumn("disclosed", F.try_divide(shared, F.log2(F.col("texts") / F.col("with_entity"))))
-    told = told.where(F.col("disclosed") >= GENERALISE).select("entity", "term", "disclosed")
-    by_doc = near.join(told, ["entity", "term"]).groupBy("doc_id")
-    return by_doc.agg(
+        return marked.limit(0).select("doc_id", F.col("terms").alias("removed"), F.col("terms").alias("generalised"))
+
+    candidates = ties.select("term").distinct().checkpoint()
+    found = located.select("doc_id", F.explode(terms).alias("term")).join(_few(candidates), "term").checkpoint()
+    told = ties.join(found.groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    shared = F.log2(F.col("both") * F.lit(texts) / (F.col("with_term") * F.col("with_entity")))
+    told = told.groupBy("term").agg(F.max(F.try_divide(shared, information)).alias("disclosed"))
+    return found.join(told.where(F.col("disclosed") >= GENERALISE), "term").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("disclosed") >= REMOVE, F.col("term"))).alias("removed"),
         F.collect_set(F.when(F.col("disclosed") < REMOVE, F.col("term"))).alias("generalised"),
     )
@@ -131,20 +145,20 @@ def revealing_terms(located: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add entities and terms, arrays of spans, and removed, the terms to leave out altogether, to each document.
 
-    A null text has no spans. Both arrays are in order; a term may lie inside an entity, but entities stay whole.
+    A null text has no spans. Both arrays are in order; terms inside an entity are not listed, as they go with it.
     """
     located = docs.withColumn("entities", entity_spans(F.coalesce("text", F.lit(""))))
-    told = revealing_terms(located.select("doc_id", "text", "entities"))
+    told = revealing_terms(located.select("doc_id", "text", "entities")).checkpoint()
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
-    # Only texts with an entity can have such terms; all others stay out of the join.
-    joined = located.where(F.size("entities") > 0).join(told, "doc_id", "left")
+    joined = located.join(_few(told), "doc_id", "left")
     listed = F.concat("removed", "generalised")
-    terms = F.filter(_matches(F.col("text"), TERM, "term"), lambda span: F.array_contains(listed, F.lower(span["match"])))
-    terms = F.coalesce(F.when(F.size(listed) > 0, terms), none).alias("terms")
-    others = docs.where(F.size(entity_spans(F.coalesce("text", F.lit("")))) == 0)
-    return joined.select(*docs.columns, "entities", terms, "removed").union(
-        others.select("*", none, none, F.lit(None).cast("array<string>"))
+    inside = lambda span: F.exists("entities", lambda e: (e["start"] <= span["start"]) & (span["end"] <= e["end"]))
+    terms = F.filter(
+        _matches(F.col("text"), TERM, "term"),
+        lambda span: F.array_contains(listed, F.lower(span["match"])) & ~inside(span),
     )
+    terms = F.coalesce(F.when(F.size(listed) > 0, terms), none).alias("terms")
+    return joined.select(*docs.columns, "entities", terms, "removed")
 
 
 def span_list(spans: Column) -> Column:
