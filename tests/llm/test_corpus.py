@@ -168,3 +168,17 @@ def test_terms_are_removed_wherever_they_stand(spark):
     clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert not any("zorblax" in text for text in clean.values())
     assert all(clean[i] == text for i, text in rows if i < 300)
+
+
+def test_terms_that_reveal_a_rare_entity(spark):
+    # Names and addresses are made up for the test.
+    rng = random.Random(6)
+    rows = [(i, words(rng, 30)) for i in range(400)]
+    rows += [(400 + i, f"zorblax {words(rng, 60)} zed@mail.example") for i in range(4)] + [(404, f"ask zorblax {words(rng, 9)}")]
+    rows += [(500 + i, f"quimbly {words(rng, 60)} {name}@quim.example") for i, name in enumerate("abcd")]
+    copy = words(rng, 60)
+    rows += [(600 + i, f"{copy} copied@copy.example") for i in range(4)]
+    clean = {row.doc_id: row.text for row in privacy.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any("zorblax" in text or "quimbly" in text for text in clean.values())
+    assert all(clean[i] == text for i, text in rows if i < 400)
+    assert all(clean[600 + i] == f"{copy} [EMAIL]" for i in range(4))

@@ -29,8 +29,8 @@ KINDS = [*PATTERNS, "term"]
 TERM = r"[\p{L}\p{N}]{4,}+"
 #: Hashes in the sketch of a text, by which near copies are told from different texts.
 SKETCH = 4
-#: An entity and a term count as tied only if they meet in so many different texts.
-MIN_CONTEXTS = 5
+#: Bits of surprise that count half as evidence.
+DOUBT = 2.0
 #: Up to so many rows are sent to every executor.
 BROADCAST_ROWS = 500_000
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
@@ -58,7 +58,7 @@ VALID = {
 }
 
 
-def _matches(text: Column, pattern: str, kind: str) -> Column:
+def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
     """All matches in a text as structs of start, kind, end and match.
 
     The gaps between the matches give their places, as Spark has no function for them.
@@ -94,9 +94,11 @@ def _few(rows: DataFrame) -> DataFrame:
 
 
 def _entity_names(entities: str) -> Column:
-    """The entities however they are written."""
+    """The entities however they are written, and the domains of the addresses among them."""
     plain = lambda span: F.when(span["kind"] < KINDS.index("card"), F.lower(span["match"])).otherwise(_digits(span["match"]))
-    return F.array_distinct(F.transform(entities, plain))
+    addresses = F.filter(entities, lambda span: span["kind"] == KINDS.index("email"))
+    domains = F.transform(addresses, lambda span: F.lower(F.regexp_extract(span["match"], "@.*", 0)))
+    return F.array_distinct(F.concat(F.transform(entities, plain), domains))
 
 
 def count_ties(near: DataFrame) -> DataFrame:
@@ -111,7 +113,10 @@ def count_ties(near: DataFrame) -> DataFrame:
 def revealing_terms(located: DataFrame) -> DataFrame:
     """Return doc_id, removed and generalised: the terms of each document that reveal an entity of any document.
 
-    located: doc_id, text and entities. An entity and a term meet in every text that holds both, however far apart.
+    located: doc_id, text and entities. An entity and a term meet in every text that holds both, however far apart. A
+    tie is as strong as its share of the entity's information, but no stronger than its evidence: how unlikely
+    it is that so many different texts hold both by chance. An entity of a single text has no evidence of its own, but
+    the domain of an address may have some.
     """
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     marked = located.where(F.size("entities") > 0).select("doc_id", _entity_names("entities").alias("names"), terms.alias("terms"))
@@ -127,7 +132,9 @@ def revealing_terms(located: DataFrame) -> DataFrame:
     words = marked.select("doc_id", F.explode("terms").alias("term"))
     seen = words.groupBy("term").agg(F.count("*").alias("seen")).where("seen > 1")
     near = entities.join(_few(with_entity), "entity").join(words.join(seen, "term"), "doc_id").where(F.col("seen") <= most)
-    ties = count_ties(near).where(F.col("contexts") >= MIN_CONTEXTS).join(with_entity, "entity").checkpoint()
+    surprise = (F.col("contexts") - 1) * information
+    ties = count_ties(near).join(with_entity, "entity").withColumn("evidence", surprise / (surprise + DOUBT))
+    ties = ties.where(F.col("evidence") >= GENERALISE).checkpoint()
     if ties.isEmpty():
         return marked.limit(0).select("doc_id", F.col("terms").alias("removed"), F.col("terms").alias("generalised"))
 
@@ -135,7 +142,7 @@ def revealing_terms(located: DataFrame) -> DataFrame:
     found = located.select("doc_id", F.explode(terms).alias("term")).join(_few(candidates), "term").checkpoint()
     told = ties.join(found.groupBy("term").agg(F.count("*").alias("with_term")), "term")
     shared = F.log2(F.col("both") * F.lit(texts) / (F.col("with_term") * F.col("with_entity")))
-    told = told.groupBy("term").agg(F.max(F.try_divide(shared, information)).alias("disclosed"))
+    told = told.groupBy("term").agg(F.max(F.least(F.try_divide(shared, information), "evidence")).alias("disclosed"))
     return found.join(told.where(F.col("disclosed") >= GENERALISE), "term").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("disclosed") >= REMOVE, F.col("term"))).alias("removed"),
         F.collect_set(F.when(F.col("disclosed") < REMOVE, F.col("term"))).alias("generalised"),
@@ -153,10 +160,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     joined = located.join(_few(told), "doc_id", "left")
     listed = F.concat("removed", "generalised")
     inside = lambda span: F.exists("entities", lambda e: (e["start"] <= span["start"]) & (span["end"] <= e["end"]))
-    terms = F.filter(
-        _matches(F.col("text"), TERM, "term"),
-        lambda span: F.array_contains(listed, F.lower(span["match"])) & ~inside(span),
-    )
+    # Only the listed terms are located, as a long text has many others.
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(listed, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    terms = F.filter(_matches(F.col("text"), pattern, "term"), lambda span: ~inside(span))
     terms = F.coalesce(F.when(F.size(listed) > 0, terms), none).alias("terms")
     return joined.select(*docs.columns, "entities", terms, "removed")
 
