@@ -97,7 +97,7 @@ def page_lines(html: str) -> list[Line]:
         inside = any(opened in ("article", "main") for opened, _, _ in stack)
         hidden = hidden or name in ASIDE or name == "header" and not inside
         hidden = hidden or name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(attributes))
-        if name in CONTAINERS and not (inside and name in ("section", "div")):
+        if name in CONTAINERS and not (inside and name in ("section", "div", "td")):
             containers += 1
             container = containers
         stack.append((name, hidden, container))
