@@ -84,6 +84,8 @@ PAGES = {
     f"<div><a>Home</a> <a>News</a></div><div>{ARTICLE}</div><div><a>About</a></div><script>var t='</p>';</script>": EXPECTED,
     f"<article>{ARTICLE}<aside>Advert</aside><form>Sign <input> up</form><!-- <p>no</p> --></article>": EXPECTED,
     f"<article>{ARTICLE}<table><tr><th>Year<td>1999<tr><th>Town<td>Ulm</table></article>": [*EXPECTED, "Year", "1999", "Town", "Ulm"],
+    f"<div class='content has-sidebar'><article>{ARTICLE}</article><div class='sidebar'>Other text</div></div>": EXPECTED,
+    f"<div class='elementor-widget widget'><div>{ARTICLE}</div></div><div class='footer'>Other text</div>": EXPECTED,
     "only text, no markup": ["only text, no markup"],
     "<p>a&nbsp;\n b<br>c<b>d</b></p": ["a b cd"],
     "": [],

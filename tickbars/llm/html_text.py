@@ -58,11 +58,37 @@ class Line(NamedTuple):
 
 
 def page_lines(html: str) -> list[Line]:
-    """The blocks of text outside elements that are known to be no article."""
+    """The blocks of text outside elements that are known to be no article.
+
+    An element that only its class, id or role calls something else stays if it holds the fullest article or main
+    element or, on a page without these, most of the text.
+    """
+    named: dict[int, list[int]] = {}  # place of an element with such a name: places of those around it, and its own
+    sizes: dict[tuple[int, int], int] = {}  # innermost such element, innermost article: text length
+    lines = _lines(html, frozenset(), named, sizes)
+    articles: dict[int, int] = {}
+    for (_, article), size in sizes.items():
+        articles[article] = articles.get(article, 0) + size
+    fullest = max((a for a in articles if a), key=articles.__getitem__, default=0)
+    total, held = sum(sizes.values()), dict.fromkeys(named, 0)
+    shown: set[int] = set()
+    for (inner, article), size in sizes.items():
+        for place in named.get(inner, ()):
+            held[place] += size
+            if fullest and article == fullest:
+                shown.add(place)
+    if not fullest:
+        shown = {place for place, size in held.items() if 2 * size > total}
+    return _lines(html, frozenset(shown), {}, {}) if shown else lines
+
+
+def _lines(html: str, shown: frozenset[int], named: dict[int, list[int]], sizes: dict[tuple[int, int], int]) -> list[Line]:
+    """The lines of page_lines if the elements at the places shown stay; fills named and sizes."""
     lines: list[Line] = []
     pieces: list[str] = []
     linked = 0
     stack: list[tuple[str, bool, int]] = [("", False, 0)]  # name, whether its text is left out, container
+    within = [(0, 0, False)]  # for each of the stack: innermost named element and article, whether it is surely no article
     containers = at = 0
 
     def end_line() -> None:
@@ -74,6 +100,8 @@ def page_lines(html: str) -> list[Line]:
 
     for found in MARKUP.finditer(html):
         _add(pieces, stack, html[at : found.start()])
+        if not within[-1][2] and (size := len(html[at : found.start()].strip())):
+            sizes[within[-1][:2]] = sizes.get(within[-1][:2], 0) + size
         if stack[-1][0] == "a":
             linked += found.start() - at
         at = found.end()
@@ -89,14 +117,24 @@ def page_lines(html: str) -> list[Line]:
             continue
         if closing:
             if (depth := next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)) > 0:
-                del stack[depth:]
+                del stack[depth:], within[depth:]
             continue
         if name in SIBLINGS and stack[-1][0] == name:
             stack.pop()
+            within.pop()
         _, hidden, container = stack[-1]
         inside = any(opened in ("article", "main") for opened, _, _ in stack)
-        hidden = hidden or name in ASIDE or name == "header" and not inside
-        hidden = hidden or name not in ("html", "body", "article", "main") and bool(ASIDE_NAMES.search(attributes))
+        element, article, never = within[-1]
+        other = name in ASIDE or name == "header" and not inside
+        called = bool(ASIDE_NAMES.search(attributes))
+        if called and name not in ("html", "body", "article", "main"):
+            named[found.start()] = [*named.get(element, ()), found.start()]
+            element = found.start()
+            other = other or element not in shown
+        elif name in ("article", "main") and not called:
+            article = found.start() + 1
+        within.append((element, article, never or name in ASIDE or name == "header" and not inside))
+        hidden = hidden or other
         if name in CONTAINERS and not (inside and name in ("section", "div", "td")):
             containers += 1
             container = containers
