@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import bpe, embeddings, html_text, jaccard, language, mixing, privacy, quality, shards, token_counts
+from tickbars.llm import bpe, credentials, embeddings, html_text, importance, jaccard, language, manifest, mixing, privacy
+from tickbars.llm import quality, shards, token_counts
 from tickbars.session import checkpoint_root
 from tickbars.sources.tables import read_table
 
@@ -78,3 +79,33 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every vector with those at a cosine of 0.9 or more, and the components that they form."""
     return embeddings.link_vectors(_read(spark, tables_dir, "embeddings"))
+
+
+def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and list the credentials of every document; a document is a repository, and its source the owner."""
+    found = credentials.find_credentials(_read(spark, tables_dir, "documents"))
+    base = F.filter("secrets", lambda span: span["kind"] < credentials.KINDS.index("value"))
+    number = lambda kind: F.size(F.filter("secrets", lambda span: span["kind"] == credentials.KINDS.index(kind)))
+    return found.select(
+        "doc_id",
+        *(number(kind).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS[:-1]),
+        F.sha2(credentials.span_list(base), 256).alias("base_sha256"),
+        credentials.span_list(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda span: span["live"])).cast("long").alias("n_live"),
+    )
+
+
+def resample_to_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents of 20 words or more, those like the benchmark's texts first."""
+    docs, target = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark")
+    return importance.resample(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def prove_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document, and show that the proof fails where a seventh of them were tampered with."""
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, 1).otherwise(0)
+    fields = [F.col(name) + changed if name == "n_chars" else F.col(name) for name in manifest.FIELDS]
+    proven = manifest.prove_rows(_read(spark, tables_dir, "documents"), F.when(changed == 1, manifest.leaf_digest(fields)))
+    folded = manifest.fold(F.coalesce("tampered", "leaf"), F.col("steps"))
+    proven = proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("steps")).alias("proof_sha256"), folded.alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))
