@@ -56,4 +56,4 @@ def test_load_times_are_utc_whatever_the_local_zone(spark, tokyo):
     raw = raw_frame(spark, [("A", "2025-01-02 10:00", 1, 1, 1, c, 1, at, "f") for c, at in enumerate(loads)])
     assert H.daily_prices_as_of(raw, _instant("2025-07-01 00:00:00")).first().close_price == dec("0")
     assert H.median_load_time(raw) == datetime(2025, 7, 1, 6, tzinfo=timezone.utc)
-    assert R.next_load_time(raw) == datetime(2099, 1, 1, 0, 0, 1, tzinfo=timezone.utc)
+    assert R.next_load_time(R.latest_load_time(raw)) == datetime(2099, 1, 1, 0, 0, 1, tzinfo=timezone.utc)

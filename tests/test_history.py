@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from tests.oracle import normalized
 from tickbars.operators import history as H
 from tickbars.plans.merged_fact import MergedFact
+from tickbars.sources.raw_table import RawTable
 from tickbars.sources.tables import read_raw_ticks
 
 
@@ -32,11 +35,14 @@ def test_diff_matches_changed_keys(spark, sf_small):
 
 
 def test_incremental_merge_equals_full_rebuild(spark, sf_small, tmp_path):
-    raw = read_raw_ticks(spark, sf_small)
-    fact, cutoff = MergedFact(spark, str(tmp_path / "fact")), H.median_load_time(raw)
-    fact.add(H.daily_prices_as_of(raw, cutoff), cutoff)
+    given = read_raw_ticks(spark, sf_small)
+    raw, fact = RawTable(spark, str(tmp_path / "raw")), MergedFact(spark, str(tmp_path / "fact"))
+    early = F.coalesce(F.col("_ingested_at") <= F.lit(H.median_load_time(given)), F.lit(True))
+    raw.append(given.where(early))
+    fact.merge(raw)
+    raw.append(given.where(~early))
     merged = fact.merge(raw)
     assert merged.columns[-1] == "rewritten"
-    assert _rows(merged.drop("rewritten")) == _rows(H.fact_from_raw(raw))
+    assert _rows(merged.drop("rewritten")) == _rows(H.fact_from_raw(given))
     assert merged.where("rewritten").count() > 0
     assert merged.where("not rewritten").count() > 0

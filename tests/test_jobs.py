@@ -32,7 +32,7 @@ def line(sym, ts, close, volume=10):
 def raw_path(spark, tmp_path):
     path = str(tmp_path / "raw")
     seed = raw_frame(spark, [("AAA", "2025-01-02 14:30", 1, 2, 1, 2, 5, "2025-01-03 06:00", SRC)])
-    seed.write.parquet(path)
+    R.RawTable(spark, path).append(seed)
     return path
 
 

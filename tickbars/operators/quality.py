@@ -149,6 +149,49 @@ def quality_gate(ticks: DataFrame, fact: DataFrame) -> DataFrame:
     return report.select(F.col("check_id").cast("int"), "model", "failures", _status(F.col("failures")).alias("status"))
 
 
+def violations_by_date(ticks: DataFrame, bars: DataFrame) -> DataFrame:
+    """What the gate counts, split by trade date: (trade_date, check_id, failures), zeros included.
+
+    Every check looks at single rows or at keys that hold the date, so the counts of all dates add up to those of the
+    whole tables. ``bars`` needs no means, as no check looks at them.
+    """
+    tick_keys = ticks.groupBy("symbol", "tick_at").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("close_price").isNull()).alias("no_close"),
+        F.count_if(~(F.col("close_price") > 0)).alias("not_positive"),
+    )
+    bar_keys = bars.groupBy("symbol", "trade_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("close_price").isNull()).alias("no_close"),
+        F.count_if(F.col("high_price").isNull()).alias("no_high"),
+        F.count_if(~(F.col("high_price") >= F.col("low_price"))).alias("inverted"),
+    )
+    rows_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
+    repeated = F.count_if(F.col("n") > 1)
+    no_symbol = rows_where(F.col("symbol").isNull())
+    of_ticks = [no_symbol, rows_where(F.col("tick_at").isNull()), F.sum("no_close"), F.sum("not_positive"), repeated]
+    of_bars = [
+        no_symbol, rows_where(F.col("trade_date").isNull()), F.sum("no_close"), F.sum("no_high"), repeated, F.sum("inverted"),
+    ]
+
+    def by_date(keys: DataFrame, date: Column, first_id: int, counts: list[Column]) -> DataFrame:
+        counted = [F.struct(F.lit(first_id + i).alias("check_id"), n.alias("failures")) for i, n in enumerate(counts)]
+        per_date = keys.groupBy(date.alias("trade_date")).agg(F.array(*counted).alias("counts"))
+        return per_date.select("trade_date", F.inline("counts"))
+
+    return by_date(tick_keys, F.to_date("tick_at"), 1, of_ticks).unionByName(
+        by_date(bar_keys, F.col("trade_date"), 6, of_bars)
+    )
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The eleven-check report from counts by date."""
+    checks = counts.sparkSession.createDataFrame([(i, model) for i, model, _ in GATE_CHECKS], "check_id int, model string")
+    totals = checks.join(counts.groupBy("check_id").agg(F.sum("failures").alias("n")), "check_id", "left")
+    failures = F.coalesce("n", F.lit(0)).cast("long")
+    return totals.select("check_id", "model", failures.alias("failures"), _status(failures).alias("status"))
+
+
 def enforce(report: DataFrame) -> list:
     """Collect the (bounded) report and raise QualityGateError if any check failed."""
     rows = report.collect()

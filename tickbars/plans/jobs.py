@@ -23,7 +23,6 @@ from tickbars.plans.publish import FactStore
 from tickbars.sources import landing as L
 from tickbars.sources import raw_table as R
 from tickbars.sources import responses as S
-from tickbars.sources.tables import read_if_written
 
 
 class NothingToLand(RuntimeError):
@@ -101,19 +100,19 @@ def land_run_date(responses: DataFrame, zone_root: str, run_date: date) -> DataF
     return records
 
 
-def load_one_date(spark: SparkSession, lines: DataFrame, raw_path: str, raw: DataFrame | None, dt: str) -> DataFrame:
-    """Validate one landed date as a whole and append it with a fresh load time; fail if any line is invalid."""
+def load_one_date(lines: DataFrame, raw: R.RawTable, dt: str) -> int:
+    """Validate one landed date as a whole and append it with a fresh load time; fail if any line is invalid.
+
+    Returns the number of rows loaded.
+    """
     day = lines.where(F.col("dt") == F.lit(dt))
     status = L.date_status(day).collect()
     if not status:
         raise InvalidLandedDate(f"landed date {dt} has no lines")
     if not status[0]["loadable"]:
         raise InvalidLandedDate(f"landed date {dt} has {status[0]['invalid_lines']} invalid lines")
-    load_time = R.next_load_time(raw)
-    rows, _ = R.load_landed(day, load_time)
-    staged = stage(rows, f"load-{dt}")
-    R.append_raw(staged, raw_path)
-    return staged
+    rows, _ = R.load_landed(day, R.next_load_time(raw.newest_load_time()))
+    return raw.append(rows)
 
 
 def latest_run_date(responses: DataFrame) -> date:
@@ -140,8 +139,9 @@ def run_daily(
     land_run_date(responses, zone_root, day)
     dt = day.isoformat()
     zone = L.read_landing_zone(spark, zone_root).where(F.col("dt") == F.lit(dt))
-    load_one_date(spark, zone, raw_path, existing_raw(spark, raw_path), dt)
-    return build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure)
+    raw = R.RawTable(spark, raw_path)
+    load_one_date(zone, raw, dt)
+    return build_and_publish_fact(spark, raw.read(), store_root, raise_on_failure)
 
 
 def replay_day(
@@ -149,21 +149,17 @@ def replay_day(
 ) -> BuildResult:
     """Reload one landed date without calling the provider, then rebuild, check and publish the fact."""
     session.configure(spark)
-    load_one_date(spark, landed, raw_path, existing_raw(spark, raw_path), dt)
-    return build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure)
-
-
-def existing_raw(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    """The raw table at ``raw_path``, or None when it does not exist yet."""
-    return read_if_written(spark, raw_path)
+    raw = R.RawTable(spark, raw_path)
+    load_one_date(landed, raw, dt)
+    return build_and_publish_fact(spark, raw.read(), store_root, raise_on_failure)
 
 
 def _append_dates(spark: SparkSession, lines: DataFrame, raw_path: str, dates: DataFrame) -> DataFrame:
     """Append the lines of ``dates`` (one row per dt) with load times increasing with the date."""
-    first_load = R.next_load_time(existing_raw(spark, raw_path))
-    stamps = R.stamp_dates(dates, first_load)
+    raw = R.RawTable(spark, raw_path)
+    stamps = R.stamp_dates(dates, R.next_load_time(raw.newest_load_time()))
     rows = stage(R.loadable_rows(lines.join(F.broadcast(dates), "dt", "left_semi"), stamps), "append")
-    R.append_raw(rows, raw_path)
+    raw.append(rows)
     return rows
 
 

@@ -1,8 +1,9 @@
-"""A stored daily fact that later loads are merged into.
+"""A stored daily fact, with the counts of its checks, that later loads are merged into.
 
 A merge appends only the rows that it inserts or replaces, with the load time up to which it has taken raw rows in. The
-newest row of a key counts, so no stored file is ever written again. A log names the merges that are complete: rows of
-one that broke off are not read, and the next merge writes them again.
+newest row of a key counts, so no stored file is ever written again. The checks are counted for each trade date: a merge
+counts again only the dates that it touched, and the gate adds up what is stored. A log names the merges that are complete:
+what one that broke off has left is not read, and the next merge writes it again.
 """
 
 from __future__ import annotations
@@ -14,44 +15,67 @@ from pyspark.sql import functions as F
 
 from tickbars import session
 from tickbars.operators import history as H
-from tickbars.schemas import FACT_COLUMNS
-from tickbars.sources.raw_table import latest_load_time
+from tickbars.operators.bars import daily_ohlc, daily_prices
+from tickbars.operators.clean import clean_ticks
+from tickbars.operators.quality import report_from_counts, violations_by_date
+from tickbars.schemas import FACT_COLUMNS, FACT_DDL
+from tickbars.sources.raw_table import RawTable
 from tickbars.sources.tables import read_if_written
 
 
 class MergedFact:
-    """The fact below ``root``: its rows in ``rows``, one line per complete merge in ``merges``."""
+    """The fact below ``root``: its rows in ``rows``, violations by date in ``checks``, complete merges in ``merges``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.configure(spark)
-        self.rows_path, self.log_path = f"{root.rstrip('/')}/rows", f"{root.rstrip('/')}/merges"
+        root = root.rstrip("/")
+        self.rows_path, self.checks_path, self.log_path = f"{root}/rows", f"{root}/checks", f"{root}/merges"
 
     def merged_to(self) -> datetime | None:
-        """The load time up to which raw rows are merged, or None before the first write."""
+        """The load time up to which raw rows are merged, or None before the first merge."""
         log = read_if_written(self.spark, self.log_path)
         return None if log is None else log.agg(F.max("merged_to")).first()[0].astimezone(timezone.utc)
 
-    def add(self, rows: DataFrame, merged_to: datetime) -> None:
-        """Insert or replace fact rows by key; the first call stores the fact to start from."""
-        time = F.lit(merged_to).cast("timestamp").alias("merged_to")
-        rows.select(*FACT_COLUMNS, time).write.mode("append").parquet(self.rows_path)
-        self.spark.range(1).select(time).write.mode("append").parquet(self.log_path)
-
     def read(self) -> DataFrame:
         """The fact, and in ``merged_to`` the merge that wrote each row last."""
-        complete = F.col("merged_to") <= F.lit(self.merged_to()).cast("timestamp")
-        values = [c for c in FACT_COLUMNS if c not in H.FACT_KEY]
-        stored = self.spark.read.parquet(self.rows_path).where(complete)
-        newest = stored.groupBy(*H.FACT_KEY).agg(F.max(F.struct("merged_to", *values)).alias("row"))
-        return newest.select(*H.FACT_KEY, "row.*").select(*FACT_COLUMNS, "merged_to")
+        if self.merged_to() is None:
+            return self.spark.createDataFrame([], f"{FACT_DDL}, merged_to timestamp")
+        return self._newest(self.rows_path, H.FACT_KEY).select(*FACT_COLUMNS, "merged_to")
+
+    def gate(self) -> DataFrame:
+        """The report of all checks over the whole fact and its clean ticks, from the stored counts."""
+        return report_from_counts(self._newest(self.checks_path, ["trade_date", "check_id"]))
 
-    def merge(self, raw: DataFrame) -> DataFrame:
-        """Take in all raw rows loaded since the last merge; ``rewritten`` marks the rows that this one wrote.
+    def merge(self, raw: RawTable) -> DataFrame:
+        """Take in all loads since the last merge; ``rewritten`` marks the rows that this one wrote.
 
-        Only the bars of those rows are rebuilt, and the means of the six days after each.
+        Only the bars of those loads are rebuilt, and the means of the six days after each. Of the raw table, only loads
+        that hold rows of their trade dates are read; the first merge reads all.
         """
-        since, newest = self.merged_to(), latest_load_time(raw)
-        if newest is not None and newest > since:
-            self.add(H.rewritten_rows(H.loaded_by(raw, newest), self.read(), since), newest)
-        rewritten = F.col("merged_to") > F.lit(since).cast("timestamp")
+        since, newest = self.merged_to(), raw.newest_load_time()
+        if since is None and raw.last_load():
+            self._add(raw.read(), None, newest or H.EPOCH)
+        elif since is not None and newest is not None and newest > since:
+            self._add(raw.read_touched_since(since), since, newest)
+        rewritten = F.lit(True) if since is None else F.col("merged_to") > F.lit(since).cast("timestamp")
         return self.read().select(*FACT_COLUMNS, rewritten.alias("rewritten"))
+
+    def _add(self, raw: DataFrame, since: datetime | None, merged_to: datetime) -> None:
+        time = F.lit(merged_to).cast("timestamp").alias("merged_to")
+        with session.staged(clean_ticks(raw), "merged-ticks") as ticks:
+            bars = daily_ohlc(ticks)
+            if since is None:
+                fact = daily_prices(bars)
+            else:
+                touched = H.touched_bars(raw, since)
+                fact = H.splice_bars(self.read(), bars.join(touched, H.FACT_KEY, "left_semi"), touched)
+            fact.select(*FACT_COLUMNS, time).write.mode("append").parquet(self.rows_path)
+            violations_by_date(ticks, bars).select("*", time).write.mode("append").parquet(self.checks_path)
+        self.spark.range(1).select(time).write.mode("append").parquet(self.log_path)
+
+    def _newest(self, path: str, key: list[str]) -> DataFrame:
+        """The newest row of each key among those of complete merges."""
+        stored = self.spark.read.parquet(path).where(F.col("merged_to") <= F.lit(self.merged_to()).cast("timestamp"))
+        values = [name for name in stored.columns if name not in [*key, "merged_to"]]
+        newest = stored.groupBy(*key).agg(F.max(F.struct("merged_to", *values)).alias("row"))
+        return newest.select(*key, "row.*")
