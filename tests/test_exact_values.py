@@ -57,3 +57,11 @@ def test_load_times_are_utc_whatever_the_local_zone(spark, tokyo):
     assert H.daily_prices_as_of(raw, _instant("2025-07-01 00:00:00")).first().close_price == dec("0")
     assert H.median_load_time(raw) == datetime(2025, 7, 1, 6, tzinfo=timezone.utc)
     assert R.next_load_time(R.latest_load_time(raw)) == datetime(2099, 1, 1, 0, 0, 1, tzinfo=timezone.utc)
+
+
+def test_a_pause_just_over_the_limit_is_a_halt(spark):
+    """30 minutes and 0.8 seconds, with whole seconds 30 minutes apart."""
+    ticks = spark.sql("""SELECT 'A' AS symbol, explode(array(
+        timestamp'2025-01-02 10:00:00.1', timestamp'2025-01-02 10:30:00.9', timestamp'2025-01-02 11:00:00.9')) AS tick_at""")
+    [halt] = A.intraday_halts(ticks).collect()
+    assert (halt.halt_start.second, halt.halt_start.microsecond, halt.minutes) == (0, 100_000, 30)

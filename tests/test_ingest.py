@@ -161,3 +161,9 @@ def test_landing_replaces_only_written_dates(spark, tmp_path):
     L.write_landing(second, zone)
     got = sorted((r.dt, r.line) for r in L.read_landing_zone(spark, zone).collect())
     assert got == [("2025-01-02", '{"a": 1}'), ("2025-01-03", '{"a": 3}')]
+
+
+@pytest.mark.parametrize("more", [',"x":{"symbol":"B"}', '}],"y":[{', ',"object":{}', '{}'])
+def test_a_line_of_two_records_is_rejected(spark, more):
+    lines = spark.createDataFrame([('{"symbol":"A"}' + more,), ('{"symbol":"A"}',)], "line string")
+    assert [r.reason for r in L.validate_lines(lines).collect()] == ["unparsable", None]

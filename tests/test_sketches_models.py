@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -140,3 +141,10 @@ def test_blocked_correlation_matches_brute_force(spark):
         assert got[key][0] == n and (c is None) == (got[key][1] is None)
         if c is not None:
             assert abs(got[key][1] - c) < 1e-9
+
+
+def test_a_close_too_old_to_weigh_anything_leaves_no_trend(spark):
+    rows = [("A", date(1970, 1, 1), Decimal(5)), ("A", date(2025, 1, 2), Decimal(7))]
+    bars = spark.createDataFrame(rows, "symbol string, trade_date date, close_price decimal(38,9)")
+    [row] = M.forecast_next_close(bars).collect()
+    assert (row.slope_per_day, row.forecast_close, row.n_bars) == (0.0, 7.0, 2)

@@ -111,3 +111,22 @@ def test_stream_sliding_volume_equals_batch(spark, tmp_path, arrivals):
     )
     query.awaitTermination()
     assert _rows(spark.table("sliding_volume_test")) == _rows(sliding_volume(ticks))
+
+
+def test_a_correction_right_after_a_large_batch_wins(spark, tmp_path):
+    """The files of the first batch have load times ahead of the clock."""
+    zone, raw, rejected, checkpoint = (str(tmp_path / n) for n in ("zone", "raw", "rejected", "ckpt"))
+
+    def land(name, close):
+        folder = tmp_path / "zone" / "dt=2025-01-02"
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(line("AAA", "2025-01-01T10:00:00Z", close) + "\n")
+        T.stream_landed_to_raw(spark, zone, raw, rejected, checkpoint).awaitTermination()
+
+    for i in range(90):
+        (tmp_path / "zone" / "dt=2025-01-02").mkdir(parents=True, exist_ok=True)
+        (tmp_path / "zone" / "dt=2025-01-02" / f"{i}.jsonl").write_text(line("AAA", "2025-01-01T10:00:00Z", 2) + "\n")
+    land("last.jsonl", 2)
+    land("correction.jsonl", 3)
+    [tick] = C.clean_ticks(T.read_stream_loaded(spark, raw)).collect()
+    assert tick.close_price == 3

@@ -32,12 +32,13 @@ def restore_non_finite(record: Column) -> Column:
 def json_object(text: Column) -> Column:
     """The top-level JSON object as map<string,string> (values as JSON text); NULL if the text isn't just one object.
 
-    The parser ignores what follows a value, so the text is parsed as a field with another one after it: that one is
-    only found if the text ends where its object does.
+    The parser ignores what follows a value, so the text is parsed as a field with another one after it: just these two
+    are found if the text ends where its object does.
     """
     framed = F.concat(F.lit('{"object":'), text, F.lit(',"text_ends_here":1}'))
-    parsed = F.from_json(framed, "object map<string,string>, text_ends_here int", {"allowSingleQuotes": "false"})
-    return F.when(parsed["text_ends_here"] == 1, parsed["object"])
+    parse = lambda schema: F.from_json(framed, schema, {"allowSingleQuotes": "false"})
+    fields = F.map_keys(parse("map<string,string>"))
+    return F.when(fields == F.array(F.lit("object"), F.lit("text_ends_here")), parse("object map<string,string>")["object"])
 
 
 def finite_numbers(text: Column) -> Column:

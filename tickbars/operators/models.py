@@ -54,7 +54,9 @@ def forecast_next_close(bars: DataFrame, half_life_days: float = 15) -> DataFram
     )
     n = F.col("sw")
     denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(F.col("n_bars") > 1, (n * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    # Where all other closes are too old to weigh anything, there is no trend.
+    trend = F.try_divide(n * F.col("sxy") - F.col("sx") * F.col("sy"), denom)
+    slope = F.coalesce(F.when(F.col("n_bars") > 1, trend), F.lit(0.0))
     fitted = sums.withColumn("slope_per_day", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope_per_day") * F.col("sx")) / n
     )

@@ -10,10 +10,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None where no data has been written yet; any other failure is raised."""
+def read_if_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no data has been written yet; any other failure is raised.
+
+    A given ``schema`` saves looking for it in the files.
+    """
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
