@@ -154,12 +154,20 @@ def test_terms_that_reveal_an_entity(spark):
 
 
 def test_ties_are_counted_without_lists_of_documents(spark):
-    rows = [(i, "a@b.c", "name", [i % 3] * privacy.SKETCH) for i in range(9)]
-    ties = privacy.count_ties(spark.createDataFrame(rows, "doc_id long, entity string, term string, context array<long>"))
-    assert [tuple(row) for row in ties.collect()] == [("a@b.c", "name", 3, 9)]
+    """Nine texts hold entity 1 and term 2, three of them different; term 3 is in a text of its own each time."""
+    rows = [(i, [1], [2, 10 + i], [i % 3] * privacy.SKETCH) for i in range(9)]
+    marked = spark.createDataFrame(rows, "doc_id long, names array<long>, terms array<long>, context array<long>")
+    ties = privacy.count_ties(marked, 10_000)
+    assert [(row.entity, row.term, row.both, row.with_entity) for row in ties.collect()] == [(1, 2, 9, 9)]
     assert "collect_" not in ties._jdf.queryExecution().toString()
 
 
+def test_places_of_very_many_matches(spark):
+    text = "é😀 " + " ".join(f"u{i}@mail.example" for i in range(1_001))
+    [row] = privacy.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert len(row.entities) == 1_001 and all(text[e.start : e.end] == e.match for e in row.entities)
+
+
 def test_terms_are_removed_wherever_they_stand(spark):
     # Names and addresses are made up for the test.
     rng = random.Random(7)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.session import scratch_path
+
 #: Kind to pattern, in the order in which spans that start together are listed. All can be matched in linear time: no
 #: match begins inside a run of characters whose start has failed, unless another match ends there.
 PATTERNS = {
@@ -26,13 +28,15 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]"}
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 KINDS = [*PATTERNS, "term"]
-TERM = r"[\p{L}\p{N}]{4,}+"
+TERM = r"[\p{L}\p{N}]++"
 #: Hashes in the sketch of a text, by which near copies are told from different texts.
 SKETCH = 4
 #: Bits of surprise that count half as evidence.
 DOUBT = 2.0
-#: Up to so many rows are sent to every executor.
-BROADCAST_ROWS = 500_000
+#: Tables of up to so many bytes are sent to every executor.
+BROADCAST_BYTES = 32_000_000
+#: Matches of a text whose places are added up in one go.
+CHUNK = 200
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.85, 0.95
 
@@ -76,7 +80,25 @@ def _matches(text: Column, pattern: str | Column, kind: str) -> Column:
         return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     pieces = F.filter(found, lambda piece: piece["match"].isNotNull())
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    count = lambda all_pieces: F.ceil(F.size(all_pieces) / CHUNK).cast("int")
+    part = lambda all_pieces, i: F.aggregate(F.slice(all_pieces, (i - 1) * CHUNK + 1, CHUNK), start, add)
+    # Appending to an array copies it, so a text with very many matches is worked off in chunks.
+    chunks = F.transform(F.array(pieces), lambda p: F.transform(F.slice(F.sequence(F.lit(1), count(p) + 1), 1, count(p)), lambda i: part(p, i)))
+    return F.transform(chunks, _joined)[0]
+
+
+def _joined(chunks: Column) -> Column:
+    """The spans of all chunks, each moved by the lengths of the chunks before it."""
+    none = F.array().cast("array<int>")
+    add = lambda done, chunk: F.struct(
+        (done["at"] + chunk["at"]).alias("at"), F.array_append(done["starts"], done["at"]).alias("starts")
+    )
+    starts = F.aggregate(chunks, F.struct(F.lit(0).alias("at"), none.alias("starts")), add)["starts"]
+    moved = lambda span, by: F.struct(
+        (span["start"] + by).alias("start"), span["kind"].alias("kind"), (span["end"] + by).alias("end"), span["match"].alias("match")
+    )
+    return F.flatten(F.zip_with(chunks, starts, lambda chunk, by: F.transform(chunk["spans"], lambda span: moved(span, by))))
 
 
 def entity_spans(text: Column) -> Column:
@@ -88,9 +110,16 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.flatten(F.array_compact(F.array(*kinds))))
 
 
-def _few(rows: DataFrame) -> DataFrame:
-    """The stored rows, sent to every executor if that is cheaper than dealing out what they are joined with."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def _store(rows: DataFrame) -> DataFrame:
+    """The rows, written to the shared folder and read again: they take less room in columns than as checkpoints."""
+    path = scratch_path(rows.sparkSession, "personal-data")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _few(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """The stored rows, sent to every executor if they are small enough; else their partners are dealt out."""
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES else rows
 
 
 def _entity_names(entities: str) -> Column:
@@ -101,13 +130,37 @@ def _entity_names(entities: str) -> Column:
     return F.array_distinct(F.concat(F.transform(entities, plain), domains))
 
 
-def count_ties(near: DataFrame) -> DataFrame:
-    """entity, term, contexts and both: in how many different texts, and in how many texts at all, they meet.
+def count_ties(marked: DataFrame, texts: int) -> DataFrame:
+    """entity, term, both, with_entity, information and evidence of every tie that has enough evidence.
 
-    context: the sketch of the text. Texts that share a part of it count as one to that part.
+    marked: doc_id, names, terms and context of the texts with an entity. Only pairs that can reach the evidence are
+    followed: entities of several texts, terms of several texts but of no more than can reveal the entity, and pairs that
+    meet often enough. What is left is counted by different texts, and texts that share any part of their sketch, the
+    context, count as one: near copies hold the same terms and entities for no other reason than being copies.
     """
-    different = sum((F.countDistinct(F.get("context", F.lit(i))) for i in range(SKETCH)), F.lit(0))
-    return near.groupBy("entity", "term").agg((different / SKETCH).alias("contexts"), F.count("*").alias("both"))
+    information = F.log2(F.lit(texts) / F.col("with_entity"))
+    # More texts than this can't hold a term that reveals the entity.
+    most = F.col("with_entity") * F.pow(F.lit(2.0), (1 - GENERALISE) * information)
+    named = marked.select("doc_id", F.explode("names").alias("entity"))
+    repeated = named.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1")
+    repeated = _store(repeated.select("*", information.alias("information"), most.alias("most")))
+    limit = repeated.agg(F.max("most")).first()[0] or 0.0
+    named = named.join(_few(repeated, F.lit(32)), "entity")
+
+    told = marked.join(named.select("doc_id").distinct(), "doc_id", "left_semi")
+    words = told.select("doc_id", F.explode("terms").alias("term"))
+    seen = words.groupBy("term").agg(F.count("*").alias("seen")).where(F.col("seen").between(2, limit))
+    near = named.join(words.join(seen, "term"), "doc_id").where("seen <= most")
+    near = _store(near.select("doc_id", "entity", "term"))
+    evidence = lambda texts: (texts - 1) * F.col("information") / ((texts - 1) * F.col("information") + DOUBT)
+    met = near.groupBy("entity", "term").agg(F.count("*").alias("both")).join(repeated, "entity")
+    met = met.where(evidence(F.col("both")) >= GENERALISE)
+
+    different = F.least(*(F.countDistinct(F.get("context", F.lit(i))) for i in range(SKETCH)))
+    contexts = near.join(met, ["entity", "term"], "left_semi").join(marked.select("doc_id", "context"), "doc_id")
+    contexts = contexts.groupBy("entity", "term").agg(different.alias("contexts"))
+    ties = met.join(contexts, ["entity", "term"]).withColumn("evidence", evidence(F.col("contexts")))
+    return ties.where(F.col("evidence") >= GENERALISE)
 
 
 def revealing_terms(located: DataFrame) -> DataFrame:
@@ -116,36 +169,34 @@ def revealing_terms(located: DataFrame) -> DataFrame:
     located: doc_id, text and entities. An entity and a term meet in every text that holds both, however far apart. A
     tie is as strong as its share of the entity's information, but no stronger than its evidence: how unlikely
     it is that so many different texts hold both by chance. An entity of a single text has no evidence of its own, but
-    the domain of an address may have some.
+    the domain of an address may have some. Entities and terms are counted by their hashes.
     """
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
-    marked = located.where(F.size("entities") > 0).select("doc_id", _entity_names("entities").alias("names"), terms.alias("terms"))
-    sketch = [F.array_min(F.transform("terms", lambda term, i=i: F.xxhash64(F.lit(i), term))) for i in range(SKETCH)]
-    marked = marked.withColumn("context", F.array(*sketch)).checkpoint()
+    words = lambda text: F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
+    terms = words(F.col("text"))
+    hashed = lambda values: F.transform(values, lambda value: F.xxhash64(value))
+    inside = words(F.array_join("entities.match", " "))  # these go with the entities
+    marked = located.where(F.size("entities") > 0).select(
+        "doc_id", hashed(_entity_names("entities")).alias("names"), hashed(F.array_except(terms, inside)).alias("terms")
+    )
+    least_hash = lambda seed: F.array_min(F.transform("terms", lambda term: F.xxhash64(F.lit(seed), term)))
+    sketch = [least_hash(i) for i in range(SKETCH)]
+    marked = _store(marked.withColumn("context", F.array(*sketch)))
     texts = located.agg(F.count("text")).first()[0]
-    information = F.log2(F.lit(texts) / F.col("with_entity"))
-    # More texts than this can't hold a term that reveals the entity.
-    most = F.col("with_entity") * F.pow(F.lit(2.0), (1 - GENERALISE) * information)
-
-    entities = marked.select("doc_id", "context", F.explode("names").alias("entity"))
-    with_entity = entities.groupBy("entity").agg(F.count("*").alias("with_entity")).where("with_entity > 1").checkpoint()
-    words = marked.select("doc_id", F.explode("terms").alias("term"))
-    seen = words.groupBy("term").agg(F.count("*").alias("seen")).where("seen > 1")
-    near = entities.join(_few(with_entity), "entity").join(words.join(seen, "term"), "doc_id").where(F.col("seen") <= most)
-    surprise = (F.col("contexts") - 1) * information
-    ties = count_ties(near).join(with_entity, "entity").withColumn("evidence", surprise / (surprise + DOUBT))
-    ties = ties.where(F.col("evidence") >= GENERALISE).checkpoint()
+    ties = _store(count_ties(marked, texts))
     if ties.isEmpty():
-        return marked.limit(0).select("doc_id", F.col("terms").alias("removed"), F.col("terms").alias("generalised"))
+        nothing = F.array().cast("array<string>")
+        return marked.limit(0).select("doc_id", nothing.alias("removed"), nothing.alias("generalised"))
 
-    candidates = ties.select("term").distinct().checkpoint()
-    found = located.select("doc_id", F.explode(terms).alias("term")).join(_few(candidates), "term").checkpoint()
-    told = ties.join(found.groupBy("term").agg(F.count("*").alias("with_term")), "term")
+    candidates = _store(ties.select(F.col("term").alias("hash")).distinct())
+    everywhere = located.select("doc_id", F.explode(terms).alias("word")).withColumn("hash", F.xxhash64("word"))
+    with_term = everywhere.join(_few(candidates, F.lit(8)), "hash").groupBy(F.col("hash").alias("term")).agg(F.count("*").alias("with_term"))
     shared = F.log2(F.col("both") * F.lit(texts) / (F.col("with_term") * F.col("with_entity")))
-    told = told.groupBy("term").agg(F.max(F.least(F.try_divide(shared, information), "evidence")).alias("disclosed"))
-    return found.join(told.where(F.col("disclosed") >= GENERALISE), "term").groupBy("doc_id").agg(
-        F.collect_set(F.when(F.col("disclosed") >= REMOVE, F.col("term"))).alias("removed"),
-        F.collect_set(F.when(F.col("disclosed") < REMOVE, F.col("term"))).alias("generalised"),
+    disclosed = F.max(F.least(F.try_divide(shared, "information"), "evidence"))
+    strong = ties.join(with_term, "term").groupBy(F.col("term").alias("hash")).agg(disclosed.alias("disclosed"))
+    strong = _store(strong.where(F.col("disclosed") >= GENERALISE))
+    return everywhere.join(_few(strong, F.lit(16)), "hash").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("disclosed") >= REMOVE, F.col("word"))).alias("removed"),
+        F.collect_set(F.when(F.col("disclosed") < REMOVE, F.col("word"))).alias("generalised"),
     )
 
 
@@ -155,10 +206,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     A null text has no spans. Both arrays are in order; terms inside an entity are not listed, as they go with it.
     """
     located = docs.withColumn("entities", entity_spans(F.coalesce("text", F.lit(""))))
-    told = revealing_terms(located.select("doc_id", "text", "entities")).checkpoint()
+    told = _store(revealing_terms(located.select("doc_id", "text", "entities")))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
-    joined = located.join(_few(told), "doc_id", "left")
     listed = F.concat("removed", "generalised")
+    joined = located.join(_few(told, F.octet_length(F.array_join(listed, "")) + 64), "doc_id", "left")
     inside = lambda span: F.exists("entities", lambda e: (e["start"] <= span["start"]) & (span["end"] <= e["end"]))
     # Only the listed terms are located, as a long text has many others.
     pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(listed, "|"), F.lit(r")(?![\p{L}\p{N}])"))
