@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 
 import numpy as np
+import pytest
 
 from tickbars.llm import embeddings, groups, html_text, jaccard
 from tickbars.llm.components import connected_components
@@ -76,6 +78,7 @@ def test_components_of_a_long_path(spark):
 BODY = ["A first paragraph that is long enough to count as an article, with a link in it.", "Short.", "Then &amp; more text follows, " * 4]
 ARTICLE = "".join(f"<p>{text}</p>" for text in BODY).replace("a link", "<a href='/x'>a link</a>")
 EXPECTED = [" ".join(text.replace("&amp;", "&").split()) for text in BODY]
+ASIDES = ["advert", "comments", "newsletter", "cookie-notice", "sidebar"]
 # Pages are made up for the test.
 PAGES = {
     f"<html><head><title>T</title></head><body><nav><a>Home</a></nav><article><h1>Head</h1>{ARTICLE}</article><footer>© x</footer>": ["Head", *EXPECTED],
@@ -86,6 +89,12 @@ PAGES = {
     f"<article>{ARTICLE}<table><tr><th>Year<td>1999<tr><th>Town<td>Ulm</table></article>": [*EXPECTED, "Year", "1999", "Town", "Ulm"],
     f"<div class='content has-sidebar'><article>{ARTICLE}</article><div class='sidebar'>Other text</div></div>": EXPECTED,
     f"<div class='elementor-widget widget'><div>{ARTICLE}</div></div><div class='footer'>Other text</div>": EXPECTED,
+    f"<article>{ARTICLE}" + "".join(f"<div class='{name}'>Some text of its own</div>" for name in ASIDES) + "<p>End</p></article>": [*EXPECTED, "End"],
+    f"<h1>Head</h1><div><p>Lead.</p></div><div>{ARTICLE}</div><div><p>Step 1</p></div><div><p>Step 2</p></div><a>More</a>": ["Head", "Lead.", *EXPECTED, "Step 1", "Step 2"],
+    f"<section>{ARTICLE}</section><section><p>1 egg<p>2 figs</section><section id=social-policy><p>The end.</section><div>© x</div>": [*EXPECTED, "1 egg", "2 figs", "The end."],
+    f"<article><h2 id='search'>Search</h2><section id='comments'>{ARTICLE}</section><figure><img><figcaption>Ulm</figcaption></figure></article>": ["Search", *EXPECTED, "Ulm"],
+    f"<main><h1>Head</h1><article>{ARTICLE}</article><article class='comment'>Nice</article></main>": ["Head", *EXPECTED],
+    "a < b <a title='>'>c</a> <b": ["a < b c"],
     "only text, no markup": ["only text, no markup"],
     "<p>a&nbsp;\n b<br>c<b>d</b></p": ["a b cd"],
     "": [],
@@ -98,6 +107,13 @@ def test_articles():
         assert html_text.main_text(html) == "\n".join(lines), html
 
 
+@pytest.mark.parametrize("piece", ["<script ", "<font>", "<a \"", "<a '>", "<!--", "</b><i>x", "<div class=ad>", "<", "&amp;<b>"])
+def test_broken_pages_take_no_longer_than_others(piece):
+    started = time.process_time()
+    html_text.main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - started < 10
+
+
 def test_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>é😀</p>")], "page_id long, url string, html string")
     assert [tuple(row) for row in html_text.extract_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "é😀", 2)]
