@@ -79,7 +79,8 @@ def test_mixture_meets_its_targets(docs):
     expected = fill(sizes, {row.source: row.weight for row in weights.collect()}, 1.5 * sum(sizes.values()), 2.0)
     for source, target in expected.items():
         assert targets[source] == pytest.approx(target)
-        assert source == "s0" or abs(taken[source] - target) <= 50
+        largest = max((row["size"] for row in plan if row.source == source), default=0)
+        assert abs(taken[source] - target) <= (largest if source == "s0" else 50)
     mixed = Counter(row.doc_id for row in mixing.repeat_documents(docs, mixing.plan_mixture(docs, weights)).collect())
     assert all(mixed[row.doc_id] == row.copies for row in plan if row.doc_id != 5)
     again = mixing.plan_mixture(docs.repartition(3), weights).collect()
@@ -190,3 +191,28 @@ def test_terms_that_reveal_a_rare_entity(spark):
     assert not any("zorblax" in text or "quimbly" in text for text in clean.values())
     assert all(clean[i] == text for i, text in rows if i < 400)
     assert all(clean[600 + i] == f"{copy} [EMAIL]" for i in range(4))
+
+
+def test_partly_filled_sources_meet_their_targets(spark):
+    """Nine sources of a few documents each, all of them large for their source; columns clash with those of the plan."""
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(5, 60), "en", f"s{i % 9}") for i in range(270)]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({"copy": F.lit("own"), "copies": F.lit(7), "planned": F.lit(1)})
+    plan = mixing.plan_mixture(docs, mixing.cycled_weights(docs), 0.8)
+    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("size").alias("most"))
+    assert all(abs(row.taken - row.target) <= row.most / 2 + 1 for row in taken.collect())
+    mixed = mixing.repeat_documents(docs, plan)
+    assert mixed.columns == docs.columns and mixed.where("copy <> 'own' or copies <> 7").count() == 0
+    assert mixed.count() == plan.agg(F.sum("copies")).first()[0]
+
+
+def test_groups_just_below_and_above_a_size_are_judged_alike(spark):
+    """Texts full of symbols are usual in one source and unknown in the other."""
+    rng = random.Random(9)
+    plain = [(i, words(rng, 40), "en", "plain") for i in range(600)]
+    verdicts = []
+    for n in (199, 200):
+        code = [(1_000 + i, " ".join(w + "{$*" + "|#" * (i % 3) for w in words(rng, 40).split()), "en", "code") for i in range(n)]
+        judged = quality.judge_documents(spark.createDataFrame(plain + code, DOCS))
+        verdicts.append(judged.where("doc_id >= 1000").agg(F.avg(F.col("kept").cast("int"))).first()[0])
+    assert abs(verdicts[0] - verdicts[1]) < 0.05

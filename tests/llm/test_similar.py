@@ -117,3 +117,19 @@ def test_broken_pages_take_no_longer_than_others(piece):
 def test_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None), (2, "u", "<p>é😀</p>")], "page_id long, url string, html string")
     assert [tuple(row) for row in html_text.extract_main_text(pages).orderBy("page_id").collect()] == [(1, None, "", 0), (2, "u", "é😀", 2)]
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    """At 2, 16 and 64 dimensions, at least nine of ten links of a brute-force comparison are found."""
+    rng = np.random.default_rng(3)
+    rows, expected = [], {}
+    for base, length in ((0, 2), (1_000, 16), (2_000, 64)):
+        centres = rng.normal(size=(60, length))
+        vectors = centres[rng.integers(0, 60, 300)] + rng.normal(size=(300, length)) * 0.25
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        expected[base] = int((unit @ unit.T >= 0.9).sum()) - 300
+        rows += [(base + i, vector.tolist()) for i, vector in enumerate(vectors)]
+    found = embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    for base, links in expected.items():
+        got = sum(row.n_links for row in found if base <= row.vec_id < base + 1_000)
+        assert 0.9 * links <= got <= links and links > 0, (base, got, links)

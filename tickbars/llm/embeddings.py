@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tickbars.llm.components import connected_components
 from tickbars.llm.groups import link_roots, sorted_groups, split_large
 
-#: Bits of a table's substrings; codes have up to four of them.
-TABLE_BITS = 16
+#: Bits of a table's substrings; codes have up to four of them. Short codes get shorter ones, and so more tables.
+TABLE_BITS, SHORT_TABLE_BITS = 16, 8
 #: Share of a code's bits in which candidates may differ. At a cosine of 0.9, codes differ in a seventh on average.
 RADIUS = 0.3
 #: About so many vectors, chosen by a hash, teach the rotation.
@@ -45,23 +45,30 @@ def learn_rotation(sample: np.ndarray, bits: int, rounds: int = 50, seed: int =
 def link_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int = 42) -> DataFrame:
     """Return vec_id, n_links, component_id and kept for every vec_id of a table of vec_id and embedding.
 
-    A vector that is null or zero, or holds a null or non-finite component, is linked with nothing; neither is one
-    whose length isn't the most common one. Rows with the same vec_id count as one vector, the smallest.
+    A vector that is null or zero, or holds a null or non-finite component, is linked with nothing. Vectors are compared
+    with all others of the same length; each length has a rotation of its own. Rows with the same vec_id count as one
+    vector, the smallest.
     """
     single = vectors.groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding"))
     single = single.checkpoint()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = single.where(finite & F.exists("embedding", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        return _with_components(single, None)
-    usable = usable.where(F.size("embedding") == lengths["length"])
+    links = None
+    for length, n in usable.groupBy(F.size("embedding")).count().where("count > 1").collect():  # one row for each model
+        found = _links(usable.where(F.size("embedding") == length), length, n, threshold, seed)
+        links = found if links is None else links.unionByName(found)
+    return _with_components(single, links)
+
+
+def _links(usable: DataFrame, length: int, n: int, threshold: float, seed: int) -> DataFrame:
+    """vec_id, links and root, a vector that it is connected with, for each place where n vectors of a length meet."""
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / F.lit(float(2**53))
-    sample = usable.where(chance < SAMPLE / lengths["count"]).select("embedding").toArrow().column(0).combine_chunks()
-    bits = min(lengths["length"], 4 * TABLE_BITS)
-    tables = -(-bits // TABLE_BITS)
+    sample = usable.where(chance < SAMPLE / n).select("embedding").toArrow().column(0).combine_chunks()
+    bits = min(length, 4 * TABLE_BITS)
+    width = TABLE_BITS if bits > 4 * SHORT_TABLE_BITS else SHORT_TABLE_BITS
+    radius = int(RADIUS * bits) + 1
     if len(sample) < 2:
-        sample = pa.array(np.eye(lengths["length"]).tolist())
+        sample = pa.array(np.eye(max(2, length))[:, :length].tolist())
     mean, projection = learn_rotation(_unit(sample), bits, seed=seed)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +79,13 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int = 42) ->
             codes[:, : packed.shape[1]] = packed
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view("<i8")[:, 0])], names=["vec_id", "code"])
 
-    kind = vectors.schema["vec_id"].dataType.simpleString()
+    kind = usable.schema["vec_id"].dataType.simpleString()
     coded = usable.select("vec_id", "embedding").mapInArrow(encode, f"vec_id {kind}, code long").checkpoint()
-    mask = 2**TABLE_BITS - 1
+    part = lambda t: F.shiftrightunsigned("code", t * width).bitwiseAND(2**width - 1)
     places = [
-        F.struct(F.lit(t).alias("table"), F.shiftrightunsigned("code", t * TABLE_BITS).bitwiseAND(mask).bitwiseXOR(F.lit(flip)).alias("place"))
-        for t in range(tables)
-        for flip in (0, *(1 << b for b in range(min(TABLE_BITS, bits - t * TABLE_BITS))))
+        F.struct(F.lit(t).alias("table"), part(t).bitwiseXOR(F.lit(flip)).alias("place"))
+        for t in range(-(-bits // width))
+        for flip in (0, *(1 << b for b in range(min(width, bits - t * width))))
     ]
     filed = coded.select("vec_id", "code", F.inline(F.array(*places)))
     sizes = filed.groupBy("table", "place").agg(F.count("*").alias("members")).where("members > 1")
@@ -86,10 +93,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int = 42) ->
     groups = ["table", "place", "low", "high"]
     schema = f"table int, place long, low int, high int, block int, vec_id {kind}, code long"
     arranged = filed.repartition(*groups).sortWithinPartitions(*groups)
-    near = arranged.mapInArrow(_near_codes(int(RADIUS * bits)), schema)
+    near = arranged.mapInArrow(_near_codes(radius, width), schema)
     found = near.join(usable, "vec_id").repartition(*groups).sortWithinPartitions(*groups)
-    links = found.mapInArrow(_near_vectors(int(RADIUS * bits), threshold), f"vec_id {kind}, links long, root {kind}")
-    return _with_components(single, links.checkpoint())
+    return found.mapInArrow(_near_vectors(radius, width, threshold), f"vec_id {kind}, links long, root {kind}").checkpoint()
 
 
 def _with_components(single: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -116,7 +122,7 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _meeting_pairs(group: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def _meeting_pairs(group: pa.Table, radius: int, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of the group with near codes for which this is the first common place, the smaller index first."""
     table, place = group.column("table")[0].as_py(), group.column("place")[0].as_py()
     codes = group.column("code").to_numpy().view("u8")
@@ -126,9 +132,9 @@ def _meeting_pairs(group: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray
         block = group.column("block").to_numpy()
         meets &= block[:, None] != block[None, :]
     left, right = np.nonzero(meets)
-    apart, mask = apart[left, right].astype("i8"), 2**TABLE_BITS - 1
-    differing = [(apart >> (t * TABLE_BITS)) & mask for t in range(table + 1)]
-    own = (codes.astype("i8") >> (table * TABLE_BITS)) & mask
+    apart, mask = apart[left, right].astype("i8"), 2**width - 1
+    differing = [(apart >> (t * width)) & mask for t in range(table + 1)]
+    own = (codes.astype("i8") >> (table * width)) & mask
     lowest = differing[table] & -differing[table]
     first = np.minimum(own[left] ^ lowest, own[right] ^ lowest) == place
     for earlier in differing[:-1]:
@@ -136,20 +142,20 @@ def _meeting_pairs(group: pa.Table, radius: int) -> tuple[np.ndarray, np.ndarray
     return left[first], right[first]
 
 
-def _near_codes(radius: int):
+def _near_codes(radius: int, width: int):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["table", "place", "low", "high", "block", "vec_id", "code"]
         for group in sorted_groups(batches, ("table", "place", "low", "high")):
-            if len(met := np.unique(np.concatenate(_meeting_pairs(group, radius)))):
+            if len(met := np.unique(np.concatenate(_meeting_pairs(group, radius, width)))):
                 yield from group.select(names).take(pa.array(met)).combine_chunks().to_batches()
 
     return near
 
 
-def _near_vectors(radius: int, threshold: float):
+def _near_vectors(radius: int, width: int, threshold: float):
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, ("table", "place", "low", "high")):
-            left, right = _meeting_pairs(group, radius)
+            left, right = _meeting_pairs(group, radius, width)
             unit, ids, n = _unit(group.column("embedding").combine_chunks()), group.column("vec_id"), group.num_rows
             linked = (unit @ unit.T)[left, right] >= threshold
             left, right = left[linked], right[linked]

@@ -52,9 +52,10 @@ def plan_mixture(
     weights: source and weight, one row for each source; null is a source of its own, and a source without a weight
     gets no copies. budget_share: the size of the mixture against that of all documents.
 
-    Large documents are drawn one by one, each with the probability that its source needs; the others, in the order of
-    a seeded hash, then fill what is left. So a source misses its target by half a small document, unless large ones
-    alone overshoot it. The same rows and seed give the same copies; of equal rows, any may get the extra copy.
+    Both large and other documents are drawn in the order of a seeded hash, up to the document whose middle lies at the
+    limit: large ones up to their share of what the source needs, the others up to what is then left. So a source misses
+    its target by half a document at most, and by half a small one if it has enough of them. The same rows and seed
+    give the same copies; of equal rows, any may get the extra copy.
     """
     sized = docs.select("doc_id", "source", n_words().alias("size"))
     sized = sized.withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "size")).checkpoint()  # the texts are read once
@@ -73,19 +74,21 @@ def plan_mixture(
         (F.col("target") - F.floor(epochs) * F.col("source_size")).alias("rest"),
     )
     rows = sized.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-    chance = F.shiftrightunsigned("place", 11) / F.lit(float(2**53))
-    large = F.col("size") > F.col("rest") * LARGE_SHARE
-    rows = rows.withColumn("large", large).withColumn(
-        "drawn", F.col("large") & (chance < F.try_divide(F.col("rest"), F.col("source_size")))
-    )
+    rows = rows.withColumn("large", F.col("size") > F.col("rest") * LARGE_SHARE)
     rows = rows.withColumn("part", F.shiftrightunsigned("place", 64 - PART_BITS))
     order = [F.shiftrightunsigned("place", 1), F.col("doc_id"), F.col("size")]
-    small = F.when(~F.col("large"), F.col("size")).otherwise(0)
-    rows = add_totals_before(rows, "part", order, {"before": small}, ["source_no"])
-    drawn = rows.groupBy(F.col("source_no").alias("no")).agg(F.sum(F.when(F.col("drawn"), F.col("size"))).alias("got"))
-    rows = rows.join(drawn, F.col("source_no") == F.col("no"))
-    left = F.col("rest") - F.coalesce(F.col("got"), F.lit(0))
-    fills = ~F.col("large") & (F.col("before") + F.col("size") / 2 < left)
+    rows = add_totals_before(rows, "part", order, {"before": F.col("size")}, ["source_no", "large"])
+    middle = F.col("before") + F.col("size") / 2
+
+    def add_sum(rows: DataFrame, name: str, of: Column) -> DataFrame:
+        """Add the size of some of a source's documents."""
+        sums = rows.groupBy(F.col("source_no").alias("no")).agg(F.coalesce(F.sum(F.when(of, F.col("size"))), F.lit(0)).alias(name))
+        return rows.join(sums, F.col("source_no") == F.col("no")).drop("no")
+
+    rows = add_sum(rows, "large_size", F.col("large"))
+    share = F.coalesce(F.try_divide(F.col("rest") * F.col("large_size"), F.col("source_size")), F.lit(0.0))
+    rows = add_sum(rows.withColumn("drawn", F.col("large") & (middle < share)), "got", F.col("drawn"))
+    fills = ~F.col("large") & (middle < F.col("rest") - F.col("got"))
     copies = (F.col("epochs") + (F.col("drawn") | fills).cast("int")).cast("int").alias("copies")
     return rows.select("doc_id", "size", "source", "source_size", "target", copies)
 
@@ -103,6 +106,6 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
     Rows that share a doc_id are all repeated as often as the one with most copies.
     """
     copies = plan.groupBy(F.col("doc_id").alias("planned")).agg(F.max("copies").alias("copies"))
-    joined = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("planned")))
-    repeated = joined.withColumn("copy", F.explode(F.sequence(F.lit(1), copies["copies"])))
-    return repeated.select(*(docs[name] for name in docs.columns))
+    joined = docs.join(copies.where("copies > 0"), docs["doc_id"].eqNullSafe(copies["planned"]))
+    whole = F.struct(*(docs[name] for name in docs.columns)).alias("whole")
+    return joined.select(whole, F.explode(F.sequence(F.lit(1), copies["copies"]))).select("whole.*")

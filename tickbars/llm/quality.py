@@ -2,8 +2,8 @@
 
 Fixed rules reject texts that are too short or repeat themselves. All other limits come from the corpus: for every
 language and source, mergeable quantile sketches describe how its texts look, and a text that lies far outside the
-middle half of its own group is rejected. A group with few texts borrows the merged sketches of its language, a small
-language those of the whole corpus.
+middle half of its own group is rejected. The quantiles of a group are blended with those of its language, and these with
+those of the whole corpus: the more texts a group has, the more it counts itself.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ MEASURES = {
 }
 #: How many spreads a text may lie outside the middle half of its group.
 FENCE = 3.0
-#: Groups with fewer texts use the sketches of the next larger group.
-MIN_GROUP = 200
+#: With so many texts, a group counts as much as the larger one that it is blended with.
+EQUAL_TEXTS = 200
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -86,12 +86,15 @@ def group_limits(counted: DataFrame) -> DataFrame:
     groups = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(overall))
 
     def limits(name: str, least_spread: float) -> Column:
-        sketch = (
-            F.when(F.col("texts") >= MIN_GROUP, F.col(name))
-            .when(F.col("language.texts") >= MIN_GROUP, F.col(f"language.{name}"))
-            .otherwise(F.col(f"corpus.{name}"))
-        )
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def blended(share: float) -> Column:
+            quantile = None
+            for level in ("corpus.", "language.", ""):
+                own = F.kll_sketch_get_quantile_double(F.col(level + name), F.lit(share))
+                weight = F.col(level + "texts") / (F.col(level + "texts") + EQUAL_TEXTS)
+                quantile = own if quantile is None else F.coalesce(weight * own + (1 - weight) * quantile, quantile)
+            return quantile
+
+        low, high = blended(0.25), blended(0.75)
         reach = FENCE * F.greatest(high - low, F.lit(least_spread))
         return F.array(low - reach, high + reach).alias(name)
 
