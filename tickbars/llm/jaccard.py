@@ -59,7 +59,8 @@ def near_duplicates(
         F.array(*map(F.coalesce, by_run, alone)).alias("paths"),
         F.collect_list(F.struct("run", "path", "members")).alias("ends"),
     )
-    grams = sets.where("set_id is not null").select("set_id", "grams").join(ends, "set_id").dropDuplicates(["set_id"])
+    # Copies are reduced to one in every task first, so that no key gets a row for each of them.
+    grams = sets.where("set_id is not null").groupBy("set_id").agg(F.first("grams").alias("grams")).join(ends, "set_id")
     rows = grams.select("set_id", "weight", "grams", "paths", F.inline("ends"))
     rows = split_large(rows, F.col("members"), BLOCK_ROWS, F.col("set_id"))
     groups = ["run", "path", "low", "high"]
