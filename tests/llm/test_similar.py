@@ -133,3 +133,13 @@ def test_vectors_of_every_length_are_compared(spark):
     for base, links in expected.items():
         got = sum(row.n_links for row in found if base <= row.vec_id < base + 1_000)
         assert 0.9 * links <= got <= links and links > 0, (base, got, links)
+
+
+def test_equal_vectors_count_as_links_without_being_paired(spark):
+    """5,000 copies of one vector, two near ones and one that is far from all."""
+    copies, near, far = [1.0, 2.0, 3.0, 4.0], [1.0, 2.0, 3.0, 4.1], [-4.0, 3.0, -2.0, 1.0]
+    rows = [(i, copies) for i in range(10, 5_010)] + [(5, near), (6, near), (7, far), (8, None)]
+    found = embeddings.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4))
+    got = {(row.n_links, row.component_id, row["count"]) for row in found.groupBy("n_links", "component_id").count().collect()}
+    assert got == {(5_001, 5, 5_002), (0, 7, 1), (0, 8, 1)}
+    assert sorted(row.vec_id for row in found.where("kept").collect()) == [5, 7, 8]

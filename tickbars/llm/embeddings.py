@@ -5,8 +5,8 @@ The code is cut into substrings, one table each. A vector is filed under its sub
 away, so two vectors meet wherever they differ in up to two bits. Those whose whole codes are near as well are
 compared by the cosine of the original vectors.
 
-Two vectors may meet in many places but are compared only in the first, so links are counted where they are found and
-never listed as pairs.
+Equal vectors are one member with a weight. Two vectors may meet in many places but are compared only in the first, so
+links are counted where they are found, and neither copies nor links are ever listed as pairs.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.components import connected_components
 from tickbars.llm.groups import link_roots, sorted_groups, split_large
+from tickbars.llm.hot_keys import join_facts
 
 #: Bits of a table's substrings; codes have up to four of them. Short codes get shorter ones, and so more tables.
 TABLE_BITS, SHORT_TABLE_BITS = 16, 8
@@ -50,20 +51,37 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.9, seed: int = 42) ->
     vector, the smallest.
     """
     single = vectors.groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("embedding"))
-    single = single.checkpoint()
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = single.where(finite & F.exists("embedding", lambda x: x != 0))
+    usable = finite & F.exists("embedding", lambda x: x != 0)
+    value = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(seed), "embedding").alias("high"))
+    single = single.withColumn("value", F.when(usable, value)).checkpoint()
+    distinct = single.where("value is not null").groupBy("value").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.first("embedding").alias("embedding")
+    )
+    distinct = distinct.checkpoint()
     links = None
-    for length, n in usable.groupBy(F.size("embedding")).count().where("count > 1").collect():  # one row for each model
-        found = _links(usable.where(F.size("embedding") == length), length, n, threshold, seed)
+    for length, n in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():  # one row for each model
+        found = _links(distinct.where(F.size("embedding") == length), length, n, threshold, seed)
         links = found if links is None else links.unionByName(found)
-    return _with_components(single, links)
+    facts = _with_components(distinct.select("value", "vec_id", "weight"), links).checkpoint()
+    members = single.select("vec_id", "value")
+    linked = join_facts(members.where("value is not null"), facts, "value", "weight")
+    alone = members.where("value is null").select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("component"))
+    return linked.select("vec_id", "links", "component").unionByName(alone).select(
+        "vec_id",
+        F.col("links").alias("n_links"),
+        F.col("component").alias("component_id"),
+        (F.col("component") == F.col("vec_id")).alias("kept"),
+    )
 
 
-def _links(usable: DataFrame, length: int, n: int, threshold: float, seed: int) -> DataFrame:
-    """vec_id, links and root, a vector that it is connected with, for each place where n vectors of a length meet."""
+def _links(distinct: DataFrame, length: int, n: int, threshold: float, seed: int) -> DataFrame:
+    """vec_id, links and root, a vector that it is connected with, for each place where n vectors of a length meet.
+
+    distinct: vec_id, embedding and weight, the number of vectors with these values.
+    """
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / F.lit(float(2**53))
-    sample = usable.where(chance < SAMPLE / n).select("embedding").toArrow().column(0).combine_chunks()
+    sample = distinct.where(chance < SAMPLE / n).select("embedding").toArrow().column(0).combine_chunks()
     bits = min(length, 4 * TABLE_BITS)
     width = TABLE_BITS if bits > 4 * SHORT_TABLE_BITS else SHORT_TABLE_BITS
     radius = int(RADIUS * bits) + 1
@@ -79,8 +97,8 @@ def _links(usable: DataFrame, length: int, n: int, threshold: float, seed: int)
             codes[:, : packed.shape[1]] = packed
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view("<i8")[:, 0])], names=["vec_id", "code"])
 
-    kind = usable.schema["vec_id"].dataType.simpleString()
-    coded = usable.select("vec_id", "embedding").mapInArrow(encode, f"vec_id {kind}, code long").checkpoint()
+    kind = distinct.schema["vec_id"].dataType.simpleString()
+    coded = distinct.select("vec_id", "embedding").mapInArrow(encode, f"vec_id {kind}, code long").checkpoint()
     part = lambda t: F.shiftrightunsigned("code", t * width).bitwiseAND(2**width - 1)
     places = [
         F.struct(F.lit(t).alias("table"), part(t).bitwiseXOR(F.lit(flip)).alias("place"))
@@ -94,24 +112,23 @@ def _links(usable: DataFrame, length: int, n: int, threshold: float, seed: int)
     schema = f"table int, place long, low int, high int, block int, vec_id {kind}, code long"
     arranged = filed.repartition(*groups).sortWithinPartitions(*groups)
     near = arranged.mapInArrow(_near_codes(radius, width), schema)
-    found = near.join(usable, "vec_id").repartition(*groups).sortWithinPartitions(*groups)
+    found = near.join(distinct.drop("value"), "vec_id").repartition(*groups).sortWithinPartitions(*groups)
     return found.mapInArrow(_near_vectors(radius, width, threshold), f"vec_id {kind}, links long, root {kind}").checkpoint()
 
 
-def _with_components(single: DataFrame, links: DataFrame | None) -> DataFrame:
-    result = single.select("vec_id")
+def _with_components(distinct: DataFrame, links: DataFrame | None) -> DataFrame:
+    """value, weight, links and component, the smallest vec_id reachable, of each distinct vector."""
+    rows = distinct.select("value", "weight", F.col("vec_id").alias("first_id"))
     if links is None:
-        result = result.withColumns({"links": F.lit(0), "component": F.lit(None).cast(single.schema["vec_id"].dataType)})
-    else:
-        components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-        counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        result = result.join(counts.join(components.withColumnRenamed("node", "vec_id"), "vec_id"), "vec_id", "left")
-    component = F.coalesce("component", "vec_id")
-    return result.select(
-        "vec_id",
-        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
+        return rows.select("value", "weight", (F.col("weight") - 1).alias("links"), F.col("first_id").alias("component"))
+    components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
+    counts = links.groupBy(F.col("vec_id").alias("node")).agg(F.sum("links").alias("others"))
+    found = counts.join(components, "node").withColumnRenamed("node", "first_id")
+    return rows.join(found, "first_id", "left").select(
+        "value",
+        "weight",
+        (F.col("weight") - 1 + F.coalesce("others", F.lit(0))).alias("links"),
+        F.coalesce("component", "first_id").alias("component"),
     )
 
 
@@ -157,9 +174,12 @@ def _near_vectors(radius: int, width: int, threshold: float):
         for group in sorted_groups(batches, ("table", "place", "low", "high")):
             left, right = _meeting_pairs(group, radius, width)
             unit, ids, n = _unit(group.column("embedding").combine_chunks()), group.column("vec_id"), group.num_rows
+            weights = group.column("weight").to_numpy()
             linked = (unit @ unit.T)[left, right] >= threshold
             left, right = left[linked], right[linked]
-            links = np.bincount(left, minlength=n) + np.bincount(right, minlength=n)
+            links = np.zeros(n, "i8")
+            np.add.at(links, left, weights[right])
+            np.add.at(links, right, weights[left])
             members = np.flatnonzero(links)
             if len(members):
                 roots = ids.take(pa.array(link_roots(n, left, right)[members])).combine_chunks()
