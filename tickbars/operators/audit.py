@@ -202,3 +202,27 @@ def symbol_coverage(bars: DataFrame) -> DataFrame:
         F.sum("total_volume").alias("volume"),
         F.count_if(F.col("close_price").isNull()).alias("null_close_bars"),
     )
+
+
+def partial_days(bars: DataFrame, weeks: int = 4, least_weeks: int = 3) -> DataFrame:
+    """Dates on which a symbol has fewer than half the ticks that it usually has on that weekday, or none.
+
+    A date is expected if the symbol has bars on at least ``least_weeks`` of the same weekdays of the ``weeks`` before,
+    whose mean tick count is its usual one. Each bar is counted on its own date and on those that it speaks for, so dates
+    without any bar turn up without a calendar. Dates after the newest bar of all symbols are left out.
+    """
+    spoken_for = F.explode(F.sequence(F.lit(0), F.lit(weeks))).alias("weeks")
+    votes = bars.select("symbol", "trade_date", "tick_count", spoken_for)
+    own, earlier = F.col("weeks") == 0, F.col("weeks") > 0
+    days = votes.groupBy("symbol", F.date_add("trade_date", F.col("weeks") * 7).alias("trade_date")).agg(
+        F.coalesce(F.sum(F.when(own, F.col("tick_count"))), F.lit(0)).cast("long").alias("ticks"),
+        F.sum(F.when(earlier, F.col("tick_count"))).alias("earlier_ticks"),
+        F.count_if(earlier).alias("earlier_days"),
+    )
+    thin = days.where(
+        (F.col("earlier_days") >= least_weeks) & (F.col("ticks") * 2 * F.col("earlier_days") < F.col("earlier_ticks"))
+    )
+    newest = bars.agg(F.max("trade_date").alias("newest"))  # one row
+    return thin.join(F.broadcast(newest), F.col("trade_date") <= F.col("newest")).select(
+        "symbol", "trade_date", "ticks", (F.col("earlier_ticks") / F.col("earlier_days")).alias("usual_ticks")
+    )

@@ -108,6 +108,28 @@ def resample_bars(ticks: DataFrame, minutes: int = 15) -> DataFrame:
     )
 
 
+def session_bars(ticks: DataFrame, pause_hours: int = 8) -> DataFrame:
+    """One bar per trading session, which a pause of more than ``pause_hours`` ends, whatever the date.
+
+    Ticks within one stretch of ``pause_hours`` cannot belong to two sessions, so each stretch becomes one row before
+    the shuffle. Only these few rows a day are put in order, also for an instrument that never pauses.
+    """
+    length = pause_hours * 3_600_000_000
+    started, ended = F.unix_micros("session_start"), F.unix_micros("session_end")
+    sums = lambda volume, n: [F.sum(volume).alias("total_volume"), F.sum(n).alias("tick_count")]
+    times = lambda first, last: [F.min(first).alias("session_start"), F.max(last).alias("session_end")]
+    at = F.unix_micros("tick_at")
+    stretches = ticks.groupBy("symbol", (at - F.pmod(at, F.lit(length))).alias("stretch")).agg(
+        *times("tick_at", "tick_at"), *ohlc_aggregates("tick_at"), *sums("volume", F.lit(1))
+    )
+    in_order = Window.partitionBy("symbol").orderBy("stretch")
+    starts = F.coalesce(started - F.lag(ended).over(in_order) > length, F.lit(True)).cast("int")
+    numbered = stretches.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+    return numbered.groupBy("symbol", "session").agg(
+        *times("session_start", "session_end"), *ohlc_aggregates("stretch"), *sums("total_volume", "tick_count")
+    ).drop("session")
+
+
 def rollup_bars(bars: DataFrame, period_start: Column, name: str) -> DataFrame:
     """Daily bars rolled up to a coarser period (first open, last close by date)."""
     out = bars.groupBy("symbol", period_start.alias(name)).agg(
@@ -134,5 +156,5 @@ def monthly_ohlc(bars: DataFrame) -> DataFrame:
 
 __all__ = [
     "PRICE_TYPE", "daily_ohlc", "daily_prices", "intraday_return", "monthly_ohlc",
-    "resample_bars", "rolling_avg_close", "weekly_ohlc",
+    "resample_bars", "rolling_avg_close", "session_bars", "weekly_ohlc",
 ]

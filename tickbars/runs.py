@@ -92,6 +92,10 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.daily_prices(_bars(spark, tables_dir))
 
 
+def session_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return B.session_bars(_ticks(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tickbars.operators import quality as Q
     ticks = _ticks(spark, tables_dir)
@@ -178,6 +182,11 @@ def symbol_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.symbol_coverage(_bars(spark, tables_dir))
 
 
+def partial_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import audit as A
+    return A.partial_days(_bars(spark, tables_dir))
+
+
 # --- analytics ------------------------------------------------------------------------
 
 def close_to_close_return(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,6 +234,16 @@ def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.max_drawdown(_bars(spark, tables_dir))
 
 
+def symbol_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.symbol_snapshot(B.daily_prices(_bars(spark, tables_dir)))
+
+
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tickbars.operators import analytics as N
+    return N.trend_backtest(B.daily_prices(_bars(spark, tables_dir)))
+
+
 # --- ingestion: responses and landing -------------------------------------------------
 
 def unnest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
