@@ -39,7 +39,11 @@ FRESHNESS_ERROR_HOURS = 48
 
 
 class QualityGateError(RuntimeError):
-    """Raised when at least one gate check has violations."""
+    """Raised when at least one gate check has violations; ``failed_checks`` holds their ids."""
+
+    def __init__(self, message: str, failed_checks: list[int]):
+        super().__init__(message)
+        self.failed_checks = sorted(failed_checks)
 
 
 def _status(failures: Column) -> Column:
@@ -198,7 +202,7 @@ def enforce(report: DataFrame) -> list:
     failed = [r for r in rows if r["failures"] != 0]
     if failed:
         detail = ", ".join(f"check {r['check_id']}: {r['failures']}" for r in failed)
-        raise QualityGateError(f"quality gate failed ({detail})")
+        raise QualityGateError(f"quality gate failed ({detail})", [r["check_id"] for r in failed])
     return rows
 
 

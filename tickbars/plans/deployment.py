@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
@@ -14,15 +15,22 @@ from tickbars.operators.quality import QualityGateError
 from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, run_daily
 from tickbars.plans.publish import FactStore
 from tickbars.schemas import FACT_DDL
+from tickbars.sources.raw_table import RawTable
+from tickbars.sources.responses import landed_attempts
 
 
 @dataclass
 class RunOutcome:
-    """``failed_stage`` is 'land', 'load', 'build' or 'check', or None for a run that published."""
+    """``failed_stage`` is 'land', 'load', 'build' or 'check', or None for a run that published.
 
-    run_date: date
+    ``failed_checks`` is None if the checks were not reached; ``raw_rows`` counts the raw table after the run.
+    """
+
+    run_date: date | None
     failed_stage: str | None = None
     detail: str | None = None
+    failed_checks: list[int] | None = None
+    raw_rows: int = 0
 
 
 @dataclass
@@ -33,23 +41,30 @@ class Deployment:
     outcomes: list[RunOutcome]
 
 
-def run_one_date(
-    spark: SparkSession, responses: DataFrame, raw_path: str, zone_root: str, store_root: str, run_date: date
-) -> RunOutcome:
-    """The daily run of one date; a failure of its data becomes its outcome, any other error is raised."""
+def outcome_of(run_date: date | None, job: Callable[[], object]) -> RunOutcome:
+    """Run a job; a failure of its data becomes its outcome, any other error is raised."""
     try:
-        run_daily(spark, responses, raw_path, zone_root, store_root, run_date)
+        job()
     except NothingToLand as error:
         return RunOutcome(run_date, "land", str(error))
     except InvalidLandedDate as error:
         return RunOutcome(run_date, "load", str(error))
     except QualityGateError as error:
-        return RunOutcome(run_date, "check", str(error))
+        return RunOutcome(run_date, "check", str(error), error.failed_checks)
     except PySparkException as error:
         if NON_FINITE not in str(error):
             raise
         return RunOutcome(run_date, "build", NON_FINITE)
-    return RunOutcome(run_date)
+    return RunOutcome(run_date, failed_checks=[])
+
+
+def run_one_date(
+    spark: SparkSession, responses: DataFrame, raw_path: str, zone_root: str, store_root: str, run_date: date
+) -> RunOutcome:
+    """The daily run of one date and how it ended."""
+    outcome = outcome_of(run_date, lambda: run_daily(spark, responses, raw_path, zone_root, store_root, run_date))
+    outcome.raw_rows = RawTable(spark, raw_path).row_count()
+    return outcome
 
 
 def run_all_dates(
@@ -66,3 +81,17 @@ def run_all_dates(
     fact = FactStore(spark, store_root).current() if published else spark.createDataFrame([], FACT_DDL)
     last = F.lit(published[-1] if published else None).cast("date")
     return Deployment(fact.withColumn("published_run", last), outcomes)
+
+
+def run_log(responses: DataFrame, outcomes: list[RunOutcome]) -> DataFrame:
+    """One row for each run: how far it got, the records it landed, the raw table and the published fact after it."""
+    rows, fact_run = [], None
+    for run in outcomes:
+        fact_run = run.run_date if run.failed_stage is None else fact_run
+        checks = None if run.failed_checks is None else ",".join(map(str, run.failed_checks))
+        rows.append((run.run_date, run.failed_stage, run.raw_rows, checks, fact_run))
+    ddl = "run_date date, failed_stage string, raw_rows bigint, failed_checks string, fact_run date"
+    runs = responses.sparkSession.createDataFrame(rows, ddl)
+    return runs.join(landed_attempts(responses).select("run_date", "records"), "run_date").select(
+        "run_date", "failed_stage", "records", "raw_rows", "failed_checks", "fact_run"
+    )

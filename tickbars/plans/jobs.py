@@ -87,7 +87,8 @@ def build_and_publish_fact(
         published.createOrReplaceTempView("daily_prices")
     if failures and raise_on_failure:
         detail = ", ".join(f"check {f['check_id']}: {f['failures']}" for f in failures)
-        raise Q.QualityGateError(f"quality gate failed, fact not published ({detail})")
+        message = f"quality gate failed, fact not published ({detail})"
+        raise Q.QualityGateError(message, [f["check_id"] for f in failures])
     return BuildResult(candidate, report, not failures, version, failures)
 
 
