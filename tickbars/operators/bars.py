@@ -32,8 +32,12 @@ def ohlc_aggregates(order_col: str, prefix: str = "") -> list[Column]:
 
 
 def daily_ohlc(ticks: DataFrame) -> DataFrame:
-    """One bar per (symbol, UTC trade date) from clean ticks, with the intraday return."""
-    bars = ticks.groupBy("symbol", F.to_date("tick_at").alias("trade_date")).agg(
+    """One bar per (symbol, UTC trade date) from clean ticks, with the intraday return.
+
+    The trade date is taken from ``trade_date`` where the ticks have it.
+    """
+    trade_date = "trade_date" if "trade_date" in ticks.columns else F.to_date("tick_at").alias("trade_date")
+    bars = ticks.groupBy("symbol", trade_date).agg(
         *ohlc_aggregates("tick_at"),
         F.sum("volume").alias("total_volume"),
         F.count(F.lit(1)).alias("tick_count"),

@@ -97,10 +97,19 @@ def clean_ticks(raw: DataFrame) -> DataFrame:
     the raw doubles (compact 8-byte sort and aggregation buffers), and only the
     winners are converted to exact decimals.
     """
-    keyed = fail_on_non_finite(normalize_symbols(drop_null_keys(raw)))
-    winners = latest_wins(keyed, ["symbol", "timestamp"], ["_ingested_at", "_source_file"] + VALUE_FIELDS, [])
+    return newest_ticks(fail_on_non_finite(normalize_symbols(drop_null_keys(raw))))
+
+
+def newest_ticks(keyed: DataFrame, *implied: str) -> DataFrame:
+    """The newest version of each tick of keyed rows whose symbols are normalized, typed.
+
+    ``implied`` names columns that follow from symbol and time. They are grouped by as well and kept, so that rows stored
+    by them stay where they are.
+    """
+    keys = ["symbol", *implied, "timestamp"]
+    winners = latest_wins(keyed, keys, ["_ingested_at", "_source_file"] + VALUE_FIELDS, [])
     return winners.select(
-        "symbol",
+        "symbol", *implied,
         F.col("timestamp").cast("timestamp").alias("tick_at"),
         *[price_from_double(c).alias(f"{c}_price") for c in PRICE_FIELDS],
         F.col("volume").cast("long").alias("volume"),

@@ -92,13 +92,12 @@ def build_and_publish_fact(
     return BuildResult(candidate, report, not failures, version, failures)
 
 
-def land_run_date(responses: DataFrame, zone_root: str, run_date: date) -> DataFrame:
-    """Land the records of ``run_date`` as NDJSON under dt=run_date, replacing only that date."""
-    records = S.records_to_land(responses.where(F.col("run_date") == F.lit(run_date)))
-    if records.isEmpty():
+def land_run_date(responses: DataFrame, zone_root: str, run_date: date) -> int:
+    """Land the records of ``run_date`` as NDJSON under dt=run_date, replacing only that date; returns their number."""
+    landed = L.write_landing(S.records_to_land(responses.where(F.col("run_date") == F.lit(run_date))), zone_root)
+    if not landed:
         raise NothingToLand(f"run date {run_date} has no complete, non-empty attempt")
-    L.write_landing(records, zone_root)
-    return records
+    return landed
 
 
 def load_one_date(lines: DataFrame, raw: R.RawTable, dt: str) -> int:
@@ -112,8 +111,8 @@ def load_one_date(lines: DataFrame, raw: R.RawTable, dt: str) -> int:
         raise InvalidLandedDate(f"landed date {dt} has no lines")
     if not status[0]["loadable"]:
         raise InvalidLandedDate(f"landed date {dt} has {status[0]['invalid_lines']} invalid lines")
-    rows, _ = R.load_landed(day, R.next_load_time(raw.newest_load_time()))
-    return raw.append(rows)
+    load_time = F.lit(R.next_load_time(raw.newest_load_time())).cast("timestamp")
+    return raw.append(R.typed_rows(day, load_time))
 
 
 def latest_run_date(responses: DataFrame) -> date:

@@ -15,7 +15,7 @@ through (numbers given as symbols, quoted NaN prices).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.functions.json_text import KNOWN_KEYS, finite_numbers, json_object, object_keys
@@ -128,23 +128,26 @@ def landing_date_mismatch(landed: DataFrame) -> DataFrame:
     )
 
 
-def write_landing(records: DataFrame, zone_root: str, text_col: str = "record") -> None:
+def write_landing(records: DataFrame, zone_root: str, text_col: str = "record") -> int:
     """Write (dt, text) rows as NDJSON under ``zone_root/dt=YYYY-MM-DD/``, replacing only those dates.
 
     Dynamic partition overwrite rewrites exactly the dates present in
     ``records``; every other date of the zone is left untouched. An empty
-    input therefore changes nothing, so callers that must land something check
-    for emptiness first. Small dates get one file, large ones are split over
-    several tasks and files.
+    input therefore changes nothing. Small dates get one file, large ones are
+    split over several tasks and files. Returns the number of lines, which are
+    counted while they are written.
     """
+    written = Observation()
     out = records.select(F.col(text_col).alias("value"), F.date_format(F.col("dt").cast("date"), "yyyy-MM-dd").alias("dt"))
     (
         out.hint("rebalance", F.col("dt"))
+        .observe(written, F.count(F.lit(1)).alias("lines"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
         .text(zone_root)
     )
+    return written.get["lines"]
 
 
 def read_landing_zone(spark: SparkSession, zone_root: str) -> DataFrame:
