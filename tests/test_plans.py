@@ -45,3 +45,8 @@ def test_projection_prunes_the_scan(spark, sf_tiny):
 def test_dedup_combines_before_the_shuffle(spark, sf_tiny):
     plan = plan_text(runs.clean_ticks(spark, sf_tiny))
     assert "partial_max" in plan
+
+
+@pytest.mark.parametrize("name, scans", [("fact_diff_between_loads", 1), ("late_tick_impact", 2)])
+def test_facts_are_compared_in_one_pass(spark, sf_tiny, name, scans):
+    assert plan_text(getattr(runs, name)(spark, sf_tiny)).count("FileScan parquet") == scans

@@ -9,14 +9,17 @@ the seven-day means of that date and the six following days.
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions.decimals import price_from_double, round_ratio
 from tickbars.functions.symbols import normalize_symbol
-from tickbars.operators.bars import daily_ohlc, daily_prices
-from tickbars.operators.clean import clean_ticks, drop_null_keys
-from tickbars.schemas import BAR_COLUMNS, FACT_COLUMNS
+from tickbars.operators.bars import calendar_window, daily_ohlc, daily_prices, ohlc_aggregates, price_change
+from tickbars.operators.clean import VALUE_FIELDS, clean_ticks, drop_null_keys, fail_on_non_finite, normalize_symbols
+from tickbars.schemas import BAR_COLUMNS, FACT_COLUMNS, PRICE_FIELDS
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 FACT_KEY = ["symbol", "trade_date"]
@@ -26,8 +29,12 @@ BAR_VALUES = [c for c in BAR_COLUMNS if c not in FACT_KEY]
 
 def loaded_by(raw: DataFrame, as_of: datetime | Column) -> DataFrame:
     """Raw rows loaded at or before ``as_of``; rows without a load time count as loaded first."""
-    t = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
-    return raw.where(F.col("_ingested_at").isNull() | (F.col("_ingested_at") <= t))
+    return raw.where(_loaded_by(as_of))
+
+
+def _loaded_by(as_of: datetime | Column) -> Column:
+    time = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    return F.coalesce(F.col("_ingested_at") <= time, F.col("_ingested_at").isNull())
 
 
 def fact_from_raw(raw: DataFrame) -> DataFrame:
@@ -39,31 +46,55 @@ def daily_prices_as_of(raw: DataFrame, as_of: datetime) -> DataFrame:
     return fact_from_raw(loaded_by(raw, as_of))
 
 
-def _differs(a: str, b: str) -> Column:
-    return ~F.col(a).eqNullSafe(F.col(b))
+def compare_facts(raw: DataFrame, old: Column, new: Column) -> DataFrame:
+    """The facts over two selections of raw rows side by side, from one pass over the rows.
+
+    ``old`` and ``new`` are conditions that are never NULL. Each tick keeps its winner among either selection. Returns one
+    row per bar of either fact, with the values of the one as ``old_...`` and of the other as ``new_...``; the tick count of a
+    bar that a fact lacks is 0.
+    """
+    keyed = fail_on_non_finite(normalize_symbols(drop_null_keys(raw.where(old | new))))
+    version = F.struct("_ingested_at", "_source_file", *VALUE_FIELDS)
+    ticks = keyed.groupBy("symbol", "timestamp").agg(
+        F.max(F.when(old, version)).alias("old"), F.max(F.when(new, version)).alias("new")
+    )
+    sides, week = ("old", "new"), calendar_window("symbol", "trade_date", -6)
+    typed = ticks.select(
+        "symbol", F.to_date("timestamp").alias("trade_date"),
+        *[F.when(F.col(side).isNotNull(), F.col("timestamp")).alias(f"{side}_at") for side in sides],
+        *[price_from_double(F.col(side)[name]).alias(f"{side}_{name}_price") for side in sides for name in PRICE_FIELDS],
+        *[F.col(side)["volume"].alias(f"{side}_volume") for side in sides],
+    )
+    bars = typed.groupBy(*FACT_KEY).agg(*[
+        value.alias(f"{side}_{name}")
+        for side in sides
+        for name, value in zip(BAR_VALUES, [
+            *ohlc_aggregates(f"{side}_at", f"{side}_"), F.sum(f"{side}_volume"), F.count(f"{side}_at"),
+        ])
+    ])
+    for side in sides:
+        first, last = F.col(f"{side}_open_price"), F.col(f"{side}_close_price")
+        bars = bars.withColumn(f"{side}_intraday_return_pct", round_ratio(price_change(last, first), first))
+    mean = lambda close: round_ratio(F.sum(close).over(week), F.count(close).over(week))
+    means = {side: F.when(F.col(f"{side}_tick_count") > 0, mean(f"{side}_close_price")) for side in sides}
+    return bars.select("*", *[means[side].alias(f"{side}_close_price_7d_avg") for side in sides])
+
+
+def _changed(names: list[str]) -> Column:
+    """Whether any of the values differs between the two sides of a comparison."""
+    return reduce(or_, [~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in names])
 
 
 def fact_diff_between_loads(raw: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
     """Bars whose values differ between the fact as of ``t1`` and as of ``t2``.
 
-    The fact as of ``t2`` equals the fact as of ``t1`` except for the keys that
-    rows loaded in (t1, t2] touch, so only those keys are rebuilt and compared;
-    the later fact is never built in full. In an append-only table no key can
-    disappear, so 'removed' cannot occur.
+    In an append-only table no key can disappear, so 'removed' cannot occur.
     """
-    f1 = daily_prices_as_of(raw, t1)
-    later = rewritten_rows(loaded_by(raw, t2), f1, t1)
-    old = f1.select(*FACT_KEY, *[F.col(c).alias(f"o_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in1"))
-    new = later.select(*FACT_KEY, *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
-    both = new.join(old, FACT_KEY, "left")
-    any_diff = F.col("in1").isNull()
-    for c in VALUE_COLUMNS:
-        any_diff = any_diff | _differs(f"o_{c}", f"n_{c}")
-    change = F.when(F.col("in1").isNull(), "added").otherwise("changed")
-    return both.where(any_diff).select(
-        *FACT_KEY, change.alias("change"),
-        F.col("o_close_price").alias("old_close"), F.col("n_close_price").alias("new_close"),
-        F.col("o_close_price_7d_avg").alias("old_avg"), F.col("n_close_price_7d_avg").alias("new_avg"),
+    both = compare_facts(raw, _loaded_by(t1), _loaded_by(t2))
+    return both.where(_changed(VALUE_COLUMNS)).select(
+        *FACT_KEY, F.when(F.col("old_tick_count") == 0, "added").otherwise("changed").alias("change"),
+        F.col("old_close_price").alias("old_close"), F.col("new_close_price").alias("new_close"),
+        F.col("old_close_price_7d_avg").alias("old_avg"), F.col("new_close_price_7d_avg").alias("new_avg"),
     )
 
 
@@ -82,20 +113,12 @@ def late_tick_impact(raw: DataFrame) -> DataFrame:
     count as loaded first); its means are those of that first-published fact.
     """
     ticks = clean_ticks(raw)
-    full = daily_prices(daily_ohlc(ticks))
     first_load = ticks.groupBy(F.col("symbol").alias("_sym"), F.to_date("tick_at").alias("_date")).agg(
         F.min("_ingested_at").alias("_first_load")
     )
-    keyed = _keyed_with_date(raw).join(first_load, ["_sym", "_date"])
-    early = keyed.where(F.col("_ingested_at").isNull() | (F.col("_ingested_at") <= F.col("_first_load")))
-    first = fact_from_raw(early.drop("_sym", "_date", "_first_load"))
-    f = full.select(*FACT_KEY, *[F.col(c).alias(f"n_{c}") for c in VALUE_COLUMNS])
-    e = first.select(*FACT_KEY, *[F.col(c).alias(f"o_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("in_first"))
-    both = f.join(e, FACT_KEY, "left")
-    bar_changed = F.col("in_first").isNull()
-    for c in BAR_VALUES:
-        bar_changed = bar_changed | _differs(f"o_{c}", f"n_{c}")
-    avg_changed = F.col("in_first").isNull() | _differs("o_close_price_7d_avg", "n_close_price_7d_avg")
+    rows = _keyed_with_date(raw).join(first_load, ["_sym", "_date"])
+    both = compare_facts(rows, _loaded_by(F.col("_first_load")), F.lit(True))
+    bar_changed, avg_changed = _changed(BAR_VALUES), _changed(["close_price_7d_avg"]) | (F.col("old_tick_count") == 0)
     return both.where(bar_changed | avg_changed).select(
         *FACT_KEY, bar_changed.alias("bar_changed"), avg_changed.alias("avg_changed")
     )
@@ -132,18 +155,3 @@ def _days_around(touched: DataFrame, first: int, last: int) -> DataFrame:
     """The keys from ``first`` to ``last`` days after each touched bar."""
     days = F.sequence(F.date_add("trade_date", first), F.date_add("trade_date", last))
     return touched.select("symbol", F.explode(days).alias("trade_date")).distinct()
-
-
-def rewritten_rows(raw: DataFrame, base_fact: DataFrame, cutoff: datetime, days: int = 7) -> DataFrame:
-    """The fact rows an incremental merge must insert or replace after ``cutoff``.
-
-    Touched bars are rebuilt from all their raw rows; every other bar is taken
-    from ``base_fact``. The seven-day means are then recomputed, for the touched
-    symbols only, and the rows of the touched bars and of the six days after
-    each are returned.
-    """
-    touched = touched_bars(raw, cutoff)
-    keyed = _keyed_with_date(raw)
-    touched_keys = touched.select(F.col("symbol").alias("_sym"), F.col("trade_date").alias("_date"))
-    rebuilt = daily_ohlc(clean_ticks(keyed.join(touched_keys, ["_sym", "_date"], "left_semi").drop("_sym", "_date")))
-    return splice_bars(base_fact, rebuilt, touched, days)

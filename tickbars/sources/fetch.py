@@ -1,43 +1,41 @@
-"""Fetching one-minute ticks from the provider, in parallel on the executors.
-
-The symbol list is split and stripped, then spread over ``concurrency``
-partitions; each task requests its symbols one after another, so at most
-``concurrency`` requests are in flight. Responses are stored exactly as received
-(status and body) before anything reads them, so however often they are used,
-the provider is asked once. Deciding whether a run may land is left to the
-response checks, which see every attempt.
-
-The transport is a parameter: ``transport(url, headers, params, timeout)``
-returns ``(http_status, body)`` and may raise on a timeout. The default one
-uses the standard library. Without an API key nothing is requested.
+"""The provider of one-minute ticks as a data source: ``spark.read.format("ticks")`` asks it for every symbol of a list.
+
+The list is split into one partition for each request that may be in flight, and a task requests its symbols one after
+another. A request that times out is a row without a status, so that checks of the responses see every request.
+
+Reading asks the provider. ``fetch_ticks`` therefore stores the responses of a run exactly as received before anything
+uses them, and refuses to repeat an attempt.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import sys
-import urllib.error
-import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import date, datetime, timezone
+from urllib.error import HTTPError
+from urllib.parse import quote
+from urllib.request import Request, urlopen
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-# The fetch functions run in Python workers; ship this module's code with them
-# instead of requiring the package to be installed on every executor.
+# Requests run in Python workers; this module's code travels with them, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ANSWER_SCHEMA = "response_id bigint, requested_symbol string, requested_at timestamp, http_status int, body string"
 RESPONSE_COLUMNS = ["response_id", "run_date", "attempt", "requested_symbol", "requested_at", "http_status", "body"]
+RESPONSE_DDL = (
+    "response_id bigint, run_date date, attempt int, requested_symbol string, requested_at timestamp, http_status int, "
+    "body string"
+)
 KEY_VARIABLE = "STOCK_API_KEY"
 TIMEOUT_SECONDS = 30
-INTERVAL = "1min"
 
-Transport = Callable[[str, dict, dict, float], tuple]
+#: Sends a request within a number of seconds and returns status and body; raises OSError if there is no answer.
+Transport = Callable[[Request, float], tuple[int, str]]
 
 
 class MissingApiKey(RuntimeError):
@@ -49,69 +47,85 @@ def split_symbols(symbol_list: str) -> list[str]:
     return [s.strip() for s in symbol_list.split(",")]
 
 
-def build_request(base_url: str, symbol: str, api_key: str) -> tuple[str, dict, dict]:
-    """URL, headers and query parameters of one symbol's tick request."""
-    url = f"{base_url.rstrip('/')}/stocks/{urllib.parse.quote(symbol, safe='')}/ticks"
-    headers = {"Authorization": f"Bearer {api_key}"}
-    return url, headers, {"interval": INTERVAL}
+def tick_request(provider: str, symbol: str, key: str) -> Request:
+    """What to send for the one-minute ticks of a symbol."""
+    address = f"{provider.rstrip('/')}/stocks/{quote(symbol, safe='')}/ticks?interval=1min"
+    return Request(address, headers={"Authorization": f"Bearer {key}"})
 
 
-def http_transport(url: str, headers: dict, params: dict, timeout: float) -> tuple:
-    """GET with the standard library; HTTP errors return their status and body."""
-    full = f"{url}?{urllib.parse.urlencode(params)}"
-    request = urllib.request.Request(full, headers=headers)
+def send_over_http(request: Request, timeout: float) -> tuple[int, str]:
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+        with urlopen(request, timeout=timeout) as answer:
+            return answer.status, answer.read().decode("utf-8", errors="replace")
+    except HTTPError as refusal:
+        return refusal.code, refusal.read().decode("utf-8", errors="replace")
+
+
+class TickSource(DataSource):
+    """Options: url, symbols (a JSON list), run_date, and optionally attempt, concurrency and timeout.
+
+    The key and the transport belong to the registered class, so the key shows in no option or plan.
+    """
+
+    key: str
+    send: Transport
+
+    @classmethod
+    def name(cls) -> str:
+        return "ticks"
 
+    def schema(self) -> str:
+        return RESPONSE_DDL
 
-def _fetcher(base_url: str, api_key: str, transport: Transport, timeout: float):
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for response_id, symbol in zip(batch["response_id"], batch["requested_symbol"]):
-                url, headers, params = build_request(base_url, symbol, api_key)
-                sent = datetime.now(timezone.utc).replace(tzinfo=None)
-                try:
-                    status, body = transport(url, headers, params, timeout)
-                except (TimeoutError, OSError):
-                    status, body = None, None
-                out.append((response_id, symbol, sent, status, body))
-            yield pd.DataFrame(out, columns=["response_id", "requested_symbol", "requested_at", "http_status", "body"])
+    def reader(self, schema) -> DataSourceReader:
+        return TickReader(self.options, self.key, type(self).send)
 
-    return fetch
+
+class TickReader(DataSourceReader):
+    def __init__(self, options: dict, key: str, send: Transport):
+        self.url, self.key, self.send = options["url"], key, send
+        self.symbols = json.loads(options["symbols"])
+        self.run_date, self.attempt = date.fromisoformat(options["run_date"]), int(options.get("attempt", 1))
+        self.concurrency = int(options.get("concurrency", 8))
+        self.timeout = float(options.get("timeout", TIMEOUT_SECONDS))
+
+    def partitions(self) -> list[InputPartition]:
+        """Every ``concurrency``-th symbol is in the same partition."""
+        return [InputPartition(first) for first in range(min(self.concurrency, len(self.symbols)))]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple]:
+        # Ids are unique over all runs: up to 1,000 attempts a date and a million symbols an attempt.
+        run = (self.run_date.toordinal() * 1000 + self.attempt) * 1_000_000
+        for place in range(partition.value, len(self.symbols), self.concurrency):
+            symbol, sent = self.symbols[place], datetime.now(timezone.utc)
+            try:
+                status, body = self.send(tick_request(self.url, symbol, self.key), self.timeout)
+            except OSError:
+                status, body = None, None
+            yield run + place, self.run_date, self.attempt, symbol, sent, status, body
+
+
+def register_provider(spark: SparkSession, api_key: str | None = None, transport: Transport = send_over_http) -> None:
+    """Let this session read the format "ticks". Without ``api_key``, STOCK_API_KEY must hold the key."""
+    api_key = api_key or os.environ.get(KEY_VARIABLE)
+    if not api_key:
+        raise MissingApiKey(f"no API key given, and {KEY_VARIABLE} is not set")
+    registered = type("RegisteredTickSource", (TickSource,), {"key": api_key, "send": staticmethod(transport)})
+    spark.dataSource.register(registered)
 
 
 def fetch_ticks(
-    spark: SparkSession,
-    symbols: DataFrame | str,
-    base_url: str,
-    store: str,
-    run_date: date,
-    attempt: int = 1,
-    api_key: str | None = None,
-    transport: Transport = http_transport,
-    concurrency: int = 8,
-    timeout: float = TIMEOUT_SECONDS,
+    spark: SparkSession, symbols: str | list[str], url: str, store: str, run_date: date, attempt: int = 1, **options
 ) -> DataFrame:
     """Request every symbol and store the responses below ``store``; returns the stored rows of this attempt.
 
-    An attempt that is stored already fails before any request. Without ``api_key``, the environment variable
-    STOCK_API_KEY must hold the key.
+    The provider must be registered. ``symbols`` is the configured list, as text or split. An attempt that is stored
+    already fails before any request.
     """
-    key = api_key or os.environ.get(KEY_VARIABLE)
-    if not key:
-        raise MissingApiKey(f"no API key given, and {KEY_VARIABLE} is not set")
-    if isinstance(symbols, str):
-        symbols = spark.createDataFrame([(s,) for s in split_symbols(symbols)], "requested_symbol string")
-    spread = symbols.select(F.trim(F.col("requested_symbol")).alias("requested_symbol")).repartition(concurrency)
-    place = F.monotonically_increasing_id()
-    numbered = spread.select(F.xxhash64(F.lit(run_date), F.lit(attempt), place).alias("response_id"), "requested_symbol")
-    answers = numbered.mapInPandas(_fetcher(base_url, key, transport, timeout), ANSWER_SCHEMA)
+    asked = json.dumps(split_symbols(symbols) if isinstance(symbols, str) else symbols)
+    answers = spark.read.format("ticks").options(url=url, symbols=asked, run_date=run_date.isoformat(), attempt=attempt, **options)
     path = f"{store.rstrip('/')}/run_date={run_date.isoformat()}/attempt={attempt}"
-    answers.write.mode("errorifexists").parquet(path)
+    answers.load().drop("run_date", "attempt").write.mode("errorifexists").parquet(path)
     return read_responses(spark, store).where((F.col("run_date") == F.lit(run_date)) & (F.col("attempt") == attempt))
 
 
