@@ -47,6 +47,6 @@ def test_dedup_combines_before_the_shuffle(spark, sf_tiny):
     assert "partial_max" in plan
 
 
-@pytest.mark.parametrize("name, scans", [("fact_diff_between_loads", 1), ("late_tick_impact", 2)])
-def test_facts_are_compared_in_one_pass(spark, sf_tiny, name, scans):
+@pytest.mark.parametrize("name, scans", [("fact_diff_between_loads", 1), ("late_tick_impact", 2), ("quality_gate", 2)])
+def test_no_scan_is_repeated_for_each_side_or_check(spark, sf_tiny, name, scans):
     assert plan_text(getattr(runs, name)(spark, sf_tiny)).count("FileScan parquet") == scans

@@ -126,7 +126,7 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven-check report over the tables (the report itself; see plans for enforcement)."""
     from tickbars.operators import quality as Q
     ticks = _ticks(spark, tables_dir)
-    return Q.quality_gate(ticks, B.daily_prices(B.daily_ohlc(ticks)))
+    return Q.report_from_counts(Q.violations_by_date(ticks, B.daily_ohlc(ticks)))
 
 
 def quality_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
