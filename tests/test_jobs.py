@@ -14,6 +14,7 @@ from tests.oracle import normalized
 from tickbars.operators import quality as Q
 from tickbars.plans import jobs as J
 from tickbars.plans.publish import FactStore
+from tickbars.schemas import FACT_COLUMNS
 from tickbars.sources import raw_table as R
 
 SRC = "seed"
@@ -123,3 +124,16 @@ def test_run_daily_with_nothing_to_land_fails_first(spark, raw_path, tmp_path):
     with pytest.raises(J.NothingToLand):
         J.run_daily(spark, responses, raw_path, str(tmp_path / "zone"), str(tmp_path / "store"))
     assert R.read_raw(spark, raw_path).count() == 1
+
+
+@pytest.mark.parametrize("record, error", [("", J.NothingToLand), ('{"symbol": "AAA", "volume": 1.5}', J.InvalidLandedDate)])
+def test_run_daily_that_stops_before_its_build_gives_no_rows(spark, raw_path, tmp_path, record, error):
+    responses = spark.createDataFrame(
+        [(1, date(2025, 1, 7), 1, "AAA", 200, f'{{"data": [{record}]}}')],
+        "response_id bigint, run_date date, attempt int, requested_symbol string, http_status int, body string",
+    )
+    store = str(tmp_path / "store")
+    result = J.run_daily(spark, responses, raw_path, str(tmp_path / "zone"), store, raise_on_failure=False)
+    assert isinstance(result.stopped_by, error) and not result.published
+    assert result.candidate.columns == FACT_COLUMNS and result.candidate.collect() == []
+    assert R.read_raw(spark, raw_path).count() == 1 and FactStore(spark, store).current_version() is None

@@ -20,6 +20,7 @@ from tickbars.operators import bars as B
 from tickbars.operators import clean as C
 from tickbars.operators import quality as Q
 from tickbars.plans.publish import FactStore
+from tickbars.schemas import FACT_DDL
 from tickbars.sources import landing as L
 from tickbars.sources import raw_table as R
 from tickbars.sources import responses as S
@@ -44,11 +45,14 @@ class BackfillStopped(RuntimeError):
 
 @dataclass
 class BuildResult:
+    """``stopped_by`` is the error of a run that stopped before its build: it has no report, no version and no rows."""
+
     candidate: DataFrame
-    report: DataFrame
+    report: DataFrame | None
     published: bool
-    version: str
+    version: str | None
     failures: list
+    stopped_by: Exception | None = None
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
@@ -132,15 +136,19 @@ def run_daily(
 
     Stops at the first failing stage: nothing lands when the date has no
     complete non-empty attempt; nothing is appended when a landed line is
-    invalid; nothing is published when a check fails.
+    invalid; nothing is published when a check fails. The failure is raised, or
+    else part of the result: no rows if nothing was loaded.
     """
     session.configure(spark)
     day = run_date or latest_run_date(responses)
-    land_run_date(responses, zone_root, day)
-    dt = day.isoformat()
-    zone = L.read_landing_zone(spark, zone_root).where(F.col("dt") == F.lit(dt))
-    raw = R.RawTable(spark, raw_path)
-    load_one_date(zone, raw, dt)
+    dt, raw = day.isoformat(), R.RawTable(spark, raw_path)
+    try:
+        land_run_date(responses, zone_root, day)
+        load_one_date(L.read_landing_zone(spark, zone_root), raw, dt)
+    except (NothingToLand, InvalidLandedDate) as error:
+        if raise_on_failure:
+            raise
+        return BuildResult(spark.createDataFrame([], FACT_DDL), None, False, None, [], error)
     return build_and_publish_fact(spark, raw.read(), store_root, raise_on_failure)
 
 
