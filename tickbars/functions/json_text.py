@@ -18,15 +18,25 @@ KNOWN_KEYS = ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
 NON_FINITE = "(-?Infinity|NaN)"
 
 
+def _where_non_finite(text: Column, changed: Column) -> Column:
+    """``changed`` where the text holds one of the tokens at all; few texts do, and finding that out is quick."""
+    return F.when(text.contains("NaN") | text.contains("Infinity"), changed).otherwise(text)
+
+
 def protect_non_finite(text: Column) -> Column:
     """Mark quoted strings that spell NaN or Infinity so they stay strings after parsing."""
-    return F.regexp_replace(text, r'(?<!\\)"' + NON_FINITE + '"', r'"\\u0001$1"')
+    return _where_non_finite(text, F.regexp_replace(text, r'(?<!\\)"' + NON_FINITE + '"', r'"\\u0001$1"'))
 
 
 def restore_non_finite(record: Column) -> Column:
     """Undo the quoting of bare NaN/Infinity values and remove the marks of genuine strings."""
     bare = F.regexp_replace(record, r'([:\[,])"' + NON_FINITE + r'"(?=[,}\]])', "$1$2")
-    return F.regexp_replace(bare, r"\\u0001" + NON_FINITE, "$1")
+    return _where_non_finite(record, F.regexp_replace(bare, r"\\u0001" + NON_FINITE, "$1"))
+
+
+def framed(text: Column) -> Column:
+    """The text as the field ``object`` of an object with the field ``text_ends_here`` after it."""
+    return F.concat(F.lit('{"object":'), text, F.lit(',"text_ends_here":1}'))
 
 
 def json_object(text: Column) -> Column:
@@ -35,15 +45,14 @@ def json_object(text: Column) -> Column:
     The parser ignores what follows a value, so the text is parsed as a field with another one after it: just these two
     are found if the text ends where its object does.
     """
-    framed = F.concat(F.lit('{"object":'), text, F.lit(',"text_ends_here":1}'))
-    parse = lambda schema: F.from_json(framed, schema, {"allowSingleQuotes": "false"})
+    parse = lambda schema: F.from_json(framed(text), schema, {"allowSingleQuotes": "false"})
     fields = F.map_keys(parse("map<string,string>"))
     return F.when(fields == F.array(F.lit("object"), F.lit("text_ends_here")), parse("object map<string,string>")["object"])
 
 
 def finite_numbers(text: Column) -> Column:
     """The text with bare NaN and Infinity values as zeros, for parsers that accept only standard JSON."""
-    return F.regexp_replace(text, r"([:\[,]\s*)" + NON_FINITE + r"(?=\s*[,}\]])", "$10")
+    return _where_non_finite(text, F.regexp_replace(text, r"([:\[,]\s*)" + NON_FINITE + r"(?=\s*[,}\]])", "$10"))
 
 
 def object_keys(text: Column) -> Column:

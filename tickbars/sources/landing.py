@@ -6,11 +6,12 @@ type: symbol a string, timestamp ISO-8601 text (no offset means UTC), prices
 JSON numbers (NaN and Infinity accepted), volume a whole number. A date loads
 all or nothing, so one invalid line makes its whole date fail.
 
-Validation is plain Spark expressions: a map parse lists the keys, a typed
-parse with a corrupt-record column rejects type errors Spark's parser sees
-(quoted or malformed numbers, fractional volumes, truncation), and a variant
-parse, with zeros for bare NaN and Infinity, catches what the typed parse lets
-through (numbers given as symbols, quoted NaN prices).
+Validation is plain Spark expressions: a typed parse with a corrupt-record
+column rejects type errors Spark's parser sees (quoted or malformed numbers,
+fractional volumes, truncation), and a variant parse, with zeros for bare NaN
+and Infinity, catches what the typed parse lets through (numbers given as
+symbols, quoted NaN prices). Where it finds anything but the known keys with
+values of their types, a map parse lists the keys. Each parse runs once a line.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.functions.json_text import KNOWN_KEYS, finite_numbers, json_object, object_keys
-from tickbars.schemas import PRICE_FIELDS, RECORD_FIELDS
+from tickbars.functions.columns import with_columns_once
+from tickbars.functions.json_text import KNOWN_KEYS, finite_numbers, framed, json_object, object_keys
+from tickbars.schemas import RECORD_FIELDS
 
 TYPED_SCHEMA = (
     "symbol string, timestamp string, open double, high double, low double, close double, "
@@ -27,59 +29,61 @@ TYPED_SCHEMA = (
 )
 # A full date and time; the offset is optional and means UTC if missing.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-INTEGER_VARIANTS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-NUMBER_PREFIXES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "DECIMAL", "DOUBLE", "FLOAT")
+# The types of a framed line that is one record whose keys are all known and whose values have the types of their fields.
+# Keys are in order of their names; 'VOID' is a JSON null.
+_NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT|VOID)"
+_FIELD_TYPES = {"symbol": "(STRING|VOID)", "timestamp": "(STRING|VOID)", "volume": "(BIGINT|VOID)"}
+_FIELDS = "".join(f"({key}: {_FIELD_TYPES.get(key, _NUMBER)}(, |(?=>)))?" for key in sorted(KNOWN_KEYS))
+RECORD_TYPES = f"^OBJECT<object: OBJECT<{_FIELDS}>, text_ends_here: BIGINT>$"
 
 
-def _variant_type(variant: Column, key: str) -> Column:
-    """The JSON type of ``key`` in the variant ('VOID' for JSON null); NULL when absent."""
-    return F.call_function("schema_of_variant", F.call_function("try_variant_get", variant, F.lit(f"$.{key}"), F.lit("variant")))
+def _typed(text: Column) -> Column:
+    return F.from_json(text, TYPED_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
 
-def _is_number_type(t: Column) -> Column:
-    cond = F.lit(False)
-    for prefix in NUMBER_PREFIXES:
-        cond = cond | t.startswith(prefix)
-    return cond
+def _record(typed: Column, timestamp: Column) -> Column:
+    """The record fields of a typed line, with ``timestamp`` as an instant."""
+    values = {name: typed[name] for name in RECORD_FIELDS} | {"timestamp": timestamp}
+    return F.struct(*[value.alias(name) for name, value in values.items()])
+
+
+def parse_valid_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Add ``rec``, the typed record fields, to lines that have been found valid."""
+    parsed = with_columns_once(lines, _typed=_typed(F.col(column)))
+    typed = F.col("_typed")
+    return parsed.withColumn("rec", _record(typed, F.try_to_timestamp(typed["timestamp"]))).drop("_typed")
 
 
 def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """Add ``reason`` (NULL for a valid line, else 'unparsable', 'unknown_key' or 'bad_type'),
     ``unknown_keys`` and the typed record fields, with ``timestamp`` as an instant."""
     text = F.col(column)
-    keys = object_keys(text)
-    unknown = F.array_sort(F.array_except(keys, F.array(*[F.lit(k) for k in KNOWN_KEYS])))
-    typed = F.from_json(text, TYPED_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    ts_text = typed["timestamp"]
-    ts = F.try_to_timestamp(ts_text)
-    variant = F.try_parse_json(finite_numbers(text))
-    sym_t = _variant_type(variant, "symbol")
-    ts_t = _variant_type(variant, "timestamp")
-    vol_t = _variant_type(variant, "volume")
-    variant_ok = F.lit(True)
-    variant_ok = variant_ok & (sym_t.isNull() | sym_t.isin("STRING", "VOID"))
-    variant_ok = variant_ok & (ts_t.isNull() | ts_t.isin("STRING", "VOID"))
-    variant_ok = variant_ok & (vol_t.isNull() | vol_t.isin(*INTEGER_VARIANTS, "VOID"))
-    for field in PRICE_FIELDS:
-        t = _variant_type(variant, field)
-        variant_ok = variant_ok & (t.isNull() | (t == "VOID") | _is_number_type(t))
+    types = F.schema_of_variant(F.try_parse_json(finite_numbers(framed(text))))
+    parsed = with_columns_once(lines, _typed=_typed(text), _types=types)
+    typed, good_types = F.col("_typed"), F.coalesce(F.col("_types").rlike(RECORD_TYPES), F.lit(False))
+    # Only lines of other types need a list of their keys.
+    parsed = with_columns_once(
+        parsed, _good_types=good_types, _keys=F.when(~good_types, object_keys(text)), _at=F.try_to_timestamp(typed["timestamp"])
+    )
+    good_types, keys, ts_text, ts = F.col("_good_types"), F.col("_keys"), typed["timestamp"], F.col("_at")
+    unknown = F.when(good_types, F.array().cast("array<string>")).otherwise(
+        F.array_except(keys, F.array(*[F.lit(k) for k in KNOWN_KEYS]))
+    )
+    # A key that occurs twice leaves the types unknown.
     types_ok = (
         typed["_corrupt_record"].isNull()
         & (ts_text.isNull() | (ts.isNotNull() & ts_text.rlike(ISO_INSTANT)))
-        & (variant.isNull() | variant_ok)
+        & (F.col("_types").isNull() | good_types)
     )
     reason = (
-        F.when(keys.isNull(), F.lit("unparsable"))
+        F.when(unknown.isNull(), F.lit("unparsable"))
         .when(F.size(unknown) > 0, F.lit("unknown_key"))
         .when(~F.coalesce(types_ok, F.lit(False)), F.lit("bad_type"))
     )
-    fields = [
-        typed["symbol"].alias("symbol"),
-        ts.alias("timestamp"),
-        *[typed[c].alias(c) for c in PRICE_FIELDS],
-        typed["volume"].alias("volume"),
-    ]
-    return lines.select("*", reason.alias("reason"), unknown.alias("unknown_keys"), F.struct(*fields).alias("rec"))
+    judged = parsed.select(
+        "*", reason.alias("reason"), F.array_sort(unknown).alias("unknown_keys"), _record(typed, ts).alias("rec")
+    )
+    return judged.drop("_typed", "_types", "_good_types", "_keys", "_at")
 
 
 def read_landed(landed: DataFrame, dt: str) -> DataFrame:
