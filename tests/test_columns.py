@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.columns import with_columns_once
 from tickbars.sources import landing as L
+from tickbars.sources import responses as S
+
+RESPONSES_DDL = "response_id bigint, run_date date, attempt int, requested_symbol string, http_status int, body string"
 
 
 def plan_of(df):
@@ -22,3 +25,8 @@ def test_a_line_is_parsed_once_however_its_verdict_is_used(spark):
     for df in (L.quarantine_bad_landed_lines(lines), L.date_status(lines), L.read_landed(lines, "2025-01-01")):
         assert plan_of(df).count("try_parse_json") + plan_of(df).count("VariantExpressionEvalUtils.parseJson") == 1
         assert plan_of(df).count("_corrupt_record,StringType") == 1
+
+
+def test_a_body_is_parsed_once_however_its_records_are_used(spark):
+    responses = spark.createDataFrame([], RESPONSES_DDL)
+    assert plan_of(S.unnest_responses(responses)).count("StructField(data,") == 1

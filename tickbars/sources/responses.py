@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.json_text import json_object, protect_non_finite, restore_non_finite
+from tickbars.functions.columns import with_columns_once
+from tickbars.functions.json_text import object_keys, protect_non_finite, restore_non_finite
 
 ATTEMPT_KEYS = ["run_date", "attempt"]
 
@@ -23,20 +24,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     The second parse, into a map, accepts only a body that is one whole object,
     and tells a missing key from ``"data": null``.
     """
-    body = F.col("body")
+    body, answered = F.col("body"), F.coalesce(F.col("http_status") == 200, F.lit(False))
     envelope = F.from_json(
         protect_non_finite(body), "struct<data: array<string>, _corrupt_record: string>",
         {"columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    data = envelope["data"]
-    whole = json_object(body)
-    is_object = envelope["_corrupt_record"].isNull() & whole.isNotNull()
-    has_key = F.map_contains_key(whole, "data")
-    status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
-    ok = status_ok & F.coalesce(is_object & (data.isNotNull() | ~has_key), F.lit(False))
+    parsed = with_columns_once(
+        responses, _envelope=F.when(answered, envelope), _keys=F.when(answered, object_keys(body))
+    )
+    data, keys = F.col("_envelope.data"), F.col("_keys")
+    is_object = F.col("_envelope._corrupt_record").isNull() & keys.isNotNull()
+    ok = F.coalesce(is_object & (data.isNotNull() | ~F.array_contains(keys, "data")), F.lit(False))
     records = F.when(ok & data.isNotNull(), F.size(data)).when(ok, F.lit(0))
-    return responses.select(
-        "*",
+    return parsed.select(
+        *[F.col(f"`{name}`") for name in responses.columns],
         ok.alias("ok"),
         (~ok).alias("failed"),
         records.cast("long").alias("records"),

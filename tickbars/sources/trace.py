@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars import session
 from tickbars.functions.symbols import normalize_symbol
 from tickbars.operators.clean import VALUE_FIELDS
 from tickbars.sources.landing import validate_lines
@@ -34,7 +35,10 @@ def trace_records(responses: DataFrame) -> DataFrame:
     # One row per attempt and per run date: a few thousand rows for decades of runs.
     attempts = status.select(*ATTEMPT_KEYS, good.alias("_good")).join(F.broadcast(landed), "run_date")
     records = unnest_responses(responses, *ATTEMPT_KEYS).join(F.broadcast(attempts), ATTEMPT_KEYS)
-    checked = validate_lines(records, "record")
+    # The records are written once, parsed, as three steps below read them.
+    path = session.scratch_path(responses.sparkSession, "traced-records")
+    validate_lines(records, "record").drop("record", "unknown_keys").write.parquet(path)
+    checked = responses.sparkSession.read.parquet(path)
     lands = F.col("attempt") == F.col("_landed")
     rejected = checked.where(lands & F.col("reason").isNotNull()).select("run_date").distinct()
     judged = checked.join(F.broadcast(rejected.withColumn("_rejected", F.lit(True))), "run_date", "left")
