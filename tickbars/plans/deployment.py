@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars import session
 from tickbars.operators.clean import NON_FINITE
 from tickbars.operators.quality import QualityGateError
 from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, run_daily
@@ -73,8 +74,13 @@ def run_all_dates(
     """Run every run date of the stored ``responses`` in turn.
 
     A run that fails publishes nothing, but what it loaded stays, and the next run starts as usual. The fact has no rows
-    if no run ever passed its checks.
+    if no run ever passed its checks. The responses are first put into a folder for each run date, so that every run reads
+    only its own.
     """
+    session.configure(spark)
+    by_date = session.scratch_path(spark, "responses-by-date")
+    responses.hint("rebalance", F.col("run_date")).write.partitionBy("run_date").parquet(by_date)
+    responses = spark.read.schema(responses.schema).parquet(by_date)
     dates = [r.run_date for r in responses.select("run_date").distinct().orderBy("run_date").collect()]
     outcomes = [run_one_date(spark, responses, raw_path, zone_root, store_root, day) for day in dates]
     published = [o.run_date for o in outcomes if o.failed_stage is None]
