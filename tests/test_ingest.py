@@ -9,6 +9,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickbars.sources import landing as L
 from tickbars.sources import responses as S
@@ -167,3 +168,19 @@ def test_landing_replaces_only_written_dates(spark, tmp_path):
 def test_a_line_of_two_records_is_rejected(spark, more):
     lines = spark.createDataFrame([('{"symbol":"A"}' + more,), ('{"symbol":"A"}',)], "line string")
     assert [r.reason for r in L.validate_lines(lines).collect()] == ["unparsable", None]
+
+
+def test_plain_records_are_judged_like_all_others(spark, sf_small):
+    """A space before a line keeps it from being taken for plain, and changes nothing else."""
+    more = [
+        '{"symbol": "A", "volume": 99999999999999999999}', '{"symbol": "A", "open": 01}', '{"symbol": "A", "open": 1.}',
+        '{"symbol": "A", "symbol": "B"}', '{"symbol": "A", }', '{"symbol": "A" "open": 1}', '{"open": 1e400, "low": -0.5E-3}',
+        '{"symbol": null, "timestamp": null, "volume": null}', '{"symbol": "A\tB"}', '{"volume": -0}', '{"volume": 1}\n',
+    ]
+    texts = spark.createDataFrame([(text,) for text in more + [text for text, _ in LINES]], "line string")
+    lines = texts.union(read_landed_lines(spark, sf_small).select("line"))
+    both = lines.select("line", F.explode(F.array(F.lit(""), F.lit(" "))).alias("before")).select("line", F.concat("before", "line").alias("text"))
+    judged = L.validate_lines(both, "text").groupBy("line").agg(F.count_distinct(F.struct(F.coalesce("reason", F.lit("")), F.to_json("rec"))).alias("n"))
+    assert judged.where("n > 1").collect() == []
+    plain = lines.where(F.col("line").rlike(L.PLAIN_RECORD)).count()
+    assert plain > 0.9 * lines.count()

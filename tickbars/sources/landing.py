@@ -8,9 +8,10 @@ all or nothing, so one invalid line makes its whole date fail.
 
 Validation is plain Spark expressions: a typed parse with a corrupt-record
 column rejects type errors Spark's parser sees (quoted or malformed numbers,
-fractional volumes, truncation), and a variant parse, with zeros for bare NaN
-and Infinity, catches what the typed parse lets through (numbers given as
-symbols, quoted NaN prices). Where it finds anything but the known keys with
+fractional volumes, truncation). What it lets through (numbers given as
+symbols, quoted NaN prices) is caught by a pattern of plain records, which
+nearly all lines match. Any other line is parsed as a variant too, with zeros
+for bare NaN and Infinity. Where that finds anything but the known keys with
 values of their types, a map parse lists the keys. Each parse runs once a line.
 """
 
@@ -35,6 +36,13 @@ _NUMBER = r"(BIGINT|DECIMAL\(\d+,\d+\)|DOUBLE|FLOAT|VOID)"
 _FIELD_TYPES = {"symbol": "(STRING|VOID)", "timestamp": "(STRING|VOID)", "volume": "(BIGINT|VOID)"}
 _FIELDS = "".join(f"({key}: {_FIELD_TYPES.get(key, _NUMBER)}(, |(?=>)))?" for key in sorted(KNOWN_KEYS))
 RECORD_TYPES = f"^OBJECT<object: OBJECT<{_FIELDS}>, text_ends_here: BIGINT>$"
+# A line with just the known keys in the order of the schema and standard JSON values of their types, without any escapes.
+_TEXT = r'(?:"[^"\\\x00-\x1F]*+"|null)'
+_PLAIN = {"symbol": _TEXT, "timestamp": _TEXT, "volume": r"(?:-?(?:0|[1-9]\d{0,17})|null)"}
+_PRICE = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|null)"
+PLAIN_RECORD = "^[{]" + "".join(
+    f'(?:"{key}": ?{_PLAIN.get(key, _PRICE)}(?:, ?(?=")|(?=[}}])))?+' for key in RECORD_FIELDS
+) + r"[}]\z"
 
 
 def _typed(text: Column) -> Column:
@@ -59,13 +67,13 @@ def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     ``unknown_keys`` and the typed record fields, with ``timestamp`` as an instant."""
     text = F.col(column)
     types = F.schema_of_variant(F.try_parse_json(finite_numbers(framed(text))))
-    parsed = with_columns_once(lines, _typed=_typed(text), _types=types)
-    typed, good_types = F.col("_typed"), F.coalesce(F.col("_types").rlike(RECORD_TYPES), F.lit(False))
+    # NULL where the types are unknown.
+    as_known = F.when(text.rlike(PLAIN_RECORD), True).otherwise(types.rlike(RECORD_TYPES))
+    parsed = with_columns_once(lines, _typed=_typed(text), _as_known=as_known)
+    typed, good_types = F.col("_typed"), F.coalesce("_as_known", F.lit(False))
     # Only lines of other types need a list of their keys.
-    parsed = with_columns_once(
-        parsed, _good_types=good_types, _keys=F.when(~good_types, object_keys(text)), _at=F.try_to_timestamp(typed["timestamp"])
-    )
-    good_types, keys, ts_text, ts = F.col("_good_types"), F.col("_keys"), typed["timestamp"], F.col("_at")
+    parsed = with_columns_once(parsed, _keys=F.when(~good_types, object_keys(text)), _at=F.try_to_timestamp(typed["timestamp"]))
+    keys, ts_text, ts = F.col("_keys"), typed["timestamp"], F.col("_at")
     unknown = F.when(good_types, F.array().cast("array<string>")).otherwise(
         F.array_except(keys, F.array(*[F.lit(k) for k in KNOWN_KEYS]))
     )
@@ -73,7 +81,7 @@ def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     types_ok = (
         typed["_corrupt_record"].isNull()
         & (ts_text.isNull() | (ts.isNotNull() & ts_text.rlike(ISO_INSTANT)))
-        & (F.col("_types").isNull() | good_types)
+        & F.coalesce("_as_known", F.lit(True))
     )
     reason = (
         F.when(unknown.isNull(), F.lit("unparsable"))
@@ -83,7 +91,7 @@ def validate_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     judged = parsed.select(
         "*", reason.alias("reason"), F.array_sort(unknown).alias("unknown_keys"), _record(typed, ts).alias("rec")
     )
-    return judged.drop("_typed", "_types", "_good_types", "_keys", "_at")
+    return judged.drop("_typed", "_as_known", "_keys", "_at")
 
 
 def read_landed(landed: DataFrame, dt: str) -> DataFrame:
@@ -115,7 +123,20 @@ def quarantine_bad_landed_lines(landed: DataFrame) -> DataFrame:
 
 def date_status(landed: DataFrame) -> DataFrame:
     """Per landing date: lines, invalid lines and whether the date loads."""
-    return validate_lines(landed).groupBy("dt").agg(
+    return status_of_judged(validate_lines(landed))
+
+
+def judged_records(landed: DataFrame) -> DataFrame:
+    """Each line as its typed record fields, with ``reason`` (NULL for a valid line), its date and its file.
+
+    Stored, they tell which dates load and are then loaded, so that no line is parsed a second time.
+    """
+    return validate_lines(landed).select("dt", "file_path", "reason", "rec.*")
+
+
+def status_of_judged(judged: DataFrame) -> DataFrame:
+    """``date_status`` of lines that have been validated."""
+    return judged.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),
     ).withColumn("loadable", F.col("invalid_lines") == 0)
