@@ -20,7 +20,7 @@ from tickbars.operators import bars as B
 from tickbars.operators import clean as C
 from tickbars.operators import quality as Q
 from tickbars.plans.publish import FactStore
-from tickbars.schemas import FACT_DDL
+from tickbars.schemas import FACT_DDL, RAW_COLUMNS
 from tickbars.sources import landing as L
 from tickbars.sources import raw_table as R
 from tickbars.sources import responses as S
@@ -109,12 +109,12 @@ def load_one_date(lines: DataFrame, raw: R.RawTable, dt: str) -> int:
 
     Returns the number of rows loaded.
     """
-    day = lines.where(F.col("dt") == F.lit(dt))
-    status = L.date_status(day).collect()
-    if not status:
+    day = stage(L.judged_records(lines.where(F.col("dt") == F.lit(dt))), "judged-date")
+    status = L.status_of_judged(day).first()
+    if status is None:
         raise InvalidLandedDate(f"landed date {dt} has no lines")
-    if not status[0]["loadable"]:
-        raise InvalidLandedDate(f"landed date {dt} has {status[0]['invalid_lines']} invalid lines")
+    if not status["loadable"]:
+        raise InvalidLandedDate(f"landed date {dt} has {status['invalid_lines']} invalid lines")
     load_time = F.lit(R.next_load_time(raw.newest_load_time())).cast("timestamp")
     return raw.append(R.typed_rows(day, load_time))
 
@@ -162,13 +162,18 @@ def replay_day(
     return build_and_publish_fact(spark, raw.read(), store_root, raise_on_failure)
 
 
-def _append_dates(spark: SparkSession, lines: DataFrame, raw_path: str, dates: DataFrame) -> DataFrame:
-    """Append the lines of ``dates`` (one row per dt) with load times increasing with the date."""
+def _judge(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines with their typed records, and the status of each date."""
+    judged = stage(L.judged_records(lines), "judged-lines")
+    return judged, stage(L.status_of_judged(judged), "date-status")
+
+
+def _append_dates(spark: SparkSession, judged: DataFrame, raw_path: str, dates: DataFrame) -> DataFrame:
+    """Append the lines of ``dates`` (one row per dt) with load times increasing with the date; returns their rows."""
     raw = R.RawTable(spark, raw_path)
-    stamps = R.stamp_dates(dates, R.next_load_time(raw.newest_load_time()))
-    rows = stage(R.loadable_rows(lines.join(F.broadcast(dates), "dt", "left_semi"), stamps), "append")
-    raw.append(rows)
-    return rows
+    before = raw.last_load()
+    raw.append(R.loadable_rows(judged, R.stamp_dates(dates, R.next_load_time(raw.newest_load_time()))))
+    return raw.read_after(before).select(*RAW_COLUMNS)
 
 
 def backfill_landed_range(
@@ -193,12 +198,12 @@ def backfill_landed_range(
         lines = lines.where(F.col("dt") >= F.lit(first))
     if last:
         lines = lines.where(F.col("dt") <= F.lit(last))
-    status = stage(L.date_status(lines), "backfill-status")
+    judged, status = _judge(lines)
     first_bad = status.where(~F.col("loadable")).agg(F.min("dt")).first()[0]
     todo = status.where(F.col("loadable"))
     if first_bad is not None:
         todo = todo.where(F.col("dt") < F.lit(first_bad))
-    appended = _append_dates(spark, lines, raw_path, todo.select("dt"))
+    appended = _append_dates(spark, judged, raw_path, todo.select("dt"))
     stopped = first_bad is not None
     build_and_publish_fact(spark, R.read_raw(spark, raw_path), store_root, raise_on_failure and not stopped)
     if stopped and raise_on_failure:
@@ -216,14 +221,14 @@ def resume_interrupted_load(spark: SparkSession, landed: DataFrame, raw_path: st
         F.col("_source_file").alias("file_path")
     ).distinct()
     pending = landed.join(loaded, "file_path", "left_anti")
-    status = stage(L.date_status(pending), "resume-status")
-    appended = _append_dates(spark, pending, raw_path, status.where("loadable").select("dt"))
+    judged, status = _judge(pending)
+    appended = _append_dates(spark, judged, raw_path, status.where("loadable").select("dt"))
     return appended, status.where(~F.col("loadable"))
 
 
 def load_landed_to_raw(spark: SparkSession, landed: DataFrame, raw_path: str) -> tuple[DataFrame, DataFrame]:
     """Validate every landed date and append the loadable ones; returns (appended rows, failing dates)."""
     session.configure(spark)
-    status = stage(L.date_status(landed), "load-status")
-    appended = _append_dates(spark, landed, raw_path, status.where("loadable").select("dt"))
+    judged, status = _judge(landed)
+    appended = _append_dates(spark, judged, raw_path, status.where("loadable").select("dt"))
     return appended, status.where(~F.col("loadable"))
