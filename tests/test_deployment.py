@@ -48,6 +48,12 @@ def test_failed_runs_leave_the_published_fact(spark, tmp_path):
     ]
 
 
+def test_a_price_that_is_not_finite_fails_all_later_builds(spark, tmp_path):
+    later = answer(3, 5, 1, record(3.0).replace("2025-01-02", "2025-01-04"))
+    result = _run(spark, tmp_path, [answer(1, 3, 1, record(2.0)), answer(2, 4, 1, record(3.0, high="NaN")), later])
+    assert [(o.failed_stage, o.raw_rows) for o in result.outcomes] == [(None, 1), ("build", 2), ("build", 3)]
+
+
 def test_a_deployment_that_never_passed_has_no_fact(spark, tmp_path):
     result = _run(spark, tmp_path, [answer(1, 3, 1)])
     assert result.fact.count() == 0 and result.fact.columns[-1] == "published_run"

@@ -6,6 +6,7 @@ Landed lines and provider responses below are made up for the tests.
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -137,3 +138,21 @@ def test_run_daily_that_stops_before_its_build_gives_no_rows(spark, raw_path, tm
     assert isinstance(result.stopped_by, error) and not result.published
     assert result.candidate.columns == FACT_COLUMNS and result.candidate.collect() == []
     assert R.read_raw(spark, raw_path).count() == 1 and FactStore(spark, store).current_version() is None
+
+
+def test_a_refresh_equals_a_rebuild_and_reads_only_loads_of_touched_dates(spark, tmp_path):
+    raw, store = R.RawTable(spark, str(tmp_path / "raw")), str(tmp_path / "store")
+    loads = [
+        [("AAA", "2025-01-02 14:30", 1, 2, 1, 2, 5, "2025-01-03 06:00", SRC), ("BBB", "2025-01-02 14:30", 1, 2, 1, 0, 5, None, SRC)],
+        [(" bbb", "2025-01-02 14:30", 1, 4, 1, 3, 5, "2025-01-04 06:00", SRC), ("AAA", "2025-01-03 14:30", 1, 9, 1, 4, 5, "2025-01-04 06:00", SRC)],
+        [("AAA", "2025-01-06 14:30", 1, 9, 1, 8, 5, "2025-01-07 06:00", SRC), (None, "2025-01-06 14:30", 1, 9, 1, 8, 5, "2025-01-07 06:00", SRC)],
+    ]
+    for number, (load, published) in enumerate(zip(loads, [False, True, True]), 1):
+        raw.append(raw_frame(spark, load))
+        whole = J.build_and_publish_fact(spark, raw.read(), str(tmp_path / "whole"), raise_on_failure=False)
+        if number == 3:
+            for file in Path(raw.rows_path).glob("load=[12]/*.parquet"):
+                file.write_bytes(b"made unreadable, to show that no task opens it")
+        result = J.refresh_and_publish_fact(raw, store, raise_on_failure=False)
+        assert _rows(result.candidate) == _rows(whole.candidate) and _rows(result.report) == _rows(whole.report)
+        assert result.published == whole.published == published

@@ -75,11 +75,11 @@ def run_all_dates(
 
     A run that fails publishes nothing, but what it loaded stays, and the next run starts as usual. The fact has no rows
     if no run ever passed its checks. The responses are first put into a folder for each run date, so that every run reads
-    only its own.
+    only its own. Every task writes to each of these folders: many responses of one date are also read by many tasks.
     """
     session.configure(spark)
     by_date = session.scratch_path(spark, "responses-by-date")
-    responses.hint("rebalance", F.col("run_date")).write.partitionBy("run_date").parquet(by_date)
+    responses.hint("rebalance").write.partitionBy("run_date").parquet(by_date)
     responses = spark.read.schema(responses.schema).parquet(by_date)
     dates = [r.run_date for r in responses.select("run_date").distinct().orderBy("run_date").collect()]
     outcomes = [run_one_date(spark, responses, raw_path, zone_root, store_root, day) for day in dates]

@@ -20,7 +20,7 @@ from tickbars.operators import bars as B
 from tickbars.operators import clean as C
 from tickbars.operators import quality as Q
 from tickbars.plans.publish import FactStore
-from tickbars.schemas import FACT_DDL, RAW_COLUMNS
+from tickbars.schemas import BAR_COLUMNS, FACT_DDL, RAW_COLUMNS
 from tickbars.sources import landing as L
 from tickbars.sources import raw_table as R
 from tickbars.sources import responses as S
@@ -60,7 +60,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = session.scratch_path(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def build_and_publish_fact(
@@ -77,11 +77,47 @@ def build_and_publish_fact(
     store = FactStore(spark, store_root)
     ticks = stage(C.clean_ticks(raw), "clean-ticks")
     bars = B.daily_ohlc(ticks)
-    ticks.createOrReplaceTempView("clean_ticks")
-    bars.createOrReplaceTempView("daily_bars")
     version = store.new_version()
     candidate = store.write_version(B.daily_prices(bars), version)
-    report = store.write_report(Q.quality_gate(ticks, candidate), version)
+    report = Q.report_from_counts(Q.violations_by_date(ticks, candidate))
+    return _check_and_publish(store, version, ticks, candidate, report, raise_on_failure)
+
+
+def refresh_and_publish_fact(raw: R.RawTable, store_root: str, raise_on_failure: bool = True) -> BuildResult:
+    """Bring the fact up to the whole raw table, check all of it, and publish it only if all checks pass.
+
+    The result is that of ``build_and_publish_fact``. A load changes only the bars of the trade dates that it holds rows of,
+    so these are built again from all their rows, and the other bars and their check counts are taken over from the last
+    build. The means are computed anew from all bars. A build that fails is not started from: the next one reads its loads
+    again.
+    """
+    spark = session.configure(raw.spark)
+    store = FactStore(spark, store_root)
+    earlier, built_to = store.last_build()
+    everything, last_load, version = raw.read(), raw.last_load(), store.new_version()
+    dates = raw.dates_after(built_to) if earlier else []
+    touched, taken_over = F.col("trade_date").isin(dates), ~F.col("trade_date").isin(dates)
+    ticks = stage(C.clean_ticks(raw.read_dates(dates) if earlier else everything), "clean-ticks")
+    bars = B.daily_ohlc(ticks)
+    if earlier:
+        bars = bars.unionByName(store.read_version(earlier).where(taken_over).select(*BAR_COLUMNS))
+    candidate = store.write_version(B.daily_prices(bars), version)
+    counts = Q.violations_by_date(ticks, candidate.where(touched) if earlier else candidate)
+    if earlier:
+        counts = counts.unionByName(store.read_counts(earlier).where(taken_over))
+    counts = store.write_counts(counts, version, last_load)
+    return _check_and_publish(
+        store, version, C.clean_ticks(everything), candidate, Q.report_from_counts(counts), raise_on_failure
+    )
+
+
+def _check_and_publish(
+    store: FactStore, version: str, ticks: DataFrame, candidate: DataFrame, report: DataFrame, raise_on_failure: bool
+) -> BuildResult:
+    """Store the report of a candidate, publish it if all checks pass, and name the layers for this session."""
+    ticks.createOrReplaceTempView("clean_ticks")
+    candidate.select(*BAR_COLUMNS).createOrReplaceTempView("daily_bars")
+    report = store.write_report(report, version)
     rows = report.collect()
     failures = [r.asDict() for r in rows if r["failures"] != 0]
     if not failures:
@@ -149,7 +185,7 @@ def run_daily(
         if raise_on_failure:
             raise
         return BuildResult(spark.createDataFrame([], FACT_DDL), None, False, None, [], error)
-    return build_and_publish_fact(spark, raw.read(), store_root, raise_on_failure)
+    return refresh_and_publish_fact(raw, store_root, raise_on_failure)
 
 
 def replay_day(

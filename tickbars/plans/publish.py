@@ -16,11 +16,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickbars.schemas import FACT_DDL
 from tickbars.sources.tables import read_if_written
 
 
 class FactStore:
-    """Versioned fact tables below ``root``: ``versions/<id>``, ``reports/<id>`` and ``_published``."""
+    """Versioned fact tables below ``root``: ``versions/<id>``, ``reports/<id>`` and ``_published``.
+
+    Builds that later ones can start from also have the counts of their checks by date in ``counts``.
+    """
+
+    COUNTS = ["trade_date", "check_id", "failures"]
+    COUNTS_DDL = "version string, last_load int, trade_date date, check_id int, failures bigint"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,6 +37,10 @@ class FactStore:
     def log_path(self) -> str:
         return f"{self.root}/_published"
 
+    @property
+    def counts_path(self) -> str:
+        return f"{self.root}/counts"
+
     def new_version(self) -> str:
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
@@ -40,16 +51,38 @@ class FactStore:
     def report_path(self, version: str) -> str:
         return f"{self.root}/reports/{version}"
 
+    def write_counts(self, counts: DataFrame, version: str, last_load: int) -> DataFrame:
+        """Store the check counts of a version that holds all loads of the raw table up to ``last_load``.
+
+        They are one file, which appears as a whole or not at all.
+        """
+        noted = counts.select(F.lit(version).alias("version"), F.lit(last_load).alias("last_load"), *self.COUNTS)
+        noted.coalesce(1).write.mode("append").parquet(self.counts_path)
+        return self.read_counts(version)
+
+    def read_counts(self, version: str) -> DataFrame:
+        stored = self.spark.read.schema(self.COUNTS_DDL).parquet(self.counts_path)
+        return stored.where(F.col("version") == version).select(*self.COUNTS)
+
+    def last_build(self) -> tuple[str | None, int]:
+        """The newest version that a later build can start from, published or not, and the last load in it."""
+        counts = read_if_written(self.spark, self.counts_path, self.COUNTS_DDL)
+        newest = None if counts is None else counts.agg(F.max(F.struct("last_load", "version"))).first()[0]
+        return (newest["version"], newest["last_load"]) if newest else (None, 0)
+
     def write_version(self, fact: DataFrame, version: str) -> DataFrame:
         """Write a candidate fact and return it read back from storage."""
         path = self.version_path(version)
         fact.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.read_version(version)
+
+    def read_version(self, version: str) -> DataFrame:
+        return self.spark.read.schema(FACT_DDL).parquet(self.version_path(version))
 
     def write_report(self, report: DataFrame, version: str) -> DataFrame:
         path = self.report_path(version)
         report.coalesce(1).write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(report.schema).parquet(path)
 
     def publish(self, version: str) -> None:
         """Make ``version`` the current fact with one small append to the publish log."""
@@ -67,4 +100,4 @@ class FactStore:
     def current(self) -> DataFrame | None:
         """The published fact, or None before the first publication."""
         version = self.current_version()
-        return self.spark.read.parquet(self.version_path(version)) if version else None
+        return self.read_version(version) if version else None

@@ -15,7 +15,7 @@ from tickbars import session
 from tickbars.functions.decimals import price_from_double
 from tickbars.operators import clean as C
 from tickbars.plans.deployment import RunOutcome, outcome_of
-from tickbars.plans.jobs import build_and_publish_fact, stage
+from tickbars.plans.jobs import refresh_and_publish_fact, stage
 from tickbars.schemas import PRICE_FIELDS, RAW_COLUMNS, RAW_DDL
 from tickbars.sources import landing as L
 from tickbars.sources import responses as S
@@ -87,7 +87,7 @@ def recover_lost_runs(
         rows = stage(missing.select(*RAW_COLUMNS, "dt"), "recovered")
     build = None
     if raw.append(rows):
-        build = outcome_of(None, lambda: build_and_publish_fact(spark, raw.read(), store_root))
+        build = outcome_of(None, lambda: refresh_and_publish_fact(raw, store_root))
     ticks = rows.select(
         "symbol", F.col("timestamp").alias("tick_at"), *[price_from_double(name).alias(f"{name}_price") for name in PRICE_FIELDS],
         "volume", F.col("dt").cast("date").alias("run_date"),
