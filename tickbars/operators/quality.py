@@ -12,7 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions.decimals import PRICE_TYPE, price_from_double
 from tickbars.functions.symbols import normalize_symbol
+from tickbars.operators import clean as C
+from tickbars.operators.bars import intraday_return_expr, ohlc_aggregates
+from tickbars.schemas import BAR_COLUMNS, CLEAN_PRICE_COLUMNS, PRICE_FIELDS
 
 # The eleven checks that guard publication: (id, model, what it counts).
 GATE_CHECKS = [
@@ -29,6 +33,9 @@ GATE_CHECKS = [
     (11, "fact", "high_price < low_price"),
 ]
 
+#: What checks 1 to 5 count, as columns of bars.
+TICK_COUNTS = ["null_symbols", "null_times", "null_closes", "closes_not_positive", "repeated_ticks"]
+
 NOT_NULL_COLUMNS = [
     ("clean_ticks", "symbol"), ("clean_ticks", "tick_at"), ("clean_ticks", "close_price"),
     ("fact", "symbol"), ("fact", "trade_date"), ("fact", "close_price"), ("fact", "high_price"),
@@ -153,17 +160,50 @@ def quality_gate(ticks: DataFrame, fact: DataFrame) -> DataFrame:
     return report.select(F.col("check_id").cast("int"), "model", "failures", _status(F.col("failures")).alias("status"))
 
 
-def violations_by_date(ticks: DataFrame, bars: DataFrame) -> DataFrame:
-    """What the gate counts, split by trade date: (trade_date, check_id, failures), zeros included.
+def checked_bars(raw: DataFrame) -> DataFrame:
+    """The bars of a raw table's clean ticks, and in ``TICK_COUNTS`` what the checks of these ticks count in each bar.
 
-    Every check looks at single rows or at keys that hold the date, so the counts of all dates add up to those of the
-    whole tables. ``bars`` needs no means, as no check looks at them.
+    The ticks are grouped by their key first, as deduplication leaves them, so they need no further exchange and only bars
+    have to be stored. Rounding keeps the order of prices: they stay doubles up to the bar, and only its four become decimals.
     """
-    tick_keys = ticks.groupBy("symbol", "tick_at").agg(
+    newest = C.dedup_latest(C.fail_on_non_finite(C.drop_null_keys(raw)))
+    # A price too large for the decimal type fails here, also where its bar would not show it.
+    fitting = lambda price: F.when(F.abs(price) < 1e28, price).otherwise(price.cast(PRICE_TYPE).cast("double"))
+    prices = [fitting(F.col(name)).alias(f"{name}_price") for name in PRICE_FIELDS]
+    ticks = newest.select("symbol", F.col("timestamp").alias("tick_at"), *prices, F.col("volume").cast("long").alias("volume"))
+    positive = (F.col("close_price") >= 1) | (F.col("close_price").cast(PRICE_TYPE) > 0)
+    keys = ticks.groupBy("symbol", "tick_at").agg(
+        *ohlc_aggregates("tick_at"),
+        F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("close_price").isNull()).alias("no_close"),
-        F.count_if(~(F.col("close_price") > 0)).alias("not_positive"),
+        F.count_if(~positive).alias("not_positive"),
+    )
+    rows_without = lambda name: F.sum(F.when(F.col(name).isNull(), F.col("n")).otherwise(0))
+    counts = [
+        rows_without("symbol"), rows_without("tick_at"), F.sum("no_close"), F.sum("not_positive"), F.count_if(F.col("n") > 1),
+    ]
+    bars = keys.groupBy("symbol", F.to_date("tick_at").alias("trade_date")).agg(
+        *ohlc_aggregates("tick_at"),
+        F.sum("volume").alias("total_volume"),
+        F.sum("n").alias("tick_count"),
+        *[count.alias(name) for name, count in zip(TICK_COUNTS, counts)],
     )
+    bars = bars.withColumns({name: price_from_double(name) for name in CLEAN_PRICE_COLUMNS})
+    return bars.withColumn("intraday_return_pct", intraday_return_expr()).select(*BAR_COLUMNS, *TICK_COUNTS)
+
+
+def _counts_by_date(keys: DataFrame, first_id: int, counts: list[Column]) -> DataFrame:
+    counted = [F.struct(F.lit(first_id + i).alias("check_id"), n.alias("failures")) for i, n in enumerate(counts)]
+    return keys.groupBy("trade_date").agg(F.array(*counted).alias("counts")).select("trade_date", F.inline("counts"))
+
+
+def violations_by_date(checked: DataFrame, bars: DataFrame) -> DataFrame:
+    """What the gate counts, split by trade date: (trade_date, check_id, failures), zeros included.
+
+    Every check looks at single rows or at keys that hold the date, so the counts of all dates add up to those of the
+    whole tables. ``checked`` are the ``checked_bars``. ``bars`` needs no means, as no check looks at them.
+    """
     bar_keys = bars.groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("close_price").isNull()).alias("no_close"),
@@ -172,20 +212,11 @@ def violations_by_date(ticks: DataFrame, bars: DataFrame) -> DataFrame:
     )
     rows_where = lambda condition: F.sum(F.when(condition, F.col("n")).otherwise(0))
     repeated = F.count_if(F.col("n") > 1)
-    no_symbol = rows_where(F.col("symbol").isNull())
-    of_ticks = [no_symbol, rows_where(F.col("tick_at").isNull()), F.sum("no_close"), F.sum("not_positive"), repeated]
     of_bars = [
-        no_symbol, rows_where(F.col("trade_date").isNull()), F.sum("no_close"), F.sum("no_high"), repeated, F.sum("inverted"),
+        rows_where(F.col("symbol").isNull()), rows_where(F.col("trade_date").isNull()), F.sum("no_close"), F.sum("no_high"),
+        repeated, F.sum("inverted"),
     ]
-
-    def by_date(keys: DataFrame, date: Column, first_id: int, counts: list[Column]) -> DataFrame:
-        counted = [F.struct(F.lit(first_id + i).alias("check_id"), n.alias("failures")) for i, n in enumerate(counts)]
-        per_date = keys.groupBy(date.alias("trade_date")).agg(F.array(*counted).alias("counts"))
-        return per_date.select("trade_date", F.inline("counts"))
-
-    return by_date(tick_keys, F.to_date("tick_at"), 1, of_ticks).unionByName(
-        by_date(bar_keys, F.col("trade_date"), 6, of_bars)
-    )
+    return _counts_by_date(checked, 1, [F.sum(name) for name in TICK_COUNTS]).unionByName(_counts_by_date(bar_keys, 6, of_bars))
 
 
 def report_from_counts(counts: DataFrame) -> DataFrame:

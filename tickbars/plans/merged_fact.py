@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tickbars import session
 from tickbars.operators import history as H
-from tickbars.operators.bars import daily_ohlc, daily_prices
-from tickbars.operators.clean import clean_ticks
-from tickbars.operators.quality import report_from_counts, violations_by_date
-from tickbars.schemas import FACT_COLUMNS, FACT_DDL
+from tickbars.operators.bars import daily_prices
+from tickbars.operators.quality import checked_bars, report_from_counts, violations_by_date
+from tickbars.schemas import BAR_COLUMNS, FACT_COLUMNS, FACT_DDL
 from tickbars.sources.raw_table import RawTable
 from tickbars.sources.tables import read_if_written
 
@@ -62,15 +61,15 @@ class MergedFact:
 
     def _add(self, raw: DataFrame, since: datetime | None, merged_to: datetime) -> None:
         time = F.lit(merged_to).cast("timestamp").alias("merged_to")
-        with session.staged(clean_ticks(raw), "merged-ticks") as ticks:
-            bars = daily_ohlc(ticks)
+        with session.staged(checked_bars(raw), "merged-bars") as checked:
+            bars = checked.select(*BAR_COLUMNS)
             if since is None:
                 fact = daily_prices(bars)
             else:
                 touched = H.touched_bars(raw, since)
                 fact = H.splice_bars(self.read(), bars.join(touched, H.FACT_KEY, "left_semi"), touched)
             fact.select(*FACT_COLUMNS, time).write.mode("append").parquet(self.rows_path)
-            violations_by_date(ticks, bars).select("*", time).write.mode("append").parquet(self.checks_path)
+            violations_by_date(checked, bars).select("*", time).write.mode("append").parquet(self.checks_path)
         self.spark.range(1).select(time).write.mode("append").parquet(self.log_path)
 
     def _newest(self, path: str, key: list[str]) -> DataFrame:
