@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from tests.helpers import dec
-from tickbars.plans.deployment import run_all_dates, run_log
+from tickbars.plans.deployment import land_all_dates, run_all_dates, run_log
 from tickbars.plans.recovery import recover_lost_runs
 from tickbars.sources.trace import trace_records
 
@@ -108,3 +108,12 @@ def test_lost_runs_fill_holes_only(spark, tmp_path):
     assert found.build.failed_stage is None
     again = recover_lost_runs(spark, spark.createDataFrame(rows, DDL), f"{tmp_path}/raw", f"{tmp_path}/zone", f"{tmp_path}/store")
     assert again.ticks.count() == 0 and again.build is None
+
+
+def test_all_dates_land_and_are_validated_together(spark, tmp_path):
+    rows = [answer(1, 3, 1), answer(2, 4, 1, record(2.0)), answer(3, 5, 1, record(3.0, more=', "vwap": 1'), record(4.0))]
+    dates, judged = land_all_dates(spark.createDataFrame(rows, DDL), f"{tmp_path}/zone")
+    assert dates == [(date(2025, 1, 3), False), (date(2025, 1, 4), True), (date(2025, 1, 5), True)]
+    assert sorted((r.dt, r.close, r.reason) for r in judged.collect()) == [
+        ("2025-01-04", 2.0, None), ("2025-01-05", 3.0, "unknown_key"), ("2025-01-05", 4.0, None),
+    ]

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tickbars import session
 from tickbars.operators.clean import NON_FINITE
 from tickbars.operators.quality import QualityGateError
-from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, run_daily
+from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, load_judged_date, refresh_and_publish_fact, stage
 from tickbars.plans.publish import FactStore
 from tickbars.schemas import FACT_DDL
+from tickbars.sources import landing as L
 from tickbars.sources.raw_table import RawTable
-from tickbars.sources.responses import landed_attempts
+from tickbars.sources.responses import classify_responses, landed_attempts, records_to_land
 
 
 @dataclass
@@ -59,12 +60,33 @@ def outcome_of(run_date: date | None, job: Callable[[], object]) -> RunOutcome:
     return RunOutcome(run_date, failed_checks=[])
 
 
-def run_one_date(
-    spark: SparkSession, responses: DataFrame, raw_path: str, zone_root: str, store_root: str, run_date: date
-) -> RunOutcome:
-    """The daily run of one date and how it ended."""
-    outcome = outcome_of(run_date, lambda: run_daily(spark, responses, raw_path, zone_root, store_root, run_date))
-    outcome.raw_rows = RawTable(spark, raw_path).row_count()
+def land_all_dates(responses: DataFrame, zone_root: str) -> tuple[list[tuple[date, bool]], DataFrame | None]:
+    """Land every run date and validate what has landed, each in one job.
+
+    Returns the run dates in order, each with whether it landed, and the lines with their typed records (None if no date
+    landed). Bodies and lines are parsed once, and every date has a folder of its own.
+    """
+    answers = stage(classify_responses(responses).drop("body"), "classified-responses")
+    runs = landed_attempts(answers).orderBy("run_date").collect()
+    dates = [(run.run_date, run.landed_attempt is not None) for run in runs]
+    if not L.write_landing(records_to_land(answers), zone_root):
+        return dates, None
+    lines = L.read_landing_zone(responses.sparkSession, zone_root)
+    landed = lines.where(F.col("dt").isin([day.isoformat() for day, has_landed in dates if has_landed]))
+    return dates, stage(L.judged_records(landed), "judged-dates", "dt")
+
+
+def run_one_date(raw: RawTable, store_root: str, run_date: date, judged: DataFrame | None) -> RunOutcome:
+    """Load one date from its validated lines (None if it did not land), then rebuild, check and publish; how that ended."""
+
+    def load_and_publish() -> None:
+        if judged is None:
+            raise NothingToLand(f"run date {run_date} has no complete, non-empty attempt")
+        load_judged_date(judged.where(F.col("dt") == F.lit(run_date.isoformat())), raw, run_date.isoformat())
+        refresh_and_publish_fact(raw, store_root)
+
+    outcome = outcome_of(run_date, load_and_publish)
+    outcome.raw_rows = raw.row_count()
     return outcome
 
 
@@ -74,15 +96,13 @@ def run_all_dates(
     """Run every run date of the stored ``responses`` in turn.
 
     A run that fails publishes nothing, but what it loaded stays, and the next run starts as usual. The fact has no rows
-    if no run ever passed its checks. The responses are first put into a folder for each run date, so that every run reads
-    only its own. Every task writes to each of these folders: many responses of one date are also read by many tasks.
+    if no run ever passed its checks. All responses are there already and no date's landing depends on another, so they
+    are landed and validated together; each run then loads its own date, rebuilds, checks and publishes.
     """
     session.configure(spark)
-    by_date = session.scratch_path(spark, "responses-by-date")
-    responses.hint("rebalance").write.partitionBy("run_date").parquet(by_date)
-    responses = spark.read.schema(responses.schema).parquet(by_date)
-    dates = [r.run_date for r in responses.select("run_date").distinct().orderBy("run_date").collect()]
-    outcomes = [run_one_date(spark, responses, raw_path, zone_root, store_root, day) for day in dates]
+    dates, judged = land_all_dates(responses, zone_root)
+    raw = RawTable(spark, raw_path)
+    outcomes = [run_one_date(raw, store_root, day, judged if landed else None) for day, landed in dates]
     published = [o.run_date for o in outcomes if o.failed_stage is None]
     fact = FactStore(spark, store_root).current() if published else spark.createDataFrame([], FACT_DDL)
     last = F.lit(published[-1] if published else None).cast("date")

@@ -38,10 +38,11 @@ def usable_answers(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     The newest successful response to each symbol counts, of any attempt.
     """
     lost = S.landed_attempts(responses).where(F.col("landed_attempt").isNull()).select("run_date")
-    asked = responses.join(F.broadcast(lost), "run_date", "left_semi")  # one row per run date
+    of_lost_runs = responses.join(F.broadcast(lost), "run_date", "left_semi")  # one row per run date
+    asked = stage(S.classify_responses(of_lost_runs).drop("body"), "classified-responses")
     newest = F.max(F.when(F.col("ok"), F.struct("attempt", "response_id")))["response_id"]
     answers = stage(
-        S.classify_responses(asked).groupBy("run_date", "requested_symbol").agg(newest.alias("response_id")), "answers"
+        asked.groupBy("run_date", "requested_symbol").agg(newest.alias("response_id")), "answers"
     )
     records = S.unnest_responses(asked.join(answers, ["run_date", "response_id"], "left_semi"), "run_date")
     lines = stage(records.select(F.col("run_date").cast("string").alias("dt"), F.col("record").alias("line")), "answer-lines")

@@ -22,8 +22,11 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """Add request-level columns: ok, failed, records (NULL on failure) and data (array of record text).
 
     The second parse, into a map, accepts only a body that is one whole object,
-    and tells a missing key from ``"data": null``.
+    and tells a missing key from ``"data": null``. Responses that have been classified
+    and stored are returned as they are, so that no body is parsed again.
     """
+    if {"ok", "failed", "records", "data"} <= set(responses.columns):
+        return responses
     body, answered = F.col("body"), F.coalesce(F.col("http_status") == 200, F.lit(False))
     envelope = F.from_json(
         protect_non_finite(body), "struct<data: array<string>, _corrupt_record: string>",
