@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tests.helpers import dec
+from tickbars.operators.history import fact_from_raw
 from tickbars.plans.deployment import land_all_dates, run_all_dates, run_log
+from tickbars.plans.publish import FactStore
 from tickbars.plans.recovery import recover_lost_runs
+from tickbars.sources.raw_table import RawTable
 from tickbars.sources.trace import trace_records
 
 DDL = "response_id bigint, run_date date, attempt int, requested_symbol string, http_status int, body string"
@@ -117,3 +122,27 @@ def test_all_dates_land_and_are_validated_together(spark, tmp_path):
     assert sorted((r.dt, r.close, r.reason) for r in judged.collect()) == [
         ("2025-01-04", 2.0, None), ("2025-01-05", 3.0, "unknown_key"), ("2025-01-05", 4.0, None),
     ]
+
+
+def test_each_run_builds_the_fact_as_of_its_own_load(spark, tmp_path):
+    later = record(7.0, minute="32").replace("2025-01-02", "2025-01-03")
+    rows = [
+        answer(1, 4, 1, record(2.0), record(3.0, minute="31")), answer(2, 5, 1, later), answer(3, 6, 1, record(9.0), later),
+        answer(4, 7, 1, record(8.0, symbol='" bbb"')),
+    ]
+    assert [o.failed_stage for o in _run(spark, tmp_path, rows).outcomes] == [None] * 4
+    raw, store = RawTable(spark, f"{tmp_path}/raw"), FactStore(spark, f"{tmp_path}/store")
+    built = spark.read.parquet(store.counts_path).select("last_load", "version").distinct().collect()
+    assert sorted(load for load, _ in built) == [1, 2, 3, 4]
+    for load, version in built:
+        fact = fact_from_raw(raw.read_after(0).where(F.col("load") <= load))
+        assert sorted(store.read_version(version).collect(), key=str) == sorted(fact.collect(), key=str)
+
+
+def test_more_runs_take_no_more_jobs(spark, tmp_path):
+    def jobs(runs):
+        spark.sparkContext.setJobGroup(f"{runs} runs", "a deployment")
+        _run(spark, tmp_path / str(runs), [answer(i, 3 + i, 1, record(2.0 + i)) for i in range(runs)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{runs} runs"))
+
+    assert 0 < jobs(9) < jobs(2) + 9

@@ -160,19 +160,21 @@ def quality_gate(ticks: DataFrame, fact: DataFrame) -> DataFrame:
     return report.select(F.col("check_id").cast("int"), "model", "failures", _status(F.col("failures")).alias("status"))
 
 
-def checked_bars(raw: DataFrame) -> DataFrame:
+def checked_bars(raw: DataFrame, *by: str) -> DataFrame:
     """The bars of a raw table's clean ticks, and in ``TICK_COUNTS`` what the checks of these ticks count in each bar.
 
     The ticks are grouped by their key first, as deduplication leaves them, so they need no further exchange and only bars
     have to be stored. Rounding keeps the order of prices: they stay doubles up to the bar, and only its four become decimals.
+    ``by`` names columns that tell several raw tables apart; each has bars of its own, and the columns are kept.
     """
-    newest = C.dedup_latest(C.fail_on_non_finite(C.drop_null_keys(raw)))
+    newest = C.dedup_latest(C.fail_on_non_finite(C.drop_null_keys(raw)), *by)
     # A price too large for the decimal type fails here, also where its bar would not show it.
     fitting = lambda price: F.when(F.abs(price) < 1e28, price).otherwise(price.cast(PRICE_TYPE).cast("double"))
     prices = [fitting(F.col(name)).alias(f"{name}_price") for name in PRICE_FIELDS]
-    ticks = newest.select("symbol", F.col("timestamp").alias("tick_at"), *prices, F.col("volume").cast("long").alias("volume"))
+    volume = F.col("volume").cast("long").alias("volume")
+    ticks = newest.select(*by, "symbol", F.col("timestamp").alias("tick_at"), *prices, volume)
     positive = (F.col("close_price") >= 1) | (F.col("close_price").cast(PRICE_TYPE) > 0)
-    keys = ticks.groupBy("symbol", "tick_at").agg(
+    keys = ticks.groupBy(*by, "symbol", "tick_at").agg(
         *ohlc_aggregates("tick_at"),
         F.sum("volume").alias("volume"),
         F.count(F.lit(1)).alias("n"),
@@ -183,28 +185,30 @@ def checked_bars(raw: DataFrame) -> DataFrame:
     counts = [
         rows_without("symbol"), rows_without("tick_at"), F.sum("no_close"), F.sum("not_positive"), F.count_if(F.col("n") > 1),
     ]
-    bars = keys.groupBy("symbol", F.to_date("tick_at").alias("trade_date")).agg(
+    bars = keys.groupBy(*by, "symbol", F.to_date("tick_at").alias("trade_date")).agg(
         *ohlc_aggregates("tick_at"),
         F.sum("volume").alias("total_volume"),
         F.sum("n").alias("tick_count"),
         *[count.alias(name) for name, count in zip(TICK_COUNTS, counts)],
     )
     bars = bars.withColumns({name: price_from_double(name) for name in CLEAN_PRICE_COLUMNS})
-    return bars.withColumn("intraday_return_pct", intraday_return_expr()).select(*BAR_COLUMNS, *TICK_COUNTS)
+    return bars.withColumn("intraday_return_pct", intraday_return_expr()).select(*by, *BAR_COLUMNS, *TICK_COUNTS)
 
 
-def _counts_by_date(keys: DataFrame, first_id: int, counts: list[Column]) -> DataFrame:
+def _counts_by_date(keys: DataFrame, first_id: int, counts: list[Column], *by: str) -> DataFrame:
     counted = [F.struct(F.lit(first_id + i).alias("check_id"), n.alias("failures")) for i, n in enumerate(counts)]
-    return keys.groupBy("trade_date").agg(F.array(*counted).alias("counts")).select("trade_date", F.inline("counts"))
+    of_dates = keys.groupBy(*by, "trade_date").agg(F.array(*counted).alias("counts"))
+    return of_dates.select(*by, "trade_date", F.inline("counts"))
 
 
-def violations_by_date(checked: DataFrame, bars: DataFrame) -> DataFrame:
+def violations_by_date(checked: DataFrame, bars: DataFrame, *by: str) -> DataFrame:
     """What the gate counts, split by trade date: (trade_date, check_id, failures), zeros included.
 
     Every check looks at single rows or at keys that hold the date, so the counts of all dates add up to those of the
-    whole tables. ``checked`` are the ``checked_bars``. ``bars`` needs no means, as no check looks at them.
+    whole tables. ``checked`` are the ``checked_bars``. ``bars`` needs no means, as no check looks at them. ``by`` names
+    columns that tell the bars of several tables apart; they are kept.
     """
-    bar_keys = bars.groupBy("symbol", "trade_date").agg(
+    bar_keys = bars.groupBy(*by, "symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("close_price").isNull()).alias("no_close"),
         F.count_if(F.col("high_price").isNull()).alias("no_high"),
@@ -216,15 +220,18 @@ def violations_by_date(checked: DataFrame, bars: DataFrame) -> DataFrame:
         rows_where(F.col("symbol").isNull()), rows_where(F.col("trade_date").isNull()), F.sum("no_close"), F.sum("no_high"),
         repeated, F.sum("inverted"),
     ]
-    return _counts_by_date(checked, 1, [F.sum(name) for name in TICK_COUNTS]).unionByName(_counts_by_date(bar_keys, 6, of_bars))
+    of_ticks = [F.sum(name) for name in TICK_COUNTS]
+    return _counts_by_date(checked, 1, of_ticks, *by).unionByName(_counts_by_date(bar_keys, 6, of_bars, *by))
 
 
-def report_from_counts(counts: DataFrame) -> DataFrame:
-    """The eleven-check report from counts by date."""
+def report_from_counts(counts: DataFrame, tables: DataFrame | None = None) -> DataFrame:
+    """The eleven-check report from counts by date; one report for each row of ``tables``, whose columns the counts have too."""
     checks = counts.sparkSession.createDataFrame([(i, model) for i, model, _ in GATE_CHECKS], "check_id int, model string")
-    totals = checks.join(counts.groupBy("check_id").agg(F.sum("failures").alias("n")), "check_id", "left")
+    by = tables.columns if tables is not None else []
+    reported = checks.crossJoin(tables) if by else checks
+    totals = reported.join(counts.groupBy(*by, "check_id").agg(F.sum("failures").alias("n")), [*by, "check_id"], "left")
     failures = F.coalesce("n", F.lit(0)).cast("long")
-    return totals.select("check_id", "model", failures.alias("failures"), _status(failures).alias("status"))
+    return totals.select(*by, "check_id", "model", failures.alias("failures"), _status(failures).alias("status"))
 
 
 def enforce(report: DataFrame) -> list:

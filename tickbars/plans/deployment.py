@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 from tickbars import session
 from tickbars.operators.clean import NON_FINITE
 from tickbars.operators.quality import QualityGateError
-from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, load_judged_date, refresh_and_publish_fact, stage
+from tickbars.plans.jobs import InvalidLandedDate, NothingToLand, bars_as_of_loads, publish_facts_as_of_loads, stage
 from tickbars.plans.publish import FactStore
 from tickbars.schemas import FACT_DDL
 from tickbars.sources import landing as L
-from tickbars.sources.raw_table import RawTable
+from tickbars.sources.raw_table import RawTable, next_load_time, typed_rows
 from tickbars.sources.responses import classify_responses, landed_attempts, records_to_land
 
 
+class PriceNotFinite(RuntimeError):
+    """The raw table holds a price that isn't finite, so that no fact can be built from it."""
+
+
 @dataclass
 class RunOutcome:
     """``failed_stage`` is 'land', 'load', 'build' or 'check', or None for a run that published.
@@ -53,6 +57,8 @@ def outcome_of(run_date: date | None, job: Callable[[], object]) -> RunOutcome:
         return RunOutcome(run_date, "load", str(error))
     except QualityGateError as error:
         return RunOutcome(run_date, "check", str(error), error.failed_checks)
+    except PriceNotFinite as error:
+        return RunOutcome(run_date, "build", str(error))
     except PySparkException as error:
         if NON_FINITE not in str(error):
             raise
@@ -76,18 +82,28 @@ def land_all_dates(responses: DataFrame, zone_root: str) -> tuple[list[tuple[dat
     return dates, stage(L.judged_records(landed), "judged-dates", "dt")
 
 
-def run_one_date(raw: RawTable, store_root: str, run_date: date, judged: DataFrame | None) -> RunOutcome:
-    """Load one date from its validated lines (None if it did not land), then rebuild, check and publish; how that ended."""
+def load_all_dates(judged: DataFrame, raw: RawTable) -> tuple[dict[str, int], dict[str, int]]:
+    """Append each date whose lines are all valid as a load of its own, oldest first, all in one job.
+
+    Returns the number of each date's load, and the invalid lines of each date that is left out.
+    """
+    status = L.status_of_judged(judged).orderBy("dt").collect()  # one row per landed date
+    first, load_time = raw.last_load() + 1, next_load_time(raw.newest_load_time())
+    loads = {dt: first + i for i, dt in enumerate(day["dt"] for day in status if day["loadable"])}
+    if loads:
+        stamps = [(dt, load, load_time + timedelta(seconds=load - first)) for dt, load in loads.items()]
+        stamped = judged.sparkSession.createDataFrame(stamps, "dt string, load int, _ingested_at timestamp")
+        rows = typed_rows(judged.join(F.broadcast(stamped), "dt"), F.col("_ingested_at"), "load")
+        raw.append_loads(rows, first, max(loads.values()))
+    return loads, {day["dt"]: day["invalid_lines"] for day in status if not day["loadable"]}
 
-    def load_and_publish() -> None:
-        if judged is None:
-            raise NothingToLand(f"run date {run_date} has no complete, non-empty attempt")
-        load_judged_date(judged.where(F.col("dt") == F.lit(run_date.isoformat())), raw, run_date.isoformat())
-        refresh_and_publish_fact(raw, store_root)
 
-    outcome = outcome_of(run_date, load_and_publish)
-    outcome.raw_rows = raw.row_count()
-    return outcome
+def publish_all_dates(raw: RawTable, store_root: str, loads: list[int]) -> dict[int, Exception | None]:
+    """Build, check and publish the fact as of each load; returns for each the error that stopped it, or None."""
+    bars, failing = bars_as_of_loads(raw)
+    building = [load for load in loads if failing is None or load < failing]
+    errors = publish_facts_as_of_loads(raw, store_root, bars, building) if building else {}
+    return {load: PriceNotFinite(NON_FINITE) for load in loads} | errors
 
 
 def run_all_dates(
@@ -97,12 +113,30 @@ def run_all_dates(
 
     A run that fails publishes nothing, but what it loaded stays, and the next run starts as usual. The fact has no rows
     if no run ever passed its checks. All responses are there already and no date's landing depends on another, so they
-    are landed and validated together; each run then loads its own date, rebuilds, checks and publishes.
+    are landed, validated and loaded together. One pass over the ticks then yields the bars as of every load, from which the
+    fact of each run is built, checked and published.
     """
     session.configure(spark)
     dates, judged = land_all_dates(responses, zone_root)
     raw = RawTable(spark, raw_path)
-    outcomes = [run_one_date(raw, store_root, day, judged if landed else None) for day, landed in dates]
+    raw_rows = raw.row_count()
+    loads, invalid = load_all_dates(judged, raw) if judged is not None else ({}, {})
+    errors = publish_all_dates(raw, store_root, list(loads.values())) if loads else {}
+
+    def finish(day: date, landed: bool) -> None:
+        dt = day.isoformat()
+        if not landed:
+            raise NothingToLand(f"run date {day} has no complete, non-empty attempt")
+        if dt in invalid:
+            raise InvalidLandedDate(f"landed date {dt} has {invalid[dt]} invalid lines")
+        if errors[loads[dt]]:
+            raise errors[loads[dt]]
+
+    outcomes, rows = [], raw.rows_of_loads()
+    for day, landed in dates:
+        outcomes.append(outcome_of(day, lambda: finish(day, landed)))
+        raw_rows += rows.get(loads.get(day.isoformat()), 0)
+        outcomes[-1].raw_rows = raw_rows
     published = [o.run_date for o in outcomes if o.failed_stage is None]
     fact = FactStore(spark, store_root).current() if published else spark.createDataFrame([], FACT_DDL)
     last = F.lit(published[-1] if published else None).cast("date")

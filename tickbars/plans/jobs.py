@@ -110,24 +110,71 @@ def refresh_and_publish_fact(raw: R.RawTable, store_root: str, raise_on_failure:
     )
 
 
+def bars_as_of_loads(raw: R.RawTable) -> tuple[DataFrame, int | None]:
+    """The bars that each load changed, with the counts of their checks, as they were after it: ``as_of`` is its number.
+
+    Also returns the first load with a price that isn't finite, or None. No bar can be built from then on. One pass over the
+    ticks serves all loads.
+    """
+    keyed = C.drop_null_keys(raw.read_after(0))
+    failing = keyed.where(C.has_non_finite()).agg(F.min("load")).first()[0]
+    rows = raw.read_as_of_loads(raw.last_load() if failing is None else failing - 1)
+    return stage(Q.checked_bars(rows, "as_of"), "bars-as-of-loads"), failing
+
+
+def publish_facts_as_of_loads(
+    raw: R.RawTable, store_root: str, bars: DataFrame, loads: list[int]
+) -> dict[int, Q.QualityGateError | None]:
+    """Build the fact as of each of the ``loads`` from ``bars_as_of_loads``, check all of it, and publish it if all checks pass.
+
+    Every load leaves a version of the fact and a report, as ``refresh_and_publish_fact`` does right after it, and the versions
+    that pass are published in the order of their loads. Returns for each load the error of its checks, or None.
+    """
+    store, spark = FactStore(raw.spark, store_root), raw.spark
+    versions = {store.new_version(): load for load in loads}
+    built = spark.createDataFrame(list(versions.items()), "version string, last_load int")
+    held = raw.loads().join(built, F.col("load") <= F.col("last_load"))
+    newest = held.groupBy("version", "trade_date").agg(F.max("load").alias("as_of"))
+    checked = bars.join(newest, ["trade_date", "as_of"])
+    facts = store.write_versions(B.daily_prices(checked, by=["version"]), list(versions))
+    counts = store.write_all_counts(Q.violations_by_date(checked, facts, "version").join(F.broadcast(built), "version"))
+    failures = {version: [] for version in versions}
+    reports = store.write_reports(Q.report_from_counts(counts, built.select("version")), list(versions))
+    for row in reports.where("failures <> 0").collect():  # at most eleven rows for each load
+        failures[row["version"]].append(row.asDict())
+    passed = [version for version in versions if not failures[version]]
+    if passed:
+        store.publish(*passed)
+    last = list(versions)[-1]
+    _name_layers(C.clean_ticks(raw.read_after(0).where(F.col("load") <= versions[last])), store.read_version(last), store.current())
+    return {load: _gate_error(failures[version]) if failures[version] else None for version, load in versions.items()}
+
+
+def _name_layers(ticks: DataFrame, candidate: DataFrame, published: DataFrame | None) -> None:
+    """Name the layers for this session."""
+    ticks.createOrReplaceTempView("clean_ticks")
+    candidate.select(*BAR_COLUMNS).createOrReplaceTempView("daily_bars")
+    if published is not None:
+        published.createOrReplaceTempView("daily_prices")
+
+
+def _gate_error(failures: list[dict]) -> Q.QualityGateError:
+    detail = ", ".join(f"check {f['check_id']}: {f['failures']}" for f in failures)
+    return Q.QualityGateError(f"quality gate failed, fact not published ({detail})", [f["check_id"] for f in failures])
+
+
 def _check_and_publish(
     store: FactStore, version: str, ticks: DataFrame, candidate: DataFrame, report: DataFrame, raise_on_failure: bool
 ) -> BuildResult:
     """Store the report of a candidate, publish it if all checks pass, and name the layers for this session."""
-    ticks.createOrReplaceTempView("clean_ticks")
-    candidate.select(*BAR_COLUMNS).createOrReplaceTempView("daily_bars")
     report = store.write_report(report, version)
     rows = report.collect()
     failures = [r.asDict() for r in rows if r["failures"] != 0]
     if not failures:
         store.publish(version)
-    published = store.current()
-    if published is not None:
-        published.createOrReplaceTempView("daily_prices")
+    _name_layers(ticks, candidate, store.current())
     if failures and raise_on_failure:
-        detail = ", ".join(f"check {f['check_id']}: {f['failures']}" for f in failures)
-        message = f"quality gate failed, fact not published ({detail})"
-        raise Q.QualityGateError(message, [f["check_id"] for f in failures])
+        raise _gate_error(failures)
     return BuildResult(candidate, report, not failures, version, failures)
 
 

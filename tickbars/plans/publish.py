@@ -11,7 +11,7 @@ version, never a mix or nothing.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tickbars.sources.tables import read_if_written
 
 
 class FactStore:
-    """Versioned fact tables below ``root``: ``versions/<id>``, ``reports/<id>`` and ``_published``.
+    """Versioned fact tables below ``root``: ``versions/version=<id>``, ``reports/version=<id>`` and ``_published``.
 
     Builds that later ones can start from also have the counts of their checks by date in ``counts``.
     """
@@ -46,20 +46,24 @@ class FactStore:
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
     def version_path(self, version: str) -> str:
-        return f"{self.root}/versions/{version}"
+        return f"{self.root}/versions/version={version}"
 
     def report_path(self, version: str) -> str:
-        return f"{self.root}/reports/{version}"
+        return f"{self.root}/reports/version={version}"
 
     def write_counts(self, counts: DataFrame, version: str, last_load: int) -> DataFrame:
         """Store the check counts of a version that holds all loads of the raw table up to ``last_load``.
 
         They are one file, which appears as a whole or not at all.
         """
-        noted = counts.select(F.lit(version).alias("version"), F.lit(last_load).alias("last_load"), *self.COUNTS)
-        noted.coalesce(1).write.mode("append").parquet(self.counts_path)
+        self.write_all_counts(counts.withColumns({"version": F.lit(version), "last_load": F.lit(last_load)}))
         return self.read_counts(version)
 
+    def write_all_counts(self, counts: DataFrame) -> DataFrame:
+        """``write_counts`` for several versions, which ``counts`` names with their last loads; returns all that is stored."""
+        counts.select("version", "last_load", *self.COUNTS).coalesce(1).write.mode("append").parquet(self.counts_path)
+        return self.spark.read.schema(self.COUNTS_DDL).parquet(self.counts_path)
+
     def read_counts(self, version: str) -> DataFrame:
         stored = self.spark.read.schema(self.COUNTS_DDL).parquet(self.counts_path)
         return stored.where(F.col("version") == version).select(*self.COUNTS)
@@ -76,6 +80,18 @@ class FactStore:
         fact.write.mode("errorifexists").parquet(path)
         return self.read_version(version)
 
+    def write_versions(self, facts: DataFrame, versions: list[str]) -> DataFrame:
+        """Write new ``versions``, told apart by the column ``version``, and return them read back from storage."""
+        return self._write_by_version(facts, versions, f"{self.root}/versions")
+
+    def write_reports(self, reports: DataFrame, versions: list[str]) -> DataFrame:
+        """``write_report`` for several versions, told apart by the column ``version``."""
+        return self._write_by_version(reports, versions, f"{self.root}/reports")
+
+    def _write_by_version(self, rows: DataFrame, versions: list[str], path: str) -> DataFrame:
+        rows.hint("rebalance", F.col("version")).write.mode("append").partitionBy("version").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).where(F.col("version").isin(versions))
+
     def read_version(self, version: str) -> DataFrame:
         return self.spark.read.schema(FACT_DDL).parquet(self.version_path(version))
 
@@ -84,10 +100,11 @@ class FactStore:
         report.coalesce(1).write.mode("errorifexists").parquet(path)
         return self.spark.read.schema(report.schema).parquet(path)
 
-    def publish(self, version: str) -> None:
-        """Make ``version`` the current fact with one small append to the publish log."""
+    def publish(self, *versions: str) -> None:
+        """Make the last of ``versions`` the current fact, after the others, with one small append to the publish log."""
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(version, now)], "version string, published_at timestamp")
+        entries = [(version, now + timedelta(microseconds=i)) for i, version in enumerate(versions)]
+        entry = self.spark.createDataFrame(entries, "version string, published_at timestamp")
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def current_version(self) -> str | None:
